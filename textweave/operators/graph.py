@@ -111,8 +111,8 @@ def node_degrees(edges: DataFrame, vertices: DataFrame | None = None,
 # ---------------------------------------------------------------- iterative scores
 
 def pagerank(edges: DataFrame, vertices: DataFrame | None = None, damping: float = 0.85,
-             weight: str | None = None, tol: float = 1e-12, max_iter: int = 400,
-             check_every: int = 8) -> DataFrame:
+             weight: str | None = None, tol: float = 1e-11, max_iter: int = 400,
+             check_every: int = 4) -> DataFrame:
     """PageRank with uniform start and teleport; the rank of nodes without out-edges
     is spread evenly over all nodes.  Iterates until the L1 change of one round is
     below ``tol`` (checked every ``check_every`` rounds) or ``max_iter`` rounds.
@@ -135,32 +135,33 @@ def pagerank(edges: DataFrame, vertices: DataFrame | None = None, damping: float
     ranks = v.select("node", "dangling", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
 
-    def step(r: DataFrame) -> DataFrame:
-        dangling = r.filter("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("__dm"))
+    def step(r: DataFrame, dangling_mass: float) -> DataFrame:
         contrib = (e.join(r.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("__in")))
-        nxt = (r.select("node", "dangling", F.col("rank").alias("prev"))
-               .join(contrib, "node", "left")
-               .withColumn("__k", F.lit(1)).join(F.broadcast(dangling.withColumn("__k", F.lit(1))), "__k"))
-        return nxt.select("node", "dangling", "prev",
-                          (F.lit(base) + F.lit(damping) * (F.coalesce("__in", F.lit(0.0)) + F.col("__dm") / n))
-                          .alias("rank"))
-
-    done = 0
-    while done < max_iter:
-        for _ in range(check_every):
-            ranks = step(ranks.select("node", "dangling", "rank"))
-            done += 1
-        ranks = cut_lineage(ranks)
-        delta = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0] or 0.0
-        if delta < tol:
+        spread = base + damping * dangling_mass / n
+        return (r.select("node", "dangling", F.col("rank").alias("prev"))
+                .join(contrib, "node", "left")
+                .select("node", "dangling", "prev",
+                        (F.lit(spread) + F.lit(damping) * F.coalesce("__in", F.lit(0.0))).alias("rank")))
+
+    # Each round is checkpointed: the rank table is read twice per round, so a lazy
+    # chain of rounds would grow the plan exponentially.
+    ranks = cut_lineage(ranks)
+    dm = ranks.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    for _ in range(max_iter):
+        ranks = cut_lineage(step(ranks.select("node", "dangling", "rank"), dm))
+        # One small job per round gives both the next dangling mass and the change.
+        stats = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"),
+                          F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta")).first()
+        dm = stats["dm"] or 0.0
+        if (stats["delta"] or 0.0) < tol:
             break
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("pagerank"))
 
 
 def eigenvector_centrality(edges: DataFrame, vertices: DataFrame | None = None,
-                           tol: float = 1e-12, max_iter: int = 1000, check_every: int = 8) -> DataFrame:
+                           tol: float = 1e-10, max_iter: int = 1000, check_every: int = 4) -> DataFrame:
     """Principal eigenvector of the in-link matrix, by power iteration on A^T + I
     (the shift keeps the iteration from oscillating and leaves the eigenvector
     unchanged), scaled to unit Euclidean length."""
@@ -170,24 +171,23 @@ def eigenvector_centrality(edges: DataFrame, vertices: DataFrame | None = None,
     n = v.count()
     x = v.select("node", F.lit(1.0 / n if n else 0.0).alias("x"))
 
-    def step(cur: DataFrame) -> DataFrame:
+    def raw_step(cur: DataFrame) -> DataFrame:
         inflow = (e.join(cur.select(F.col("node").alias("src"), "x"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.sum("x").alias("__in")))
-        raw = cur.select("node", F.col("x").alias("prev")).join(inflow, "node", "left") \
-            .select("node", "prev", (F.col("prev") + F.coalesce("__in", F.lit(0.0))).alias("y"))
-        norm = raw.agg(F.sqrt(F.sum(F.col("y") * F.col("y"))).alias("__norm")).withColumn("__k", F.lit(1))
-        return (raw.withColumn("__k", F.lit(1)).join(F.broadcast(norm), "__k")
-                .select("node", "prev", (F.col("y") / F.col("__norm")).alias("x")))
-
-    done = 0
-    while done < max_iter and n:
-        for _ in range(check_every):
-            x = step(x.select("node", "x"))
-            done += 1
-        x = cut_lineage(x)
-        delta = x.agg(F.sum(F.abs(F.col("x") - F.col("prev")))).first()[0] or 0.0
-        if delta < tol:
+        return (cur.select("node", F.col("x").alias("prev")).join(inflow, "node", "left")
+                .select("node", "prev", (F.col("prev") + F.coalesce("__in", F.lit(0.0))).alias("y")))
+
+    x = cut_lineage(x)
+    for done in range(1, max_iter + 1):
+        if not n:
             break
+        raw = cut_lineage(raw_step(x.select("node", "x")))
+        norm = raw.agg(F.sqrt(F.sum(F.col("y") * F.col("y")))).first()[0] or 1.0
+        x = raw.select("node", "prev", (F.col("y") / F.lit(norm)).alias("x"))
+        if done % check_every == 0 or done == max_iter:
+            delta = x.agg(F.sum(F.abs(F.col("x") - F.col("prev")))).first()[0] or 0.0
+            if delta < tol:
+                break
     return x.select("node", F.col("x").alias("eigenvector"))
 
 

@@ -16,7 +16,7 @@ TIMELINE_SCHEMA = (
 )
 LISTING_SCHEMA = (
     "struct<data: struct<children: array<struct<data: struct<"
-    "title: string, url: string, selftext: string, score: bigint>>>>>"
+    "title: string, url: string, selftext: string>>>>>"
 )
 TRENDS_SCHEMA = "array<struct<trends: array<struct<name: string, volume: bigint>>, as_of: string>>"
 

@@ -37,9 +37,9 @@ def decode_by_label(content, label) -> Column:
     c = F.col(content) if isinstance(content, str) else content
     lab = F.col(label) if isinstance(label, str) else label
     no_bom = F.substring(c, 4, 1 << 30)
-    return (F.when(lab == "utf-8-bom", F.decode(no_bom, "UTF-8"))
+    return (F.when(lab == "utf-8-bom", utf8_text(no_bom))
             .when(lab == "latin-1", F.decode(c, "ISO-8859-1"))
-            .otherwise(F.decode(c, "UTF-8")))
+            .otherwise(utf8_text(c)))
 
 
 def encoding_audit(files: DataFrame) -> DataFrame:
@@ -85,6 +85,13 @@ def write_text_files(df: DataFrame, out_root: str, path_col: str = "path", text_
     return df.select(path_col, text_col).mapInPandas(write, "path string, uri string, n_bytes bigint")
 
 
+def utf8_text(content="content") -> Column:
+    """Bytes read as UTF-8; invalid sequences become U+FFFD instead of failing the
+    task, so a stray Latin-1 file cannot stop a job over many files."""
+    c = F.col(content) if isinstance(content, str) else content
+    return F.make_valid_utf8(c.cast("string"))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\r?\n")
 
@@ -92,7 +99,7 @@ def _lines(text: Column) -> Column:
 def text_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty stripped line: (path, line_no, text), where line_no is
     the 0-based position among all lines of the file, blank ones counted."""
-    decoded = files.select("path", F.decode("content", "UTF-8").alias("t"))
+    decoded = files.select("path", utf8_text("content").alias("t"))
     lines = decoded.select("path", F.posexplode(_lines(F.col("t"))).alias("line_no", "raw"))
     return (lines.select("path", F.col("line_no").cast("int"), strip_ws("raw").alias("text"))
             .filter(F.col("text") != ""))
@@ -101,7 +108,7 @@ def text_lines(files: DataFrame) -> DataFrame:
 def stop_list_union(files: DataFrame) -> DataFrame:
     """Every distinct word of the stop-word lists (one word per line, trimmed, empty
     lines dropped), case-sensitive, with the number of lists holding it."""
-    words = files.select("path", F.explode(_lines(F.decode("content", "UTF-8"))).alias("w")) \
+    words = files.select("path", F.explode(_lines(utf8_text("content"))).alias("w")) \
         .select("path", strip_ws("w").alias("word")).filter(F.col("word") != "")
     return words.distinct().groupBy("word").agg(F.count("*").cast("bigint").alias("n_lists"))
 
@@ -115,7 +122,7 @@ def mail_csv(files: DataFrame) -> DataFrame:
     header's columns.  Fields may be double-quoted, holding commas and doubled
     quotes; empty fields are NULL; ``email_id`` is a bigint (NULL if not an
     integer).  Columns are found by name in each file's own header."""
-    split = files.select("path", _lines(F.decode("content", "UTF-8")).alias("lines"))
+    split = files.select("path", _lines(utf8_text("content")).alias("lines"))
     # The header travels with every line of its file, so no join is needed.
     with_header = split.select(
         "path", F.split(F.regexp_replace(F.get(F.col("lines"), 0), r"^\x{FEFF}", ""), ",").alias("header"),
@@ -141,7 +148,7 @@ def json_columns(files: DataFrame, columns: dict[str, str]) -> DataFrame:
     value).  One row per (path, row_label) for every label found in any column; a
     column lacking the label, or holding JSON null, gives NULL.  ``columns`` maps
     the wanted column names to Spark types."""
-    parsed = files.select("path", F.from_json(F.decode("content", "UTF-8"),
+    parsed = files.select("path", F.from_json(utf8_text("content"),
                                               "map<string, map<string, string>>").alias("m"))
     cells = (parsed.select("path", F.explode("m").alias("column", "vals"))
              .select("path", "column", F.explode("vals").alias("row_label", "value")))
