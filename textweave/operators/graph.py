@@ -434,70 +434,64 @@ def label_propagation(edges: DataFrame, vertices: DataFrame | None = None,
 
 
 def louvain(edges: DataFrame, vertices: DataFrame | None = None, resolution: float = 1.0,
-            max_levels: int = 10, max_moves: int = 30) -> DataFrame:
+            max_levels: int = 10, max_moves: int = 40) -> DataFrame:
     """Communities by modularity optimisation (Blondel et al. 2008), as joins.
 
-    Local moves: every round each node computes, for each neighbouring community,
-    the gain k_i,in - resolution * tot_c * k_i / (2m) and moves to the best positive
-    one; only one half of the nodes (alternating, by a hash) may move per round so
-    that pairs do not swap endlessly.  When no node moves, communities are contracted
-    into nodes with summed edge weights and the moves repeat on the smaller graph.
-    Labels are the smallest original node name in each community.
+    Local moves: every round each node computes, for each neighbouring community c,
+    the gain k_i,c - resolution * tot_c * k_i / (2m) (its own community counted
+    without itself) and moves to the best one if that beats staying.  Only one half
+    of the nodes (alternating, by a hash of the name) may move per round, so
+    neighbours do not swap back and forth.  When a level stops moving, communities
+    are contracted into single nodes with summed edge weights and the moves repeat
+    on the smaller graph.  Each community is labelled by its smallest node name.
     """
     vertices = vertices if vertices is not None else vertices_of(edges)
     e0 = undirected(edges.select("src", "dst", F.lit(1.0).alias("w")), weight="w", merge=F.sum)
-    # Working graph: symmetric weighted edges between super-nodes.
-    g = cut_lineage(e0.select("src", "dst", "w").union(e0.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
+    g = cut_lineage(e0.union(e0.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
     membership = cut_lineage(vertices.select("node", F.col("node").alias("super")))
     two_m = g.agg(F.sum("w")).first()[0] or 0.0
     if two_m == 0:
         return vertices.select("node", F.col("node").alias("community"))
     for _level in range(max_levels):
-        nodes = vertices_of(g).union(membership.select(F.col("super").alias("node"))).distinct()
         k = g.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k"))
+        nodes = membership.select(F.col("super").alias("node")).distinct()
         state = cut_lineage(nodes.join(k, "node", "left").select(
             "node", F.coalesce("k", F.lit(0.0)).alias("k"), F.col("node").alias("comm"),
-            (F.abs(F.hash("node")) % 2).alias("half")))
-        moved_any = False
-        quiet = 0
+            F.pmod(F.hash("node"), F.lit(2)).alias("half")))
+        links = cut_lineage(g.filter(F.col("src") != F.col("dst")))
+        moved_any, quiet = False, 0
         for r in range(max_moves):
             tot = state.groupBy("comm").agg(F.sum("k").alias("tot"))
-            nb = (g.filter(F.col("src") != F.col("dst"))
-                  .join(state.select(F.col("node").alias("dst"), F.col("comm").alias("c")), "dst")
-                  .groupBy(F.col("src").alias("node"), "c").agg(F.sum("w").alias("kin")))
-            own = state.select("node", "k", "comm")
-            # Gain of joining c, measured with the node taken out of its own community.
-            cand = (nb.join(own, "node").join(tot.withColumnRenamed("comm", "c"), "c")
-                    .withColumn("tot_wo", F.when(F.col("c") == F.col("comm"), F.col("tot") - F.col("k"))
-                                .otherwise(F.col("tot")))
-                    .withColumn("gain", F.col("kin") - F.lit(resolution) * F.col("tot_wo") * F.col("k") / F.lit(two_m)))
-            stay = (own.join(tot, "comm").join(nb.withColumnRenamed("c", "comm"), ["node", "comm"], "left")
-                    .select("node", (F.coalesce("kin", F.lit(0.0))
-                                     - F.lit(resolution) * (F.col("tot") - F.col("k")) * F.col("k") / F.lit(two_m))
-                            .alias("stay_gain")))
-            best = cand.groupBy("node").agg(
-                F.max_by("c", F.struct(F.round("gain", 12), -F.hash("c"), F.col("c"))).alias("best_c"),
-                F.max(F.round("gain", 12)).alias("best_gain"))
-            nxt = (state.join(best, "node", "left").join(stay, "node", "left")
-                   .select("node", "k", "half", F.col("comm").alias("old"),
-                           F.when((F.col("half") == r % 2) & F.col("best_gain").isNotNull()
-                                  & (F.col("best_gain") > F.round(F.coalesce("stay_gain", F.lit(0.0)), 12) + 1e-12),
-                                  F.col("best_c")).otherwise(F.col("comm")).alias("comm")))
-            nxt = cut_lineage(nxt)
+            kin = (links.join(state.select(F.col("node").alias("dst"), F.col("comm").alias("c")), "dst")
+                   .groupBy(F.col("src").alias("node"), "c").agg(F.sum("w").alias("kin")))
+            # Every node's own community is a candidate too, with its inner weight or 0.
+            own = state.select("node", F.col("comm").alias("c"), F.lit(0.0).alias("kin"))
+            cand = (kin.unionByName(own).groupBy("node", "c").agg(F.sum("kin").alias("kin"))
+                    .join(state, "node").join(tot.withColumnRenamed("comm", "c"), "c")
+                    .withColumn("gain", F.round(F.col("kin") - F.lit(resolution / two_m) * F.col("k") *
+                                                F.when(F.col("c") == F.col("comm"), F.col("tot") - F.col("k"))
+                                                .otherwise(F.col("tot")), 12)))
+            best = cand.groupBy("node", "comm", "k", "half").agg(
+                F.max_by("c", F.struct("gain", (F.col("c") == F.col("comm")), F.col("c"))).alias("best_c"),
+                F.max("gain").alias("best_gain"),
+                F.max(F.when(F.col("c") == F.col("comm"), F.col("gain"))).alias("stay_gain"))
+            nxt = cut_lineage(best.select(
+                "node", "k", "half", F.col("comm").alias("old"),
+                F.when((F.col("half") == r % 2) & (F.col("best_gain") > F.col("stay_gain") + 1e-12),
+                       F.col("best_c")).otherwise(F.col("comm")).alias("comm")))
             changed = nxt.filter(F.col("old") != F.col("comm")).limit(1).count()
             state = nxt.select("node", "k", "comm", "half")
             if changed:
-                moved_any = True
-                quiet = 0
+                moved_any, quiet = True, 0
             else:
                 quiet += 1
                 if quiet >= 2:
                     break
         if not moved_any:
             break
-        membership = cut_lineage(membership.join(state.select(F.col("node").alias("super"), "comm"), "super")
-                                 .select("node", F.col("comm").alias("super")))
         cmap = state.select("node", "comm")
+        membership = cut_lineage(membership.join(cmap.withColumnRenamed("node", "super"), "super")
+                                 .select("node", F.col("comm").alias("super")))
         g = cut_lineage(g.join(cmap.select(F.col("node").alias("src"), F.col("comm").alias("cs")), "src")
                         .join(cmap.select(F.col("node").alias("dst"), F.col("comm").alias("cd")), "dst")
                         .groupBy(F.col("cs").alias("src"), F.col("cd").alias("dst")).agg(F.sum("w").alias("w")))

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "textweave",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UTC clock, no web UI."""
+                  shuffle_partitions: int | None = None, driver_memory: str | None = "8g") -> SparkSession:
+    """A session with the settings the jobs assume: AQE on, UTC clock, no web UI.
+    ``driver_memory`` applies when this call starts the JVM (local mode)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
@@ -55,3 +58,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_with_tasks() -> None:
+    """Serialise this package's functions by value when Spark sends them to Python
+    workers, so executors need no installed copy of the package for the few steps
+    that run Python (HTML parsing, per-message numeric solves, model calls)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["textweave"])
