@@ -103,8 +103,9 @@ def sentences(c) -> Column:
 
 
 def sentence_terms(c) -> Column:
-    """Lower-cased runs of two or more word characters."""
-    return F.regexp_extract_all(F.lower(col_of(c)), F.lit(r"(?U)\w{2,}"), 0)
+    """Lower-cased runs of two or more word characters (Unicode letters, digits and
+    the underscore)."""
+    return F.regexp_extract_all(F.lower(col_of(c)), F.lit(r"[\p{L}\p{N}_]{2,}"), 0)
 
 
 def plain_words(c) -> Column:

@@ -163,3 +163,40 @@ def style_profile(spark: SparkSession, root: str) -> DataFrame:
         (F.count_if(F.col("tag").startswith("VB") | (F.col("tag") == "MD")) / F.count("*")).alias("verb_density"),
         F.try_divide(F.count_if(F.col("tag").startswith("JJ")), F.count_if(F.col("tag").startswith("NN")))
         .alias("adj_noun_ratio"))
+
+
+# Reference SQL over DuckDB views of the same tables, used by the tests.
+
+_MAIL_SENTENCES_SQL = r"""
+WITH m AS ({load}),
+a AS (
+  SELECT email_id,
+         list_filter(string_split(regexp_replace(trim(regexp_replace(body, '\s+', ' ', 'g')),
+                                                 '([.!?]) ', '\1' || chr(1), 'g'), chr(1)), lambda x: x <> '') AS parts
+  FROM m)
+SELECT email_id, (generate_subscripts(parts, 1) - 1)::INT AS sent_no, unnest(parts) AS sentence FROM a
+""".replace("{load}", mail.MAIL_LOAD_SQL)
+
+SUMMARIZE_POSITION_SQL = """
+WITH s AS ({sentences})
+SELECT email_id, string_agg(sentence, ' ' ORDER BY sent_no) AS summary FROM s WHERE sent_no < 2 GROUP BY email_id
+""".replace("{sentences}", _MAIL_SENTENCES_SQL)
+
+SUMMARIZE_TFIDF_SQL = r"""
+WITH s AS ({sentences}),
+n AS (SELECT email_id, count(*) AS big_n FROM s GROUP BY email_id),
+t AS (SELECT email_id, sent_no, unnest(regexp_extract_all(lower(sentence), '[\p{L}\p{N}_]{2,}')) AS term FROM s),
+tf AS (SELECT email_id, sent_no, term, count(*) AS tf FROM t GROUP BY ALL),
+df AS (SELECT email_id, term, count(*) AS df FROM tf GROUP BY ALL),
+raw AS (
+  SELECT tf.email_id, tf.sent_no, tf.tf * (ln((1 + n.big_n) / (1 + df.df)) + 1) AS r
+  FROM tf JOIN df USING (email_id, term) JOIN n USING (email_id)),
+w AS (SELECT email_id, sent_no, r / sqrt(sum(r * r) OVER (PARTITION BY email_id, sent_no)) AS w FROM raw),
+sc AS (SELECT email_id, sent_no, sum(w) AS score FROM w GROUP BY ALL),
+a AS (
+  SELECT s.email_id, s.sent_no, s.sentence, coalesce(sc.score, 0.0) AS score
+  FROM s LEFT JOIN sc USING (email_id, sent_no)),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY email_id ORDER BY round(score, 12) DESC, sent_no DESC) AS rk FROM a)
+SELECT email_id, sent_no, sentence, score FROM r WHERE rk <= 2
+""".replace("{sentences}", _MAIL_SENTENCES_SQL)

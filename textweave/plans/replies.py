@@ -144,12 +144,11 @@ def few_shot_prompts(spark: SparkSession, root: str, per_label: int = 2) -> Data
     labelled = t.filter(F.col("category").isNotNull())
     w = Window.partitionBy("category").orderBy("ticket_id")
     ex = labelled.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= per_label)
-    block = ex.agg(
-        F.sort_array(F.collect_list(F.struct("category", "ticket_id", "text"))).alias("ex"),
-        F.array_join(F.sort_array(F.collect_set(F.col("category"))), ", ").alias("__labels"))
+    block = ex.agg(F.sort_array(F.collect_list(F.struct("category", "ticket_id", "text"))).alias("ex"))
     lines = F.transform("ex", lambda s, i: F.concat((i + 1).cast("string"), F.lit(". "), s["text"],
                                                      F.lit(" => "), s["category"]))
-    block = block.select("__labels", F.array_join(lines, "\n").alias("__examples"))
+    block = block.select(F.lit(", ".join(sorted(CATEGORIES))).alias("__labels"),
+                         F.array_join(lines, "\n").alias("__examples"))
     j = (t.filter(F.col("category").isNull()).crossJoin(F.broadcast(block))
          .crossJoin(_template(spark, root, "classify")))
     return j.select("ticket_id", fill_template(F.col("__body"), {
@@ -276,3 +275,126 @@ def answer_from_context(spark: SparkSession, root: str) -> DataFrame:
             .drop(sents["doc_id"]).join(question, "doc_id")
             .select("doc_id", "question", F.col("b.sent_no").alias("sent_no"), F.col("sentence").alias("answer"),
                     F.col("b.score").alias("score")))
+
+
+# Reference SQL over DuckDB views of the same tables, used by the tests.
+
+VALIDATE_REPLIES_SQL = """
+WITH p AS (
+  SELECT reply_id, ticket_id, variant, reply_text,
+         CASE WHEN reply_text IS NOT NULL AND json_valid(trim(reply_text)) THEN trim(reply_text)::JSON END AS j
+  FROM model_replies),
+k AS (
+  SELECT *, json_type(j) AS jt,
+         json_type(j, '$.mensaje') AS t1, json_type(j, '$.categoria') AS t2, json_type(j, '$.prioridad') AS t3,
+         json_type(j, '$.requiere_revision_humana') AS t4, json_type(j, '$.justificacion') AS t5,
+         j ->> '$.categoria' AS cat, j ->> '$.prioridad' AS pri
+  FROM p),
+v AS (
+  SELECT reply_id, ticket_id, variant, cat, pri, CASE
+    WHEN reply_text IS NULL THEN 'null'
+    WHEN j IS NULL OR jt <> 'OBJECT' THEN 'not_json'
+    WHEN t1 IS NULL OR t2 IS NULL OR t3 IS NULL OR t4 IS NULL OR t5 IS NULL THEN 'missing_field'
+    WHEN t1 <> 'VARCHAR' OR t2 <> 'VARCHAR' OR t3 <> 'VARCHAR' OR t4 <> 'BOOLEAN' OR t5 <> 'VARCHAR'
+      THEN 'bad_type'
+    WHEN cat NOT IN ('billing', 'technical', 'account', 'other') OR pri NOT IN ('alta', 'media', 'baja')
+      THEN 'bad_value'
+  END AS reason
+  FROM k)
+SELECT reply_id, ticket_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN cat END AS category, CASE WHEN reason IS NULL THEN pri END AS priority
+FROM v
+"""
+
+_VALIDATED_SQL = VALIDATE_REPLIES_SQL.replace(
+    "SELECT reply_id, ticket_id, reason IS NULL AS valid,", "SELECT reply_id, ticket_id, variant, reason IS NULL AS valid,")
+
+REPLY_FAILURE_COUNTS_SQL = """
+WITH v AS ({validated}),
+a AS (SELECT variant, count(*) AS n_all FROM v GROUP BY variant)
+SELECT v.variant, reason, count(*)::BIGINT AS n_replies, count(*) / any_value(n_all) AS share
+FROM v JOIN a USING (variant) WHERE reason IS NOT NULL GROUP BY v.variant, reason
+""".replace("{validated}", _VALIDATED_SQL)
+
+GENERATION_METRICS_SQL = r"""
+WITH r AS (
+  SELECT variant, temperature, top_p, reply_text,
+         regexp_extract_all(lower(reply_text), '[\p{L}\p{N}]+') AS w
+  FROM model_replies WHERE reply_text IS NOT NULL),
+x AS (
+  SELECT variant, temperature, top_p, length(reply_text) AS chars, len(w) AS nw, len(list_distinct(w)) AS nu,
+         NOT regexp_matches(trim(reply_text), '[.!?}`]$') AS cut
+  FROM r)
+SELECT variant, temperature, top_p, count(*)::BIGINT AS n_replies, avg(chars) AS mean_chars,
+       avg(nu) AS mean_unique_words,
+       CASE WHEN sum(nw) > 0 THEN 1 - sum(nu) / sum(nw) END AS repetition_share,
+       avg(cut::INT) AS cutoff_share
+FROM x GROUP BY variant, temperature, top_p
+"""
+
+LABEL_AGREEMENT_SQL = """
+WITH v AS (SELECT * FROM ({validated}) WHERE valid),
+c AS (SELECT ticket_id, variant, category, count(*) AS n FROM v GROUP BY ALL),
+l AS (SELECT ticket_id, variant, arg_min(category, (-n, category)) AS label FROM c GROUP BY ALL)
+SELECT ticket_id, count(*)::BIGINT AS n_variants, count(DISTINCT label)::BIGINT AS n_labels,
+       count(DISTINCT label) = 1 AS agree, list_sort(list_distinct(list(label))) AS labels
+FROM l GROUP BY ticket_id HAVING count(*) >= 2
+""".replace("{validated}", _VALIDATED_SQL)
+
+NORMALIZE_TICKETS_SQL = r"""
+SELECT ticket_id,
+       lower(regexp_replace(trim(regexp_replace(text, '\s+', ' ', 'g')), '[^\w\s]', '', 'g')) AS text
+FROM support_tickets
+"""
+
+RESOLVE_PREFERENCES_SQL = """
+WITH log AS (SELECT DISTINCT * FROM preference_log),
+k(pref_key, dflt) AS (VALUES ('tone', 'neutral'), ('audience', 'general'), ('preferred_format', 'paragraph')),
+latest AS (SELECT namespace, pref_key, arg_max_null(value, version) AS v FROM log GROUP BY ALL),
+g AS (SELECT DISTINCT namespace FROM log)
+SELECT g.namespace, k.pref_key, coalesce(trim(latest.v), k.dflt) AS value, latest.v IS NULL AS is_default
+FROM g CROSS JOIN k LEFT JOIN latest ON latest.namespace = g.namespace AND latest.pref_key = k.pref_key
+"""
+
+CONVERSATION_HISTORY_SQL = """
+WITH one AS (SELECT conv_id, turn, min((role, text)) AS m FROM conversations GROUP BY ALL),
+r AS (SELECT conv_id, turn, m[1] AS role, m[2] AS text FROM one),
+h AS (
+  SELECT conv_id, turn, role,
+         list(role || ': ' || text) OVER (PARTITION BY conv_id ORDER BY turn
+                                          ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS lines
+  FROM r)
+SELECT conv_id, turn, coalesce(array_to_string(lines, chr(10)), '') AS history FROM h WHERE role = 'user'
+"""
+
+RENDER_PROMPTS_SQL = r"""
+WITH t AS (
+  SELECT regexp_replace(replace(replace(replace(replace(body,
+           '{task}', chr(1) || 'a' || chr(1)), '{context}', chr(1) || 'b' || chr(1)),
+           '{constraints}', chr(1) || 'c' || chr(1)), '{output_format}', chr(1) || 'd' || chr(1)),
+         '\{[A-Za-z_][A-Za-z0-9_]*\}', '', 'g') AS body
+  FROM prompt_templates WHERE name = 'plain')
+SELECT ticket_id,
+       replace(replace(replace(replace(t.body,
+         chr(1) || 'a' || chr(1), 'Classify this ticket'), chr(1) || 'c' || chr(1), 'Answer in Spanish'),
+         chr(1) || 'd' || chr(1), 'JSON'), chr(1) || 'b' || chr(1), coalesce(s.text, '')) AS prompt
+FROM support_tickets s CROSS JOIN t
+"""
+
+FEW_SHOT_PROMPTS_SQL = r"""
+WITH ex AS (
+  SELECT category, ticket_id, text FROM (
+    SELECT *, row_number() OVER (PARTITION BY category ORDER BY ticket_id) AS r
+    FROM support_tickets WHERE category IS NOT NULL) WHERE r <= 2),
+n AS (SELECT row_number() OVER (ORDER BY category, ticket_id) AS i, category, text FROM ex),
+b AS (SELECT string_agg(i::VARCHAR || '. ' || text || ' => ' || category, chr(10) ORDER BY i) AS examples FROM n),
+t AS (
+  SELECT regexp_replace(replace(replace(replace(body,
+           '{labels}', chr(1) || 'a' || chr(1)), '{examples}', chr(1) || 'b' || chr(1)),
+           '{message}', chr(1) || 'c' || chr(1)), '\{[A-Za-z_][A-Za-z0-9_]*\}', '', 'g') AS body
+  FROM prompt_templates WHERE name = 'classify')
+SELECT s.ticket_id,
+       replace(replace(replace(t.body, chr(1) || 'a' || chr(1), 'account, billing, other, technical'),
+         chr(1) || 'b' || chr(1), b.examples), chr(1) || 'c' || chr(1), coalesce(s.text, '')) AS prompt
+FROM support_tickets s CROSS JOIN b CROSS JOIN t WHERE s.category IS NULL
+"""
