@@ -7,8 +7,8 @@ clipped to [-1, 1], and its subjectivity the clipped mean in [0, 1]; 0 with no h
 The lexicon is only as good as the table passed in.
 
 Words are paired with their predecessor inside each row (array functions), then
-joined to the two small word tables by broadcast, so the only shuffle is the final
-per-document aggregation.
+joined to the two word tables (broadcast by the planner when they are small, as the
+default ones are), so the only large shuffle is the final per-document aggregation.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ def sentiment_scores(docs: DataFrame, id_col: str, text_col: str, lexicon: DataF
     prev = F.concat(F.array(F.lit("")), F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))))
     pairs = docs.select(id_col, F.explode(F.arrays_zip(words.alias("w"), prev.alias("p"))).alias("z")) \
         .select(id_col, F.col("z.w").alias("word"), F.col("z.p").alias("prev"))
-    lex = F.broadcast(lexicon.select("word", "polarity", "subjectivity"))
-    mods = F.broadcast(modifiers.select(F.col("word").alias("prev"), "factor", "negate"))
+    # The word tables are joined on equality; the planner broadcasts them when their
+    # measured size is under the broadcast threshold and shuffles otherwise.
+    lex = lexicon.select("word", "polarity", "subjectivity")
+    mods = modifiers.select(F.col("word").alias("prev"), "factor", "negate")
     hits = pairs.join(lex, "word").join(mods, "prev", "left")
     factor = F.coalesce("factor", F.lit(1.0))
     pol = F.when(F.coalesce("negate", F.lit(False)), F.col("polarity") * -0.5).otherwise(F.col("polarity") * factor)

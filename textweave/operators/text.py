@@ -48,16 +48,24 @@ def term_weights(frequencies: DataFrame) -> DataFrame:
             .select("word", "n", (F.col("n") / F.col("__max")).alias("weight")))
 
 
+def term_suffixes(term: str = "term") -> Column:
+    """Every non-empty suffix of a term, shortest first, so suffix rules can be
+    matched with an equi-join instead of a pattern test against every rule."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(term), F.lit(1))), lambda i: F.right(F.col(term), i))
+
+
 def conflate_stems(terms: DataFrame, rules: DataFrame, term_col: str = "token") -> DataFrame:
     """Stem each distinct term by the longest matching suffix rule
     ``(suffix, replacement, min_stem)``; terms without a matching rule are their own
-    stem.  The rule table is tiny, so it is broadcast and the match is a filter over
-    the distinct vocabulary only.  Returns (term, stem, n_forms) where n_forms is the
-    number of distinct terms sharing the stem."""
-    vocab = terms.select(F.col(term_col).alias("term")).distinct()
+    stem.  Each distinct term is expanded to its suffixes and joined to the rules on
+    equality, so the match costs term length per term whatever the rule count.
+    Returns (term, stem, n_forms) where n_forms is the number of distinct terms
+    sharing the stem."""
+    vocab = terms.select(F.col(term_col).alias("term")).distinct().filter(F.col("term").isNotNull())
     r = rules.select("suffix", "replacement", F.coalesce("min_stem", F.lit(2)).alias("min_stem"))
-    matches = (vocab.join(F.broadcast(r), F.col("term").endswith(F.col("suffix"))
-                          & (F.length("term") - F.length("suffix") >= F.col("min_stem")))
+    ends = vocab.select("term", F.explode(term_suffixes("term")).alias("suffix"))
+    matches = (ends.join(r, "suffix")
+               .filter(F.length("term") - F.length("suffix") >= F.col("min_stem"))
                .groupBy("term").agg(F.max_by(F.struct("suffix", "replacement"), F.length("suffix")).alias("rule")))
     stemmed = vocab.join(matches, "term", "left").select(
         "term", F.when(F.col("rule").isNull(), F.col("term")).otherwise(
@@ -92,8 +100,9 @@ def tag_tokens(tokens: DataFrame, tagged: DataFrame, suffix_tags: DataFrame,
     known = (tagged.groupBy(F.lower("word").alias("__w"), "tag").agg(F.count("*").alias("__n"))
              .groupBy("__w").agg(F.min_by("tag", F.struct(-F.col("__n"), F.col("tag"))).alias("__known")))
     vocab = tokens.select(F.col(token_col).alias("__w")).distinct()
-    by_suffix = (vocab.join(F.broadcast(suffix_tags.select("suffix", F.col("tag").alias("__st"))),
-                            F.col("__w").endswith(F.col("suffix")) & (F.length("__w") > F.length("suffix")))
+    ends = vocab.select("__w", F.explode(term_suffixes("__w")).alias("suffix"))
+    by_suffix = (ends.join(suffix_tags.select("suffix", F.col("tag").alias("__st")), "suffix")
+                 .filter(F.length("__w") > F.length("suffix"))
                  .groupBy("__w").agg(F.max_by("__st", F.length("suffix")).alias("__suffix_tag")))
     tags = vocab.join(known, "__w", "left").join(by_suffix, "__w", "left").select(
         "__w", F.coalesce("__known", "__suffix_tag", F.lit(default_tag)).alias("tag"))
