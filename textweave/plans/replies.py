@@ -225,34 +225,44 @@ def refinement_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def classify_tickets(spark: SparkSession, root: str) -> DataFrame:
-    """Train a text classifier on labelled tickets (ticket_id mod 5 != 0; the rest of
-    the labelled tickets are held out) and label every ticket with the model's
-    confidence.  Text is lower-cased before tokenising, so case never changes a
-    label.  MLlib pipeline: tokens, term counts, IDF, multinomial logistic
-    regression."""
+def fit_text_classifier(labelled: DataFrame, text_col: str = "text", label_col: str = "category"):
+    """Fit an MLlib pipeline (tokens, term counts, IDF, multinomial logistic
+    regression) on labelled texts.  Text is lower-cased by the tokenizer, so the
+    case of a text never changes its label."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, StringIndexer
-    from pyspark.ml.functions import vector_to_array
 
-    t = read_table(spark, root, "support_tickets").select("ticket_id", F.lower("text").alias("text"), "category")
-    train = t.filter(F.col("category").isNotNull() & (F.col("ticket_id") % 5 != 0))
     pipe = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        RegexTokenizer(inputCol=text_col, outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0),
         IDF(inputCol="tf", outputCol="features"),
-        StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
+        StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
-    model = pipe.fit(train)
-    labels = model.stages[3].labels
-    scored = model.stages[4].transform(model.stages[2].transform(model.stages[1].transform(
-        model.stages[0].transform(t))))
-    probs = vector_to_array("probability")
+    return pipe.fit(labelled)
+
+
+def predict_labels(model, df: DataFrame, id_col: str) -> DataFrame:
+    """(id, label, score) for every row: the predicted label and its probability.
+    The label-indexing stage is skipped, so unlabelled rows are scored too."""
+    from pyspark.ml.functions import vector_to_array
+
+    stages = model.stages
+    labels = stages[3].labels
+    scored = stages[4].transform(stages[2].transform(stages[1].transform(stages[0].transform(df))))
     names = F.array(*[F.lit(x) for x in labels])
-    return scored.select("ticket_id", F.element_at(names, F.col("prediction").cast("int") + 1).alias("label"),
-                         F.array_max(probs).alias("score"))
+    return scored.select(id_col, F.element_at(names, F.col("prediction").cast("int") + 1).alias("label"),
+                         F.array_max(vector_to_array("probability")).alias("score"))
+
+
+def classify_tickets(spark: SparkSession, root: str) -> DataFrame:
+    """Train a text classifier on labelled tickets whose ticket_id mod 5 is not 0
+    (the labelled tickets with ticket_id mod 5 = 0 are held out for evaluation) and
+    label every ticket with the model's confidence."""
+    t = read_table(spark, root, "support_tickets").select("ticket_id", "text", "category")
+    train = t.filter(F.col("category").isNotNull() & (F.col("ticket_id") % 5 != 0))
+    return predict_labels(fit_text_classifier(train), t, "ticket_id")
 
 
 def answer_from_context(spark: SparkSession, root: str) -> DataFrame:
