@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import assert_same
+from textweave.operators import graph as G
 from textweave.plans import follows
 
 
@@ -144,3 +145,16 @@ def test_components_and_diameter(spark, root, graph):
         members = [m for m, (c, _) in comps.items() if c == label]
         want = max(max(_bfs(und, m).values()) for m in members)
         assert diam[label] == want
+
+
+def test_source_batches_do_not_change_results(spark):
+    # A small made-up graph with a cycle, a chain and an isolated pair.
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("x", "y")],
+                                  "src string, dst string")
+    one = {r["node"]: r["betweenness"] for r in G.betweenness(edges).collect()}
+    many = {r["node"]: r["betweenness"] for r in G.betweenness(edges, max_pairs=14).collect()}
+    assert one.keys() == many.keys()
+    assert all(abs(one[k] - many[k]) < 1e-12 for k in one)
+    c1 = {r["node"]: r["closeness"] for r in G.closeness_incoming(edges).collect()}
+    c2 = {r["node"]: r["closeness"] for r in G.closeness_incoming(edges, max_pairs=14).collect()}
+    assert all(abs(c1[k] - c2.get(k, 0.0)) < 1e-12 for k in c1)

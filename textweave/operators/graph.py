@@ -242,7 +242,8 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, max_iter: int = 100000) -> Da
 
 def _source_batches(vertices: DataFrame, max_pairs: int):
     """Split the node list into batches of sources so that batch size times node
-    count stays under ``max_pairs``; yields DataFrames with column ``source``."""
+    count stays near ``max_pairs``; yields DataFrames with column ``source``.
+    Batches are assigned by a hash of the node, so no step gathers the node list."""
     n = vertices.count()
     if n == 0:
         return
@@ -252,8 +253,8 @@ def _source_batches(vertices: DataFrame, max_pairs: int):
         yield vertices.select(F.col("node").alias("source"))
         return
     ranked = cut_lineage(vertices.select(F.col("node").alias("source"),
-                                         F.ntile(n_batches).over(Window.orderBy("node")).alias("__b")))
-    for b in range(1, n_batches + 1):
+                                         F.pmod(F.xxhash64("node"), F.lit(n_batches)).alias("__b")))
+    for b in range(n_batches):
         yield ranked.filter(F.col("__b") == b).select("source")
 
 
@@ -348,8 +349,9 @@ def betweenness(edges: DataFrame, vertices: DataFrame | None = None, normalized:
                      .join(vl, ["source", "v"])
                      .select("source", "v", "w",
                              (F.col("sv") / F.col("sw") * (1.0 + F.col("dw"))).alias("c")))
-            pairs = cut_lineage(pairs)
             if edge_scores:
+                # Read twice (edge sums and the next level's dependencies).
+                pairs = cut_lineage(pairs)
                 edge_parts.append(pairs.groupBy(F.col("v").alias("src"), F.col("w").alias("dst"))
                                   .agg(F.sum("c").alias("b")))
             delta_next = cut_lineage(pairs.groupBy("source", F.col("v").alias("node"))
