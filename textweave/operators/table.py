@@ -231,15 +231,13 @@ def check_constraints(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
 def arg_extreme(df: DataFrame, label: str, value: str, largest: bool = True,
                 tie_break: str | None = None) -> DataFrame:
     """Label of the row with the largest (or smallest) non-null value; ties go to the
-    smallest ``tie_break``."""
+    smallest ``tie_break``.  Two aggregates: the extreme value, then the smallest
+    tie-break among the rows holding it, so no step orders the whole table."""
     rows = df.filter(quoted(value).isNotNull())
     tb = quoted(tie_break) if tie_break else F.lit(0)
-    pick = F.min_by if not largest else F.max_by
-    if largest:
-        # Largest value first, then smallest tie-break: order by (value, -rank).
-        ranked = rows.withColumn("__t", F.dense_rank().over(Window.orderBy(tb.desc())))
-        return ranked.agg(pick(quoted(label), F.struct(quoted(value), F.col("__t"))).alias(label))
-    return rows.agg(pick(quoted(label), F.struct(quoted(value), tb)).alias(label))
+    extreme = rows.agg((F.max if largest else F.min)(quoted(value)).alias("__x"))
+    best = rows.join(F.broadcast(extreme), quoted(value) == F.col("__x"))
+    return best.agg(F.min_by(quoted(label), tb).alias(label))
 
 
 # ---------------------------------------------------------------- order, positions, top-k
