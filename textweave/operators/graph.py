@@ -111,19 +111,29 @@ def node_degrees(edges: DataFrame, vertices: DataFrame | None = None,
 # ---------------------------------------------------------------- iterative scores
 
 def pagerank(edges: DataFrame, vertices: DataFrame | None = None, damping: float = 0.85,
-             weight: str | None = None, tol: float = 1e-11, max_iter: int = 400,
-             check_every: int = 4) -> DataFrame:
+             weight: str | None = None, rel_tol: float = 5e-8, max_iter: int = 400,
+             check_every: int = 1) -> DataFrame:
     """PageRank with uniform start and teleport; the rank of nodes without out-edges
-    is spread evenly over all nodes.  Iterates until the L1 change of one round is
-    below ``tol`` (checked every ``check_every`` rounds) or ``max_iter`` rounds.
+    is spread evenly over all nodes.
+
+    Iterates until the largest relative change of any node's rank in one round is
+    below ``rel_tol`` (the remaining error of each node is then within a few times
+    ``rel_tol`` of its rank, whatever the graph size) or ``max_iter`` rounds.
 
     Edges are partitioned by source once and reused by every round; the rank vector
     is re-joined to them by node, so each round shuffles only the contributions.
+    Every ``check_every``-th round is written to the checkpoint folder and the rounds
+    between are persisted, so lineage never spans more than ``check_every`` rounds
+    and a lost executor costs at most that many rounds of recomputation.  The rank
+    table is small next to the edges, so writing it every round (the default) is
+    cheaper than caching it.
     """
     spark = edges.sparkSession
-    vertices = vertices if vertices is not None else vertices_of(edges)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    e = edges.select("src", "dst", w.alias("w")).filter(F.col("w") > 0)
+    # The input is read once: node list and transition table both come from this copy.
+    given = cut_lineage(edges.select("src", "dst", w.alias("w")))
+    vertices = vertices if vertices is not None else vertices_of(given)
+    e = given.filter(F.col("w") > 0)
     out_w = e.groupBy("src").agg(F.sum("w").alias("__out"))
     e = cut_lineage(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__out")).alias("p")))
     v = cut_lineage(vertices.select("node").join(
@@ -144,17 +154,22 @@ def pagerank(edges: DataFrame, vertices: DataFrame | None = None, damping: float
                 .select("node", "dangling", "prev",
                         (F.lit(spread) + F.lit(damping) * F.coalesce("__in", F.lit(0.0))).alias("rank")))
 
-    # Each round is checkpointed: the rank table is read twice per round, so a lazy
-    # chain of rounds would grow the plan exponentially.
     ranks = cut_lineage(ranks)
     dm = ranks.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
-        ranks = cut_lineage(step(ranks.select("node", "dangling", "rank"), dm))
-        # One small job per round gives both the next dangling mass and the change.
-        stats = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"),
-                          F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("delta")).first()
+    held = None
+    for i in range(1, max_iter + 1):
+        nxt = step(ranks.select("node", "dangling", "rank"), dm)
+        nxt = cut_lineage(nxt) if i % check_every == 0 else nxt.persist()
+        # One small job per round computes the round and gives the next dangling mass
+        # and the largest relative change.
+        stats = nxt.agg(F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"),
+                        F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("rel")).first()
+        if held is not None:
+            held.unpersist()
+        held = nxt if i % check_every else None
+        ranks = nxt
         dm = stats["dm"] or 0.0
-        if (stats["delta"] or 0.0) < tol:
+        if (stats["rel"] or 0.0) < rel_tol:
             break
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("pagerank"))
