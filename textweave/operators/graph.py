@@ -180,8 +180,8 @@ def eigenvector_centrality(edges: DataFrame, vertices: DataFrame | None = None,
     """Principal eigenvector of the in-link matrix, by power iteration on A^T + I
     (the shift keeps the iteration from oscillating and leaves the eigenvector
     unchanged), scaled to unit Euclidean length."""
-    vertices = vertices if vertices is not None else vertices_of(edges)
     e = cut_lineage(edges.select("src", "dst"))
+    vertices = vertices if vertices is not None else vertices_of(e)
     v = cut_lineage(vertices.select("node"))
     n = v.count()
     x = v.select("node", F.lit(1.0 / n if n else 0.0).alias("x"))
@@ -216,8 +216,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     itself and its neighbours, until no label changes.  Rounds grow with the
     component diameter, not with the node count.
     """
-    vertices = vertices if vertices is not None else vertices_of(edges)
     e = cut_lineage(both_directions(edges.select("src", "dst")).distinct())
+    vertices = vertices if vertices is not None else vertices_of(e)
     labels = cut_lineage(vertices.select("node", F.col("node").alias("label")))
     for _ in range(max_iter):
         offers = (e.join(labels.select(F.col("node").alias("src"), "label"), "src")
