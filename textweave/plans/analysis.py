@@ -167,15 +167,7 @@ def style_profile(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL over DuckDB views of the same tables, used by the tests.
 
-_MAIL_SENTENCES_SQL = r"""
-WITH m AS ({load}),
-a AS (
-  SELECT email_id,
-         list_filter(string_split(regexp_replace(trim(regexp_replace(body, '\s+', ' ', 'g')),
-                                                 '([.!?]) ', '\1' || chr(1), 'g'), chr(1)), lambda x: x <> '') AS parts
-  FROM m)
-SELECT email_id, (generate_subscripts(parts, 1) - 1)::INT AS sent_no, unnest(parts) AS sentence FROM a
-""".replace("{load}", mail.MAIL_LOAD_SQL)
+_MAIL_SENTENCES_SQL = mail.SPLIT_SENTENCES_SQL
 
 SUMMARIZE_POSITION_SQL = """
 WITH s AS ({sentences})

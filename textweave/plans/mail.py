@@ -215,3 +215,67 @@ SELECT domain, count(*)::BIGINT AS n_messages FROM d GROUP BY domain
 MAIL_BY_SENDER_SQL = """
 SELECT * FROM ({load}) WHERE sender = 'alerts@ops-hub.example'
 """.replace("{load}", MAIL_LOAD_SQL)
+
+SPLIT_SENTENCES_SQL = r"""
+WITH m AS ({load}),
+a AS (
+  SELECT email_id,
+         list_filter(string_split(regexp_replace(trim(regexp_replace(body, '\s+', ' ', 'g')),
+                                                 '([.!?]) ', '\1' || chr(1), 'g'), chr(1)), lambda x: x <> '') AS parts
+  FROM m)
+SELECT email_id, (generate_subscripts(parts, 1) - 1)::INT AS sent_no, unnest(parts) AS sentence FROM a
+""".replace("{load}", MAIL_LOAD_SQL)
+
+TOKEN_STATS_SQL = r"""
+WITH m AS ({load}),
+c AS (
+  SELECT email_id,
+         len(regexp_extract_all(body, '[\p{L}\p{N}_]+(?:-[\p{L}\p{N}_]+)*|[^\p{L}\p{N}_\s]'))::BIGINT AS n_tokens
+  FROM m)
+SELECT email_id, n_tokens, avg(n_tokens) OVER () AS mean_tokens FROM c
+""".replace("{load}", MAIL_LOAD_SQL)
+
+MAIL_EDGE_ROLLUP_SQL = r"""
+WITH m AS ({load}),
+p AS (
+  SELECT email_id, date, subject, lower(trim(sender, ' ' || chr(9) || chr(10) || chr(13))) AS src,
+         lower(trim(unnest(string_split_regex(coalesce(recipients, ''), '[;,]')), ' ' || chr(9) || chr(10) || chr(13))) AS dst
+  FROM m),
+e AS (SELECT * FROM p WHERE src IS NOT NULL AND src <> '' AND src <> 'nan' AND dst <> '' AND src <> dst)
+SELECT src, dst, count(DISTINCT email_id)::BIGINT AS n_messages, max(date) AS last_date,
+       arg_max(subject, (date, email_id)) FILTER (WHERE date IS NOT NULL AND subject IS NOT NULL AND subject <> '')
+         AS last_subject
+FROM e GROUP BY src, dst
+""".replace("{load}", MAIL_LOAD_SQL)
+
+LATEST_MESSAGE_PER_SENDER_SQL = r"""
+WITH m AS ({load}),
+s AS (SELECT lower(trim(sender, ' ' || chr(9) || chr(10) || chr(13))) AS sender, email_id, date, subject FROM m WHERE date IS NOT NULL)
+SELECT sender, arg_max(email_id, (date, email_id)) AS email_id, max(date) AS date,
+       arg_max(subject, (date, email_id)) AS subject
+FROM s WHERE sender IS NOT NULL AND sender <> '' AND sender <> 'nan' GROUP BY sender
+""".replace("{load}", MAIL_LOAD_SQL)
+
+MAIL_TOPIC_TOKENS_SQL = r"""
+WITH m AS ({load}),
+t AS (
+  SELECT email_id,
+         list_filter(regexp_extract_all(strip_accents(lower(text)), '[\p{L}_]+'),
+                     lambda x: length(x) BETWEEN 2 AND 15) AS toks
+  FROM m)
+SELECT email_id, (generate_subscripts(toks, 1) - 1)::INT AS pos, unnest(toks) AS token FROM t
+""".replace("{load}", MAIL_LOAD_SQL)
+
+MAIL_VOCABULARY_SQL = """
+WITH t AS ({tokens}),
+g AS (SELECT token AS term, min(email_id) AS first_id, count(DISTINCT email_id) AS df, count(*) AS cf
+      FROM t GROUP BY token)
+SELECT (row_number() OVER (ORDER BY first_id, term) - 1)::BIGINT AS term_id, term, df::BIGINT AS df,
+       cf::BIGINT AS cf
+FROM g
+""".replace("{tokens}", MAIL_TOPIC_TOKENS_SQL)
+
+MAIL_BAG_OF_WORDS_SQL = """
+WITH t AS ({tokens}), v AS ({vocab})
+SELECT t.email_id, v.term_id, count(*)::BIGINT AS n FROM t JOIN v ON v.term = t.token GROUP BY ALL
+""".replace("{tokens}", MAIL_TOPIC_TOKENS_SQL).replace("{vocab}", MAIL_VOCABULARY_SQL)

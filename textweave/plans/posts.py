@@ -215,3 +215,8 @@ SELECT code, count(*)::BIGINT AS n_posts, count(DISTINCT user_name)::BIGINT AS n
        CASE WHEN max(b.base) > 0 THEN avg(is_fraud) / max(b.base) END AS lift
 FROM cl, b GROUP BY code
 """.replace("{posts}", POSTS_SQL)
+
+SQUEEZE_TEXT_SQL = r"""
+WITH p AS ({posts})
+SELECT post_id, regexp_replace(regexp_replace(text, '\.{2,}', '.', 'g'), '\s{2,}', ' ', 'g') AS text FROM p
+""".replace("{posts}", POSTS_SQL)
