@@ -179,3 +179,18 @@ SELECT "column", count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS st
        quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
 FROM l GROUP BY 1
 """.replace("{clean}", FLIGHT_OFFERS_CLEAN_SQL)
+
+FARE_CONSTRAINTS_SQL = r"""
+WITH f AS ({clean})
+SELECT 'price_positive' AS rule, count(*) FILTER (WHERE NOT coalesce(price > 0, false))::BIGINT AS n_violations FROM f
+UNION ALL
+SELECT 'duration_positive', count(*) FILTER (WHERE NOT coalesce(duration_minutes > 0, false)) FROM f
+UNION ALL
+SELECT 'stops_range', count(*) FILTER (WHERE NOT coalesce(stops BETWEEN 0 AND 3, false)) FROM f
+UNION ALL
+SELECT 'date_in_window',
+       count(*) FILTER (WHERE NOT coalesce(flight_date BETWEEN DATE '2024-03-23' AND DATE '2024-03-30', false)) FROM f
+UNION ALL
+SELECT 'no_invisible', count(*) FILTER (WHERE NOT coalesce(NOT regexp_matches(destination,
+         '[\p{Cc}\p{Cf}\x{00A0}\x{2007}\x{202F}\x{200B}-\x{200D}\x{2060}\x{FEFF}]'), false)) FROM f
+""".replace("{clean}", FLIGHT_OFFERS_CLEAN_SQL)

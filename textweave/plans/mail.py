@@ -279,3 +279,24 @@ MAIL_BAG_OF_WORDS_SQL = """
 WITH t AS ({tokens}), v AS ({vocab})
 SELECT t.email_id, v.term_id, count(*)::BIGINT AS n FROM t JOIN v ON v.term = t.token GROUP BY ALL
 """.replace("{tokens}", MAIL_TOPIC_TOKENS_SQL).replace("{vocab}", MAIL_VOCABULARY_SQL)
+
+# Stored stop lists: one word per line of each '.lst' raw file.
+_STOP_WORDS_SQL = r"""
+WITH f AS (SELECT decode(content) AS t FROM raw_files WHERE ends_with(path, '.lst'))
+SELECT DISTINCT lower(trim(unnest(string_split_regex(t, '\r?\n')), ' ' || chr(9) || chr(10) || chr(13))) AS word
+FROM f
+"""
+
+WORD_FREQUENCIES_SQL = r"""
+WITH m AS ({load}),
+p AS (SELECT unnest(string_split(trim(regexp_replace(body, '\s+', ' ', 'g')), ' ')) AS piece FROM m),
+w AS (SELECT regexp_replace(lower(piece), '[^\p{L}\p{N}_]', '', 'g') AS word FROM p),
+c AS (SELECT word, count(*)::BIGINT AS n FROM w
+      WHERE word <> '' AND word NOT IN (SELECT word FROM ({stops}) WHERE word IS NOT NULL) GROUP BY word)
+SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS rank, word, n FROM c ORDER BY rank LIMIT 50
+""".replace("{load}", MAIL_LOAD_SQL).replace("{stops}", _STOP_WORDS_SQL)
+
+TERM_WEIGHTS_SQL = """
+WITH f AS ({freq})
+SELECT word, n, n / max(n) OVER () AS weight FROM f
+""".replace("{freq}", WORD_FREQUENCIES_SQL)

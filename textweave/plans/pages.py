@@ -345,3 +345,10 @@ def pagination_chain(spark: SparkSession, root: str, max_pages: int = 1000) -> D
     for o in out[1:]:
         result = result.unionByName(o)
     return result.select("seed_url", F.col("page_no").cast("int"), "url", "n_records")
+
+
+LATEST_PAGE_PER_URL_SQL = """
+SELECT url, arg_max(page_id, (fetched_at, page_id)) AS page_id, max(fetched_at) AS fetched_at,
+       arg_max(html, (fetched_at, page_id)) AS html
+FROM web_pages WHERE status = 200 AND html IS NOT NULL GROUP BY url
+"""

@@ -41,3 +41,20 @@ SELECT response_id, (g.i - 1)::INT AS pos, ch[g.i].data.title AS title, ch[g.i].
        ch[g.i].data.selftext AS selftext
 FROM c, LATERAL (SELECT unnest(range(1, least(coalesce(len(ch), 0), 5) + 1)) AS i) g
 """
+
+FLATTEN_POSTS_SQL = r"""
+WITH r AS (
+  SELECT response_id, body::JSON AS j FROM api_responses
+  WHERE endpoint = 'timeline_search' AND json_valid(body) AND json_type(body::JSON, '$.timeline') = 'ARRAY'),
+e AS (
+  SELECT response_id, unnest(range(json_array_length(j, '$.timeline')::BIGINT)) AS pos, j FROM r),
+x AS (SELECT response_id, pos, json_extract(j, '$.timeline[' || pos || ']') AS t FROM e)
+SELECT response_id, pos::INT AS pos,
+       coalesce(t ->> '$.user_info.screen_name', 'Unknown User') AS "user",
+       coalesce(t ->> '$.text', 'No Text') AS text,
+       coalesce(try_strptime(t ->> '$.created_at', '%Y-%m-%dT%H:%M:%SZ'),
+                try_strptime(t ->> '$.created_at', '%Y-%m-%dT%H:%M:%S.%fZ'),
+                try_strptime(t ->> '$.created_at', '%Y-%m-%d %H:%M:%S')) AS created_at,
+       (t ->> '$.metrics.likes')::BIGINT AS likes
+FROM x
+"""
