@@ -255,6 +255,62 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, max_iter: int = 100000) -> Da
     return reached
 
 
+def shortest_paths(edges: DataFrame, source: str, weight: str | None = None,
+                   max_iter: int = 100000) -> DataFrame:
+    """Lightest directed paths from ``source`` to every node it reaches:
+    (node, dist, hops, pred), the source with dist 0 and no predecessor.
+
+    Frontier relaxation (Bellman-Ford restricted to nodes whose distance just
+    improved): each round joins the improved nodes to their out-edges, keeps the
+    best offer per node, and keeps it where it beats the known distance.  Weights
+    must be non-negative; unweighted edges count 1.  On equal distance the path
+    with fewer hops wins, then the smaller predecessor name, so results do not
+    depend on partitioning."""
+    spark = edges.sparkSession
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    e = cut_lineage(edges.select("src", "dst", w.alias("w")).filter(F.col("w").isNotNull()))
+    if e.filter(F.col("w") < 0).limit(1).count():
+        raise ValueError("shortest_paths needs non-negative weights")
+    best = cut_lineage(spark.createDataFrame([(source, 0.0, 0, None)],
+                                             "node string, dist double, hops int, pred string"))
+    frontier = best
+    for _ in range(max_iter):
+        offers = (frontier.join(e, frontier["node"] == e["src"])
+                  .select(F.col("dst").alias("node"),
+                          F.struct((F.col("dist") + F.col("w")).alias("dist"), (F.col("hops") + 1).alias("hops"),
+                                   F.col("src").alias("pred")).alias("o"))
+                  .groupBy("node").agg(F.min("o").alias("o")))
+        known = best.select("node", F.struct("dist", "hops", "pred").alias("k"))
+        improved = cut_lineage(offers.join(known, "node", "left")
+                               .filter(F.col("k").isNull() | (F.col("o") < F.col("k")))
+                               .select("node", "o.dist", "o.hops", "o.pred"))
+        if improved.limit(1).count() == 0:
+            break
+        best = cut_lineage(best.join(improved.select("node"), "node", "left_anti").unionByName(improved))
+        frontier = improved
+    return best
+
+
+def path_to(paths: DataFrame, target: str, max_len: int = 100000) -> DataFrame:
+    """The nodes of the lightest path to ``target`` in a ``shortest_paths`` table, in
+    order from the source, as (step, node, dist); empty if unreachable.  One
+    predecessor lookup per step on the small paths table."""
+    spark = paths.sparkSession
+    steps = []
+    node = target
+    for _ in range(max_len):
+        row = paths.filter(F.col("node") == node).select("dist", "pred").first()
+        if row is None:
+            return spark.createDataFrame([], "step int, node string, dist double")
+        steps.append((node, row["dist"]))
+        if row["pred"] is None:
+            break
+        node = row["pred"]
+    steps.reverse()
+    return spark.createDataFrame([(i, n, d) for i, (n, d) in enumerate(steps)],
+                                 "step int, node string, dist double")
+
+
 def _source_batches(vertices: DataFrame, max_pairs: int):
     """Split the node list into batches of sources so that batch size times node
     count stays near ``max_pairs``; yields DataFrames with column ``source``.

@@ -17,6 +17,7 @@ from textweave.operators import graph as G
 from textweave.operators import messages as M
 from textweave.operators import text as TX
 from textweave.sources import files as RF
+from textweave.session import cut_lineage
 from textweave.sources.tables import read_table
 
 MAIL_BY_SENDER_DEFAULT = "alerts@ops-hub.example"
@@ -50,6 +51,19 @@ def mail_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return G.pagerank(edges)
 
 
+def mail_shortest_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Lightest paths from the address with the most outgoing mentions to every
+    address it reaches, with edge length 1 / weight so that frequent correspondents
+    are close: (node, dist, hops, pred)."""
+    edges = cut_lineage(mail_interaction_edges(spark, root).filter(F.col("src") != F.col("dst")))
+    busiest = (edges.groupBy("src").agg(F.sum("weight").alias("n"))
+               .orderBy(F.col("n").desc(), F.col("src")).first())
+    if busiest is None:
+        return spark.createDataFrame([], "node string, dist double, hops int, pred string")
+    weighted = edges.select("src", "dst", (1.0 / F.col("weight")).alias("length"))
+    return G.shortest_paths(weighted, busiest["src"], weight="length")
+
+
 def mail_edge_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per ordered (sender, To recipient) pair: message count, latest date, latest
     subject."""
