@@ -71,3 +71,55 @@ def find_all(c, pattern: str, group: int = 0) -> Column:
     """All leftmost, non-overlapping matches of ``pattern``, in text order."""
     col = F.col(c) if isinstance(c, str) else c
     return F.regexp_extract_all(F.coalesce(col, F.lit("")), F.lit(pattern), group)
+
+
+def extract_numbers(c) -> Column:
+    """Numbers with an optional dot or comma fraction that touch no word character."""
+    return find_all(c, NUMBER)
+
+
+def extract_after_prefix(c, term: str) -> Column:
+    """Occurrences of ``term`` (a regex) only where a digit comes right before it."""
+    return find_all(c, r"(?<=\d)(?:" + term + ")")
+
+
+WORD = W + "+"
+
+
+def word_shapes(c) -> Column:
+    """Words of a text grouped by shape: a struct of arrays ``alphanumeric`` (letters
+    and digits only), ``special`` (holding a character that is not a letter, digit
+    or underscore), each over white-space separated pieces in text order."""
+    col = F.col(c) if isinstance(c, str) else c
+    pieces = F.filter(F.split(F.coalesce(col, F.lit("")), r"(?U)\s+"), lambda p: p != "")
+    return F.struct(F.filter(pieces, lambda p: p.rlike(r"^[\p{L}\p{N}]+$")).alias("alphanumeric"),
+                    F.filter(pieces, lambda p: p.rlike(r"[^\p{L}\p{N}_]")).alias("special"))
+
+
+def words_starting_with(c, letter: str) -> Column:
+    """Words that start with ``letter`` (case-insensitive), in text order."""
+    return F.filter(find_all(c, WORD), lambda w: F.lower(F.substring(w, 1, 1)) == letter.lower())
+
+
+def words_of_length(c, n: int) -> Column:
+    """Words of exactly ``n`` characters, in text order."""
+    return F.filter(find_all(c, WORD), lambda w: F.length(w) == n)
+
+
+def line_records(c, fields: dict[str, str]) -> Column:
+    """Each non-empty line of a text as a record: for every field, the first match
+    of its pattern in the line (group 1 when the pattern has a group), else null.
+    Returns an array of structs ``(line_no, <field>...)``."""
+    col = F.col(c) if isinstance(c, str) else c
+    lines = F.split(F.coalesce(col, F.lit("")), r"\r?\n")
+    numbered = F.filter(F.transform(lines, lambda l, i: F.struct(i.alias("line_no"), l.alias("line"))),
+                        lambda s: F.trim(s["line"]) != "")
+
+    def record(s):
+        values = []
+        for name, pattern in fields.items():
+            group = 1 if "(" in pattern.replace("(?", "") else 0
+            hit = F.regexp_extract(s["line"], pattern, group)
+            values.append(F.when(hit != "", hit).alias(name))
+        return F.struct(s["line_no"].alias("line_no"), *values)
+    return F.transform(numbered, record)
