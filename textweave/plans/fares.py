@@ -194,3 +194,23 @@ UNION ALL
 SELECT 'no_invisible', count(*) FILTER (WHERE NOT coalesce(NOT regexp_matches(destination,
          '[\p{Cc}\p{Cf}\x{00A0}\x{2007}\x{202F}\x{200B}-\x{200D}\x{2060}\x{FEFF}]'), false)) FROM f
 """.replace("{clean}", FLIGHT_OFFERS_CLEAN_SQL)
+
+NULL_REPORT_SQL = """
+WITH c AS (
+  SELECT column_name AS "column", ordinal_position,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DOUBLE' THEN 'double'
+                        ELSE lower(data_type) END AS type
+  FROM information_schema.columns WHERE table_name = 'flight_offers'),
+n AS (
+  UNPIVOT (SELECT count(*) - count(offer_id) AS offer_id, count(*) - count(scraped_at) AS scraped_at,
+                  count(*) - count(flight_date) AS flight_date, count(*) - count(origin) AS origin,
+                  count(*) - count(destination) AS destination, count(*) - count(airline) AS airline,
+                  count(*) - count(price_text) AS price_text, count(*) - count(duration_text) AS duration_text,
+                  count(*) - count(stops) AS stops
+           FROM flight_offers)
+  ON COLUMNS(*) INTO NAME "column" VALUE n_null),
+r AS (SELECT count(*) AS n_rows FROM flight_offers)
+SELECT c."column", c.type, n.n_null::BIGINT AS n_null, r.n_rows::BIGINT AS n_rows
+FROM c JOIN n USING ("column") CROSS JOIN r
+"""
