@@ -158,3 +158,18 @@ def test_source_batches_do_not_change_results(spark):
     c1 = {r["node"]: r["closeness"] for r in G.closeness_incoming(edges).collect()}
     c2 = {r["node"]: r["closeness"] for r in G.closeness_incoming(edges, max_pairs=14).collect()}
     assert all(abs(c1[k] - c2.get(k, 0.0)) < 1e-12 for k in c1)
+
+
+def test_undirected_betweenness_equals_both_directions(spark):
+    # A made-up undirected graph with a triangle, a tail and a square.
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("e", "f"),
+                                   ("f", "g"), ("g", "d")], "src string, dst string")
+    und = {r["node"]: r["betweenness"] for r in G.betweenness(edges, directed=False).collect()}
+    both = {r["node"]: r["betweenness"] for r in G.betweenness(G.both_directions(edges).distinct()).collect()}
+    assert und.keys() == both.keys()
+    assert all(abs(und[k] - both[k]) < 1e-12 for k in und)
+    eu = {(r["src"], r["dst"]): r["betweenness"]
+          for r in G.betweenness(edges, directed=False, normalized=False, edge_scores=True).collect()}
+    eb = {(r["src"], r["dst"]): r["betweenness"]
+          for r in G.betweenness(G.both_directions(edges).distinct(), normalized=False, edge_scores=True).collect()}
+    assert eu.keys() == eb.keys() and all(abs(eu[k] - eb[k]) < 1e-12 for k in eu)

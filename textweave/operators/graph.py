@@ -397,14 +397,22 @@ def betweenness(edges: DataFrame, vertices: DataFrame | None = None, normalized:
         seen = levels[0].select("source", "node")
         while True:
             f = levels[-1]
+            if directed:
+                known = seen
+            else:
+                # Undirected: a neighbour of level k lies in level k - 1, k or k + 1.
+                known = f.select("source", "node")
+                if len(levels) > 1:
+                    known = known.union(levels[-2].select("source", "node"))
             nxt = (f.join(e, f["node"] == e["src"]).groupBy("source", F.col("dst").alias("node"))
                    .agg(F.sum("sigma").alias("sigma"))
-                   .join(seen, ["source", "node"], "left_anti"))
+                   .join(known, ["source", "node"], "left_anti"))
             nxt = cut_lineage(nxt)
             if nxt.limit(1).count() == 0:
                 break
             levels.append(nxt)
-            seen = cut_lineage(seen.union(nxt.select("source", "node")))
+            if directed:
+                seen = cut_lineage(seen.union(nxt.select("source", "node")))
         delta_next = None
         for k in range(len(levels) - 1, 0, -1):
             w_level = levels[k]
