@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textweave.functions.text import sentences as split_sentences
 from textweave.operators import lexicons as LX
 from textweave.operators import sentiment as SN
 from textweave.operators import summarize as S
@@ -125,6 +126,27 @@ def summarize_lsa(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     return S.top_sentences(S.graph_scores(_sentences(spark, root), "email_id", "lsa"), "email_id", n)
 
 
+def thread_key(subject) -> "F.Column":
+    """A mail thread's key: the subject lower-cased and trimmed, with any run of
+    leading 're:', 'fw:' or 'fwd:' prefixes removed; NULL for an empty subject."""
+    k = F.regexp_replace(F.lower(F.trim(subject)), r"^(\s*(re|fwd?)\s*:\s*)+", "")
+    return F.when(F.trim(k) != "", F.trim(k))
+
+
+def thread_summaries(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
+    """Per mail thread (messages sharing a subject once reply and forward prefixes
+    are removed): message count, the ``n`` best sentences of the whole thread by
+    TF-IDF weight in text order, and the five heaviest terms.  Threads whose
+    messages hold no sentence are absent."""
+    m = mail.mail_load(spark, root).select("email_id", thread_key(F.col("subject")).alias("thread"), "body") \
+        .filter(F.col("thread").isNotNull())
+    sents = m.select("thread", "email_id", F.posexplode(split_sentences("body")).alias("sent_no", "sentence")) \
+        .withColumn("sent_no", F.col("sent_no").cast("int"))
+    counts = m.groupBy("thread").agg(F.count("*").cast("bigint").alias("n_messages"))
+    return counts.join(S.collection_summary(sents, "thread", ["email_id", "sent_no"], n), "thread") \
+        .select("thread", "n_messages", "summary", "keywords")
+
+
 # ---------------------------------------------------------------- word tables
 
 def tag_tokens(spark: SparkSession, root: str) -> DataFrame:
