@@ -220,3 +220,21 @@ SQUEEZE_TEXT_SQL = r"""
 WITH p AS ({posts})
 SELECT post_id, regexp_replace(regexp_replace(text, '\.{2,}', '.', 'g'), '\s{2,}', ' ', 'g') AS text FROM p
 """.replace("{posts}", POSTS_SQL)
+
+POST_SCRIPT_RUNS_SQL = r"""
+WITH p AS ({posts}),
+m AS (SELECT post_id, regexp_extract_all(text, '\p{Cyrillic}+') AS r FROM p)
+SELECT post_id, (generate_subscripts(r, 1) - 1)::INT AS pos, unnest(r) AS run FROM m
+""".replace("{posts}", POSTS_SQL)
+
+EXTRACT_CONTACTS_SQL = r"""
+WITH p AS ({posts}),
+k AS (
+  SELECT post_id, 'email' AS kind,
+         regexp_extract_all(text, '[\p{L}\p{N}_]+@[\p{L}\p{N}_]+\.[\p{L}\p{N}_]+') AS m FROM p
+  UNION ALL SELECT post_id, 'url', regexp_extract_all(text, 'https?://\S+') FROM p
+  UNION ALL SELECT post_id, 'date', regexp_extract_all(text, '\d{2}/\d{2}/\d{4}') FROM p
+  UNION ALL SELECT post_id, 'ipv4', regexp_extract_all(text, '\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}') FROM p
+  UNION ALL SELECT post_id, 'phone', regexp_extract_all(text, '\+\d{2} \d{3} \d{3} \d{3}') FROM p)
+SELECT post_id, kind, (generate_subscripts(m, 1) - 1)::INT AS pos, unnest(m) AS value FROM k
+""".replace("{posts}", POSTS_SQL)
