@@ -238,3 +238,14 @@ k AS (
   UNION ALL SELECT post_id, 'phone', regexp_extract_all(text, '\+\d{2} \d{3} \d{3} \d{3}') FROM p)
 SELECT post_id, kind, (generate_subscripts(m, 1) - 1)::INT AS pos, unnest(m) AS value FROM k
 """.replace("{posts}", POSTS_SQL)
+
+LINK_DOMAINS_SQL = r"""
+WITH p AS ({posts}),
+l AS (SELECT post_id, regexp_extract_all(text, 'https?://\S+') AS urls FROM p),
+u AS (SELECT post_id, (generate_subscripts(urls, 1) - 1)::INT AS pos, unnest(urls) AS url FROM l),
+h AS (SELECT post_id, pos, lower(regexp_extract(url, '^https?://([^/?#]*)', 1)) AS host FROM u),
+t AS (SELECT *, regexp_extract(host, '\.(\p{L}{2,})$', 1) AS tld FROM h)
+SELECT post_id, pos, host, CASE WHEN tld <> '' THEN regexp_extract(host, '^(.*)\.\p{L}{2,}$', 1) END AS domain,
+       CASE WHEN tld <> '' THEN tld END AS tld
+FROM t
+""".replace("{posts}", POSTS_SQL)
