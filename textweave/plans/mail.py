@@ -314,3 +314,8 @@ TERM_WEIGHTS_SQL = """
 WITH f AS ({freq})
 SELECT word, n, n / max(n) OVER () AS weight FROM f
 """.replace("{freq}", WORD_FREQUENCIES_SQL)
+
+REMOVE_STOPWORDS_SQL = """
+WITH t AS ({tokens}), s AS ({stops})
+SELECT email_id, pos, token FROM t WHERE token NOT IN (SELECT word FROM s WHERE word IS NOT NULL)
+""".replace("{tokens}", MAIL_TOPIC_TOKENS_SQL).replace("{stops}", _STOP_WORDS_SQL)
