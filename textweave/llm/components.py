@@ -15,13 +15,13 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     neighbours, then halves the paths to the roots, so chains take a logarithmic number of
     rounds. Null ends are ignored.
     """
-    both = links.where("a is not null and b is not null and a <> b").select("a", "b")
-    both = stored(both.union(both.select("b", "a")).distinct(), "links")
-    roots = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component"))
+    ends = links.where("a is not null and b is not null and a <> b").select(F.col("a").alias("node"), F.col("b").alias("other"))
+    both = stored(ends.union(ends.select("other", "node")).distinct(), "links")
+    roots = both.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("component"))
     while True:
         roots = stored(roots, "roots")
-        near = (both.join(roots.select(F.col("node").alias("b"), F.col("component").alias("near")), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near")))
+        near = (both.join(roots.select(F.col("node").alias("other"), F.col("component").alias("near")), "other")
+                .groupBy("node").agg(F.min("near").alias("near")))
         moved = roots.join(near, "node").select("node", "component", F.least("component", "near").alias("low"))
         hung = moved.groupBy(F.col("component").alias("root")).agg(F.min("low").alias("low")).where("low < root")
         hung = stored(hung, "hung")

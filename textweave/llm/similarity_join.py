@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textweave.llm.components import smallest_reachable
@@ -100,9 +100,10 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: st
     reachable over links.  A null text or a text without words has an empty set and links
     with nothing; rows without an id are left out.
 
-    Equal sets are joined first and stand for one set from then on.  A group of sets with the
-    same index key is compared with its smallest member; sets that this leaves in different
-    groups are then compared with each other, so no link between groups is lost.
+    Equal sets are joined first and stand for one set from then on.  Sets with the same index
+    key are compared with their leader, the one with the smallest id, not all with each other.
+    Links between members that are not similar to the leader are found by what they have in
+    common against it, so no link between groups is lost.
     """
     if not 70 <= percent <= 100:
         raise ValueError("percent must lie between 70 and 100, so that similar sets lie in neighbouring size bands")
@@ -141,20 +142,24 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: st
 
     indexed = docs.mapInArrow(index, "doc_id long, band int, n_shingles long, spare int, keys array<long>")
     chosen = indexed.join(classes.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi")
-    postings = stored(chosen.select("doc_id", "band", "n_shingles", "spare", F.explode("keys").alias("key")), "postings")
-    common = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    # Of a set's keys, as many of the most frequent are dropped as the band has to spare.
-    kept = (postings.join(common, "key").groupBy("doc_id", "band", "n_shingles", "spare")
-            .agg(F.sort_array(F.collect_list(F.struct("n", "key")), False).alias("keys"))
-            .select("doc_id", "n_shingles", F.explode(F.expr("slice(keys, spare + 1, size(keys))")).alias("k"))
-            .select("doc_id", "n_shingles", F.col("k.key").alias("key")))
-    groups = linked_groups(docs, stored(kept, "rare-postings"), n, percent)
+    groups = linked_groups(docs, rare_keys(chosen, "doc_id", "band", "n_shingles"), n, percent)
     found = classes.join(groups.withColumnRenamed("node", "first_doc"), "first_doc", "left").select(
         "n_shingles", "low", "high", F.coalesce("component", "first_doc").alias("component_id"))
     return sets.join(found, ["n_shingles", "low", "high"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def rare_keys(indexed: DataFrame, *owner: str) -> DataFrame:
+    """(key, doc_id, n_shingles) of index keys that several rows have. Of each row's keys, its
+    ``spare`` most frequent ones are left out; owner names the columns that identify a row."""
+    postings = stored(indexed.select(*owner, "spare", F.explode("keys").alias("key")), "postings")
+    common = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    kept = (postings.join(common, "key").groupBy(*owner, "spare")
+            .agg(F.sort_array(F.collect_list(F.struct("n", "key")), False).alias("keys"))
+            .select("doc_id", "n_shingles", F.explode(F.expr("slice(keys, spare + 1, size(keys))")).alias("k")))
+    return stored(kept.select(F.col("k.key").alias("key"), "doc_id", "n_shingles"), "rare-postings")
+
+
 def packed(rows: list[tuple]) -> pa.RecordBatch:
     """Index rows as one Arrow batch."""
     ids, numbers, sizes, spare, keys = zip(*rows)
@@ -170,30 +175,81 @@ def linked_groups(docs: DataFrame, postings: DataFrame, n: int, percent: int) ->
     leaders = postings.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("lead")).select(
         "key", F.col("lead.doc_id").alias("a"), F.col("lead.n_shingles").alias("a_size"))
     led = postings.join(leaders, "key").where("a < doc_id")
-    near = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     sets = stored(needed_sets(docs, led.select("doc_id").union(led.select("a")).distinct(), n), "compared-sets")
 
     # First every set is compared with the leader that it shares most keys with.
-    best = (led.where(near(F.col("a_size"), F.col("n_shingles"))).groupBy("doc_id", "a").agg(F.count("*").alias("n"))
+    best = (led.where(near_sizes("a_size", "n_shingles", percent)).groupBy("doc_id", "a").agg(F.count("*").alias("n"))
             .groupBy("doc_id").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", F.col("doc_id").alias("b")))
     links = stored(similar_pairs(best, sets, percent), "links")
-    # Then with its other leaders, and at last with all members of other groups.
-    for everyone in (False, True):
-        groups = smallest_reachable(links)
-        placed = (postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
-        lead = placed.groupBy("key").agg(F.min_by(F.struct("doc_id", "n_shingles", "component"), "doc_id").alias("lead"),
-                                         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        outside = placed.join(lead.select("key", "lead"), "key").where("component <> lead.component")
-        if everyone:
-            other = placed.select("key", F.col("doc_id").alias("o"), F.col("n_shingles").alias("o_size"), F.col("component").alias("o_component"))
-            pairs = outside.join(other, "key").where((F.col("component") != F.col("o_component")) & near(F.col("n_shingles"), F.col("o_size")))
-        else:
-            pairs = outside.select("doc_id", "n_shingles", F.col("lead.doc_id").alias("o"), F.col("lead.n_shingles").alias("o_size")).where(
-                near(F.col("n_shingles"), F.col("o_size")))
-        pairs = stored(pairs.select(F.least("doc_id", "o").alias("a"), F.greatest("doc_id", "o").alias("b")).distinct(), "pairs")
-        links = stored(links.union(similar_pairs(pairs, sets, percent)), "links")
-    return smallest_reachable(links)
+    # Then with the leaders of its keys that are still in other groups.
+    links, open_ = led_links(links, postings, sets, percent)
+    # Members of one key can be similar to each other and not to their leader. They then
+    # share some of their rarest differences from it, which become the next keys.
+    postings = rare_keys(differences(open_, sets, percent), "doc_id", "leader", "n_shingles")
+    links, _ = led_links(links, postings, sets, percent)
+    # What these keys still join across groups is compared pair by pair.
+    placed = in_groups(postings, links)
+    other = placed.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_size"), F.col("component").alias("b_component"))
+    pairs = (placed.join(other, "key").where((F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("b_component"))
+                                             & near_sizes("n_shingles", "b_size", percent))
+             .select(F.col("doc_id").alias("a"), "b").distinct())
+    return smallest_reachable(links.union(similar_pairs(stored(pairs, "pairs"), sets, percent)))
+
+
+def near_sizes(x: str, y: str, percent: int) -> Column:
+    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+
+
+def in_groups(postings: DataFrame, links: DataFrame) -> DataFrame:
+    """postings with the component that each document has by the links so far."""
+    return (postings.join(smallest_reachable(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+
+
+def led_links(links: DataFrame, postings: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Compare documents with the leaders of their keys in other groups. Returns all links, and
+    the pairs (a, b) of leader and document whose keys join several groups."""
+    placed = in_groups(postings, links)
+    lead = (placed.groupBy("key").agg(F.min_by(F.struct("n_shingles", "component", "doc_id"), "doc_id").alias("lead"),
+                                      F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
+    led = (placed.join(lead, "key").where("doc_id <> lead.doc_id")
+           .select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b"), "n_shingles", F.col("lead.n_shingles").alias("a_size"),
+                   (F.col("component") != F.col("lead.component")).alias("apart")).distinct())
+    led = stored(led, "led-pairs")
+    new = similar_pairs(led.where("apart").where(near_sizes("n_shingles", "a_size", percent)).select("a", "b"), sets, percent)
+    return stored(links.union(new), "links"), led
+
+
+def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Index rows for the elements in which a document b and its leader a differ.
+
+    Let x and y differ from the leader in a and b elements. If they are similar, they differ in
+    d elements at most and share (a + b - d) / 2 of their differences. If that is under one,
+    both are similar to the leader and in its group already. As b is a - d at least, they
+    share a - d or more, so each can spare a - d - 1 of its differences.
+    """
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaders, keys, spare = batch.column(0).to_numpy(), [], []
+            for lead, x, y in zip(leaders, batch.column(2), batch.column(3)):
+                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+                keys.append(mix(np.setxor1d(x, y, assume_unique=True) ^ mix(np.array([lead], dtype=np.uint64))).view(np.int64))
+                most = (len(y) + len(y) * 100 // percent) * (100 - percent) // (100 + percent)
+                spare.append(max(0, len(keys[-1]) - most - 1))
+            ends = np.append(0, np.cumsum([len(k) for k in keys]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(1), batch.column(0), batch.column(4), pa.array(spare, pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))],
+                names=["doc_id", "leader", "n_shingles", "spare", "keys"])
+
+    return (with_elements(pairs, sets).select("a", "b", "x", "y", "n_shingles")
+            .mapInArrow(differ, "doc_id long, leader long, n_shingles long, spare int, keys array<long>"))
+
+
+def with_elements(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """pairs (a, b) with the elements x of a and y of b."""
+    return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("y")), "b")
+            .join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("x")), "a"))
 
 
 def needed_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
@@ -220,6 +276,4 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 good[i] = 100 * same >= percent * (len(x) + len(y) - same)
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
-    return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("y")), "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("x")), "a")
-            .select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"))
+    return with_elements(pairs, sets).select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
