@@ -73,12 +73,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
     Returns two tables. Pieces: shard, slot, doc_id, start and length (words of the document),
     turn (0 for a block's first use). Sources: source, source_size, target.  Rows without an id
-    are left out; empty documents are in no piece; rows that share an id are packed one by one.
+    are left out; a null size counts as 0, and empty documents are in no piece; rows that share an id are packed one by one.
     """
     ship_with_tasks()
     spark = docs.sparkSession
     rows = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-                              F.col(size_col).cast("long").alias("size")).where("doc_id is not null"), "sizes")
+                              F.coalesce(F.col(size_col).cast("long"), F.lit(0)).alias("size")).where("doc_id is not null"), "sizes")
     # Documents are packed in groups of bounded size, so that a large source needs no single task.
     groups = rows.count() // 20_000 + 1
     rows = rows.withColumn("pack", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
