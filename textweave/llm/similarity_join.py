@@ -207,17 +207,15 @@ def in_groups(postings: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def led_links(links: DataFrame, postings: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Compare documents with the leaders of their keys in other groups. Returns all links, and
-    the pairs (a, b) of leader and document whose keys join several groups."""
+    """Compare the documents of keys that join several groups with the smallest of those groups'
+    first document, so that one document leads most keys of a large group. Returns all links,
+    and the pairs (a, b) of leader and document."""
     placed = in_groups(postings, links)
-    lead = (placed.groupBy("key").agg(F.min_by(F.struct("n_shingles", "component", "doc_id"), "doc_id").alias("lead"),
-                                      F.min("component").alias("low"), F.max("component").alias("high")).where("low < high"))
-    led = (placed.join(lead, "key").where("doc_id <> lead.doc_id")
-           .select(F.col("lead.doc_id").alias("a"), F.col("doc_id").alias("b"), "n_shingles", F.col("lead.n_shingles").alias("a_size"),
-                   (F.col("component") != F.col("lead.component")).alias("apart")).distinct())
+    lead = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("high")).where("a < high")
+    led = (placed.join(lead, "key").where("doc_id <> a")
+           .select("a", F.col("doc_id").alias("b"), "n_shingles", (F.col("component") != F.col("a")).alias("apart")).distinct())
     led = stored(led, "led-pairs")
-    new = similar_pairs(led.where("apart").where(near_sizes("n_shingles", "a_size", percent)).select("a", "b"), sets, percent)
-    return stored(links.union(new), "links"), led
+    return stored(links.union(similar_pairs(led.where("apart").select("a", "b"), sets, percent)), "links"), led
 
 
 def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
