@@ -158,7 +158,7 @@ def duration_minutes(c) -> Column:
 def email_domain(c) -> Column:
     """The part after the first '@' of a trimmed, lower-cased address, up to any
     second '@'; NULL without an '@'."""
-    a = F.lower(F.trim(col_of(c)))
+    a = F.lower(F.regexp_replace(col_of(c), r"^\s+|\s+$", ""))
     return F.when(a.contains("@"), F.get(F.split(a, "@"), 1))
 
 

@@ -62,7 +62,7 @@ def _accent_table() -> tuple[str, str]:
     decompositions: every BMP character whose NFD form is one base character followed
     by combining marks maps to that base character."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x3000):
+    for cp in range(0x00C0, 0x10000):
         ch = chr(cp)
         nfd = unicodedata.normalize("NFD", ch)
         if nfd == ch:

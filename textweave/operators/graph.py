@@ -363,6 +363,8 @@ def component_diameters(edges: DataFrame, components: DataFrame,
     for batch in _source_batches(vertices, max_pairs):
         hops = bfs_hops(und, batch)
         parts.append(cut_lineage(hops.groupBy("source").agg(F.max("hops").alias("ecc"))))
+    if not parts:
+        return components.select("component", F.col("component_size").cast("bigint").alias("component_size"), F.lit(0).alias("diameter"))
     ecc = parts[0]
     for p in parts[1:]:
         ecc = ecc.union(p)

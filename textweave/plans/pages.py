@@ -219,7 +219,7 @@ def quote_records_from(nodes: DataFrame) -> DataFrame:
     anc = quotes.select("page_id", F.col("node_id").alias("anc_id"), "quote_no")
     text = H.first_per(H.within(anc, H.elements(nodes, "p", "text").select("page_id", "node_id", "path", "text"), ["quote_no"])
                        .select("page_id", "quote_no", "node_id",
-                               F.regexp_replace(H.clean_text("text"), r"^[“”\"]+|[“”\"]+$", "").alias("quote")),
+                               F.regexp_replace(H.clean_text("text"), r"^[“”]+|[“”]+$", "").alias("quote")),
                        ["page_id", "quote_no"]).drop("node_id")
     author = H.first_per(H.within(anc, H.elements(nodes, "cite", "author").select("page_id", "node_id", "path", "text"),
                                   ["quote_no"]).select("page_id", "quote_no", "node_id", H.clean_text("text").alias("author")),

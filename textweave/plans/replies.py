@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textweave.functions.text import normalize_strip, plain_words
+from textweave.functions.text import normalize_strip, plain_words, strip_ws
 from textweave.sources.tables import read_table
 
 CATEGORIES = ["account", "billing", "other", "technical"]
@@ -23,8 +23,9 @@ def validate(replies: DataFrame) -> DataFrame:
     right types and allowed values, the first failing reason ('null', 'not_json',
     'missing_field', 'bad_type', 'bad_value'), and the parsed category and priority
     when valid.  Parsing is Spark's variant type, so a reply is parsed once."""
-    t = F.trim(F.col("reply_text"))
-    v = F.try_parse_json(t)
+    # As the only element of an array, a reply with anything after its object doesn't parse.
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col("reply_text"), F.lit("]")))
+    v = F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
     kinds = {f: F.schema_of_variant(F.try_variant_get(v, f"$.{f}", "variant")) for f in REPLY_FIELDS}
     want = {"mensaje": "STRING", "categoria": "STRING", "prioridad": "STRING",
@@ -77,7 +78,7 @@ def generation_metrics(spark: SparkSession, root: str) -> DataFrame:
     words = plain_words("reply_text")
     per = r.select("variant", "temperature", "top_p", F.length("reply_text").alias("chars"),
                    F.size(words).alias("nw"), F.size(F.array_distinct(words)).alias("nu"),
-                   (~F.trim(F.col("reply_text")).rlike(r"[.!?}`]$")).alias("cut"))
+                   (~strip_ws("reply_text").rlike(r"[.!?}`]$")).alias("cut"))
     return per.groupBy("variant", "temperature", "top_p").agg(
         F.count("*").cast("bigint").alias("n_replies"), F.avg("chars").alias("mean_chars"),
         F.avg("nu").alias("mean_unique_words"),
@@ -179,7 +180,7 @@ def resolve_preferences(spark: SparkSession, root: str) -> DataFrame:
               .groupBy("namespace", "pref_key").agg(F.max_by("value", "version").alias("v")))
     grid = log.select("namespace").distinct().crossJoin(F.broadcast(keys))
     j = grid.join(latest, ["namespace", "pref_key"], "left")
-    v = F.trim(F.col("v"))
+    v = strip_ws("v")
     return j.select("namespace", "pref_key", F.coalesce(v, F.col("default")).alias("value"),
                     v.isNull().alias("is_default"))
 

@@ -52,7 +52,8 @@ def flatten_forum_listing(responses: DataFrame, limit: int = 5) -> DataFrame:
 
 def trend_entries(responses: DataFrame) -> DataFrame:
     """Every (name, volume) entry of the saved trend responses."""
-    lists = _parsed(responses, "trends_place", TRENDS_SCHEMA) \
+    arrays = responses.filter(F.ltrim("body").startswith("["))
+    lists = _parsed(arrays, "trends_place", TRENDS_SCHEMA) \
         .select("response_id", F.explode("j").alias("place"))
     return lists.select("response_id", F.explode("place.trends").alias("t")) \
         .select("response_id", F.col("t.name").alias("name"), F.col("t.volume").alias("volume"))

@@ -27,7 +27,7 @@ def encoding_label(content="content") -> Column:
     is below 0x80; else 'utf-8' when the bytes are valid UTF-8; else 'latin-1'."""
     c = F.col(content) if isinstance(content, str) else content
     starts_bom = F.substring(c, 1, 3) == F.lit(BOM)
-    ascii_only = _as_latin1(c).rlike(r"^[\x00-\x7F]*$")
+    ascii_only = _as_latin1(c).rlike(r"\A[\x00-\x7F]*\z")
     valid_utf8 = F.is_valid_utf8(c.cast("string"))
     return (F.when(starts_bom, "utf-8-bom").when(ascii_only, "ascii")
             .when(valid_utf8, "utf-8").otherwise("latin-1"))
