@@ -5,9 +5,10 @@ summed sizes.  Hashing splits the universe of n-grams into more segments than th
 similar sets agree on some whole segments.  How many segments there are depends on a band of
 set sizes; a set is also indexed in the next band when a larger partner could lie there.
 
-Long texts index the exact content of segments.  There are some spare segments, so a set need
-not index all of them: it leaves out the most frequent ones, which are the costly ones, and
-keeps as many of its rarest as the pigeonhole needs.  Short texts have few segments; they use
+Long texts index the exact content of segments.  A set need not index all of them, only one more
+than it can differ in from any similar set.  It takes the segments with the most elements, which
+say most, and a few spare ones.  Of these it then leaves out the most frequent ones, which are
+the costly ones.  Short texts have few segments; they use
 half as many larger ones, and index each with and without every single element, which still
 meets when the sets differ there by one element.
 """
@@ -26,7 +27,7 @@ from textweave.llm.components import smallest_reachable
 from textweave.llm.tables import stored, texts
 from textweave.llm.words import SPACED, column_words, mix, ngram_hashes
 
-BAND_RATIO = 1.5
+BAND_RATIO = 3
 #: Up to so many differences, segments are indexed with their one-deletion neighbours.
 SHORT = 3
 
@@ -46,7 +47,12 @@ class Band:
 
     @property
     def segments(self) -> int:
-        return self.differences // 2 + 1 if self.short else self.differences + 2 + self.differences // 4
+        return self.differences // 2 + 1 if self.short else self.differences + 1 + self.spare
+
+    @property
+    def spare(self) -> int:
+        """How many of its index keys a set can do without."""
+        return 0 if self.short else 1 + self.differences // 12
 
 
 def size_bands(largest: int, percent: int) -> list[Band]:
@@ -72,23 +78,25 @@ def shingle_sets(batch_column, n: int) -> Iterator[tuple[int, np.ndarray]]:
                 yield row + i, ngram_hashes(hashes[a:b], b - a) if b > a else grams[:0]
 
 
-def segment_keys(elements: np.ndarray, band: Band) -> tuple[np.ndarray, int]:
-    """Hashes of the set's segments, for short sets with their one-deletion neighbours, and how
-    many of them similar sets can do without."""
+def segment_keys(elements: np.ndarray, band: Band, percent: int) -> np.ndarray:
+    """Hashes of the set's segments, for short sets with their one-deletion neighbours.
+
+    Long sets rank their segments by number of elements, then by hash. Let a set differ from
+    similar ones in d segments at most. Among its first d + 1 + spare segments are then the first
+    spare + 1 of those that it shares with a similar set, which has them among its own.
+    """
     place = (mix(elements + np.uint64(band.number)) % np.uint64(band.segments)).astype(np.int64)
     value = mix(elements ^ np.uint64(0x5DEECE66D))
     total = np.zeros(band.segments, dtype=np.uint64)
     np.add.at(total, place, value)
     label = np.arange(band.segments, dtype=np.uint64) + np.uint64((band.number + 1) << 32)
     keys = mix(total + mix(label))
-    if not band.short:
-        # A segment with one element or none says little. It is needed only by a set that has
-        # so many of them that the others don't suffice.
-        full = np.bincount(place, minlength=band.segments) > 1
-        if (~full).sum() >= band.segments - band.differences:
-            return keys, 0
-        return keys[full], int(full.sum()) - band.differences - 1
-    return np.unique(np.append(keys, mix(total[place] - value + mix(label[place])))), 0
+    if band.short:
+        return np.unique(np.append(keys, mix(total[place] - value + mix(label[place]))))
+    largest = min(band.high - 1, len(elements) * 100 // percent)
+    differences = (len(elements) + largest) * (100 - percent) // (100 + percent)
+    ranked = np.lexsort((keys, -np.bincount(place, minlength=band.segments)))
+    return keys[ranked[:differences + 1 + band.spare]]
 
 
 def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,8 +140,8 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: st
                 own = int(np.searchsorted(limits, len(elements), side="right")) - 1 if len(elements) else len(bands)
                 for band in bands[own:own + 2]:
                     if band.differences and (band.number == own or 100 * len(elements) >= percent * band.low):
-                        keys, spare = segment_keys(elements, band)
-                        rows.append((ids[row], band.number, len(elements), spare, keys.view(np.int64)))
+                        keys = segment_keys(elements, band, percent)
+                        rows.append((ids[row], band.number, len(elements), band.spare, keys.view(np.int64)))
                 if len(rows) > 1000:
                     yield packed(rows)
                     rows = []
@@ -152,7 +160,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: st
 def rare_keys(indexed: DataFrame, *owner: str) -> DataFrame:
     """(key, doc_id, n_shingles) of index keys that several rows have. Of each row's keys, its
     ``spare`` most frequent ones are left out; owner names the columns that identify a row."""
-    postings = stored(indexed.select(*owner, "spare", F.explode("keys").alias("key")), "postings")
+    postings = stored(indexed, "index").select(*owner, "spare", F.explode("keys").alias("key"))
     common = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     kept = (postings.join(common, "key").groupBy(*owner, "spare")
             .agg(F.sort_array(F.collect_list(F.struct("n", "key")), False).alias("keys"))
@@ -180,7 +188,7 @@ def linked_groups(docs: DataFrame, postings: DataFrame, n: int, percent: int) ->
     # First every set is compared with the leader that it shares most keys with.
     best = (led.where(near_sizes("a_size", "n_shingles", percent)).groupBy("doc_id", "a").agg(F.count("*").alias("n"))
             .groupBy("doc_id").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", F.col("doc_id").alias("b")))
-    links = stored(similar_pairs(best, sets, percent), "links")
+    links = stored(similar_pairs(stored(best, "best-leaders"), sets, percent), "links")
     # Then with the leaders of its keys that are still in other groups.
     links, open_ = led_links(links, postings, sets, percent)
     # Members of one key can be similar to each other and not to their leader. They then
@@ -224,15 +232,17 @@ def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Let x and y differ from the leader in a and b elements. If they are similar, they differ in
     d elements at most and share (a + b - d) / 2 of their differences. If that is under one,
     both are similar to the leader and in its group already. As b is a - d at least, they
-    share a - d or more, so each can spare a - d - 1 of its differences.
+    share a - d or more. So d + 1 differences are enough, the first ones in the order of their
+    hashes, and some more, depending on the leader, of which the most frequent are spared.
     """
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaders, keys, spare = batch.column(0).to_numpy(), [], []
             for lead, x, y in zip(leaders, batch.column(2), batch.column(3)):
                 x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                keys.append(mix(np.setxor1d(x, y, assume_unique=True) ^ mix(np.array([lead], dtype=np.uint64))).view(np.int64))
+                differing = mix(np.setxor1d(x, y, assume_unique=True) ^ mix(np.array([lead], dtype=np.uint64)))
                 most = (len(y) + len(y) * 100 // percent) * (100 - percent) // (100 + percent)
+                keys.append(np.sort(differing)[:most + 2 + len(x) // 4].view(np.int64))
                 spare.append(max(0, len(keys[-1]) - most - 1))
             ends = np.append(0, np.cumsum([len(k) for k in keys]))
             yield pa.RecordBatch.from_arrays(
@@ -245,9 +255,10 @@ def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def with_elements(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """pairs (a, b) with the elements x of a and y of b."""
-    return (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("y")), "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("x")), "a"))
+    """Stored pairs (a, b) with the elements x of a and y of b. Of sets, which are large, only
+    those that the pairs name are moved."""
+    first = sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("x")).join(pairs.select("a"), "a", "left_semi")
+    return pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("y")), "b").join(first, "a")
 
 
 def needed_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
