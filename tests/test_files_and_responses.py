@@ -9,6 +9,7 @@ import pytest
 
 from tests.conftest import assert_same
 from textweave.plans import files, responses
+from textweave.sources.files import mail_csv
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +122,12 @@ def test_flatten_posts_matches_json(spark, root):
     got = [(r["response_id"], r["pos"], r["user"], r["text"], r["likes"])
            for r in responses.flatten_posts(spark, root).collect()]
     assert sorted(got, key=str) == sorted(want, key=str) and want
+
+
+def test_mail_csv_finds_columns_of_wide_files(spark):
+    # A made-up export whose mail columns stand behind 40 others.
+    names = [f"extra{i}" for i in range(40)] + ["email_id", "subject"]
+    content = ",".join(names) + "\n" + "," * 40 + '7,"Hello, all"\n'
+    files = spark.createDataFrame([("wide.csv", bytearray(content.encode()))], "path string, content binary")
+    row = mail_csv(files).first()
+    assert (row["email_id"], row["subject"]) == (7, "Hello, all")

@@ -94,7 +94,8 @@ def test_country_facts_on_made_up_page(spark, one_page, monkeypatch):
 def test_resolve_url(spark):
     base = "https://books.shop.example/catalogue/p0-page-1.html"
     refs = ["item/0-1-0/index.html", "../media/010.jpg", "/p0/page/2/", "//cdn.example/x.png",
-            "http://other.example/a", "?page=2", "#top", "./a/./b/../c"]
+            "http://other.example/a", "?page=2", "#top", "./a/./b/../c",
+            "../" * 12 + "x", "a/" * 12 + "../" * 12 + "y", "a/..", "a/."]
     from urllib.parse import urljoin
     df = spark.createDataFrame([(base, r) for r in refs], "b string, r string")
     got = [r[0] for r in df.select(H.resolve_url(F.col("b"), F.col("r"))).collect()]

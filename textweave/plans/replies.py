@@ -236,7 +236,7 @@ def fit_text_classifier(labelled: DataFrame, text_col: str = "text", label_col:
 
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol=text_col, outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0),
+        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0, vocabSize=2**31 - 1),
         IDF(inputCol="tf", outputCol="features"),
         StringIndexer(inputCol=label_col, outputCol="label", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),

@@ -114,7 +114,6 @@ def stop_list_union(files: DataFrame) -> DataFrame:
 
 
 MAIL_CSV_FIELDS = ["email_id", "date", "sender", "recipients", "cc", "subject", "body"]
-_MAX_CSV_FIELDS = 32
 
 
 def mail_csv(files: DataFrame) -> DataFrame:
@@ -127,10 +126,12 @@ def mail_csv(files: DataFrame) -> DataFrame:
     with_header = split.select(
         "path", F.split(F.regexp_replace(F.get(F.col("lines"), 0), r"^\x{FEFF}", ""), ",").alias("header"),
         F.posexplode("lines").alias("i", "line"))
-    schema = ", ".join(f"_c{i} string" for i in range(_MAX_CSV_FIELDS))
+    # Only fields that have a header can be asked for.
+    width = split.agg(F.max(F.size(F.split(F.get(F.col("lines"), 0), ",")))).first()[0] or 1
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     parsed = (with_header.filter((F.col("i") > 0) & (F.col("line") != ""))
               .withColumn("rec", F.from_csv(F.col("line"), schema, {"escape": '"', "mode": "PERMISSIVE"})))
-    fields = F.array(*[F.col("rec")[f"_c{i}"] for i in range(_MAX_CSV_FIELDS)])
+    fields = F.array(*[F.col("rec")[f"_c{i}"] for i in range(width)])
 
     def field(name: str) -> Column:
         pos = F.array_position(F.transform("header", lambda h: F.lower(strip_ws(h))), F.lit(name))
