@@ -30,6 +30,11 @@ from textweave.llm.words import SPACED, column_words, mix, ngram_hashes
 BAND_RATIO = 3
 #: Up to so many differences, segments are indexed with their one-deletion neighbours.
 SHORT = 3
+#: Bits of the filter for repeated index keys, however many keys there are.
+FILTER_BITS = 1 << 27
+#: Bytes kept of each element of a compared set. Two different elements of a pair of texts with
+#: 300 words each agree in them once in ten million pairs.
+ELEMENT_BYTES = 5
 
 
 @dataclass(frozen=True)
@@ -150,7 +155,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: st
 
     indexed = docs.mapInArrow(index, "doc_id long, band int, n_shingles long, spare int, keys array<long>")
     chosen = indexed.join(classes.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi")
-    groups = linked_groups(docs, rare_keys(chosen, "doc_id", "band", "n_shingles"), n, percent)
+    groups = linked_groups(docs, rare_keys(stored(chosen, "index"), "doc_id", "band", "n_shingles"), n, percent)
     found = classes.join(groups.withColumnRenamed("node", "first_doc"), "first_doc", "left").select(
         "n_shingles", "low", "high", F.coalesce("component", "first_doc").alias("component_id"))
     return sets.join(found, ["n_shingles", "low", "high"], "left").select(
@@ -160,14 +165,37 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: st
 def rare_keys(indexed: DataFrame, *owner: str) -> DataFrame:
     """(key, doc_id, n_shingles) of index keys that several rows have. Of each row's keys, its
     ``spare`` most frequent ones are left out; owner names the columns that identify a row."""
-    postings = stored(indexed, "index").select(*owner, "spare", F.explode("keys").alias("key"))
-    common = postings.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    common = stored(indexed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "common-keys")
+    postings = with_common_keys(indexed.select(*owner, "spare", "keys"), common).select(*owner, "spare", F.explode("keys").alias("key"))
     kept = (postings.join(common, "key").groupBy(*owner, "spare")
             .agg(F.sort_array(F.collect_list(F.struct("n", "key")), False).alias("keys"))
             .select("doc_id", "n_shingles", F.explode(F.expr("slice(keys, spare + 1, size(keys))")).alias("k")))
     return stored(kept.select(F.col("k.key").alias("key"), "doc_id", "n_shingles"), "rare-postings")
 
 
+def with_common_keys(indexed: DataFrame, common: DataFrame) -> DataFrame:
+    """indexed without most keys that are not in common, so that they need no shuffle. A filter
+    of FILTER_BITS bits decides; the keys that it lets through by chance go in the next join."""
+    place = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    words = (common.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = indexed.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(batch.num_columns - 1)
+            keys = column.flatten().to_numpy().view(np.uint64)
+            at = keys & np.uint64(FILTER_BITS - 1)
+            hit = (shared.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) > 0
+            ends = np.append(0, np.cumsum(hit))[np.append(0, np.cumsum(column.value_lengths().to_numpy()))]
+            kept = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[hit].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], kept], names=batch.schema.names)
+
+    return indexed.mapInArrow(keep, indexed.schema)
+
+
 def packed(rows: list[tuple]) -> pa.RecordBatch:
     """Index rows as one Arrow batch."""
     ids, numbers, sizes, spare, keys = zip(*rows)
@@ -190,11 +218,13 @@ def linked_groups(docs: DataFrame, postings: DataFrame, n: int, percent: int) ->
             .groupBy("doc_id").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", F.col("doc_id").alias("b")))
     links = stored(similar_pairs(stored(best, "best-leaders"), sets, percent), "links")
     # Then with the leaders of its keys that are still in other groups.
-    links, open_ = led_links(links, postings, sets, percent)
+    compared = stored(differences(led_pairs(links, postings), sets, percent), "differences")
+    links = stored(links.union(compared.where("similar").select("leader", "doc_id")), "links")
     # Members of one key can be similar to each other and not to their leader. They then
     # share some of their rarest differences from it, which become the next keys.
-    postings = rare_keys(differences(open_, sets, percent), "doc_id", "leader", "n_shingles")
-    links, _ = led_links(links, postings, sets, percent)
+    postings = rare_keys(compared, "doc_id", "leader", "n_shingles")
+    apart = led_pairs(links, postings).where("apart").select("a", "b")
+    links = stored(links.union(similar_pairs(apart, sets, percent)), "links")
     # What these keys still join across groups is compared pair by pair.
     placed = in_groups(postings, links)
     other = placed.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_size"), F.col("component").alias("b_component"))
@@ -214,20 +244,20 @@ def in_groups(postings: DataFrame, links: DataFrame) -> DataFrame:
             .select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
 
 
-def led_links(links: DataFrame, postings: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Compare the documents of keys that join several groups with the smallest of those groups'
-    first document, so that one document leads most keys of a large group. Returns all links,
-    and the pairs (a, b) of leader and document."""
+def led_pairs(links: DataFrame, postings: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a leader and a document for keys that join several groups. The smallest of
+    those groups' first document leads, so that one document leads most keys of a large group.
+    Pairs that no link joins yet are apart."""
     placed = in_groups(postings, links)
     lead = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("high")).where("a < high")
     led = (placed.join(lead, "key").where("doc_id <> a")
            .select("a", F.col("doc_id").alias("b"), "n_shingles", (F.col("component") != F.col("a")).alias("apart")).distinct())
-    led = stored(led, "led-pairs")
-    return stored(links.union(similar_pairs(led.where("apart").select("a", "b"), sets, percent)), "links"), led
+    return stored(led, "led-pairs")
 
 
 def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Index rows for the elements in which a document b and its leader a differ.
+    """Index rows for the elements in which a document b and its leader a differ, and whether
+    the two are similar.
 
     Let x and y differ from the leader in a and b elements. If they are similar, they differ in
     d elements at most and share (a + b - d) / 2 of their differences. If that is under one,
@@ -237,21 +267,27 @@ def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaders, keys, spare = batch.column(0).to_numpy(), [], []
-            for lead, x, y in zip(leaders, batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                differing = mix(np.setxor1d(x, y, assume_unique=True) ^ mix(np.array([lead], dtype=np.uint64)))
+            leaders, keys, spare, similar = batch.column(0).to_numpy(), [], [], []
+            for lead, x, y in zip(leaders, map(unpacked, batch.column(2)), map(unpacked, batch.column(3))):
+                differing = np.setxor1d(x, y, assume_unique=True)
+                similar.append(enough_shared(len(x), len(y), (len(x) + len(y) - len(differing)) // 2, percent))
+                differing = mix(differing ^ mix(np.array([lead], dtype=np.uint64)))
                 most = (len(y) + len(y) * 100 // percent) * (100 - percent) // (100 + percent)
                 keys.append(np.sort(differing)[:most + 2 + len(x) // 4].view(np.int64))
                 spare.append(max(0, len(keys[-1]) - most - 1))
             ends = np.append(0, np.cumsum([len(k) for k in keys]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(0), batch.column(4), pa.array(spare, pa.int32()),
+                [batch.column(1), batch.column(0), batch.column(4), pa.array(similar, pa.bool_()), pa.array(spare, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))],
-                names=["doc_id", "leader", "n_shingles", "spare", "keys"])
+                names=["doc_id", "leader", "n_shingles", "similar", "spare", "keys"])
 
     return (with_elements(pairs, sets).select("a", "b", "x", "y", "n_shingles")
-            .mapInArrow(differ, "doc_id long, leader long, n_shingles long, spare int, keys array<long>"))
+            .mapInArrow(differ, "doc_id long, leader long, n_shingles long, similar boolean, spare int, keys array<long>"))
+
+
+def enough_shared(x: int, y: int, same: int, percent: int) -> bool:
+    """Whether sets of x and y elements with ``same`` common ones are similar."""
+    return 100 * same >= percent * (x + y - same)
 
 
 def with_elements(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -262,27 +298,34 @@ def with_elements(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def needed_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
-    """(doc_id, elements) of the given documents, elements as sorted 64-bit integers."""
+    """(doc_id, elements) of the given documents, with the first bytes of the sorted elements."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [elements.tobytes() for _, elements in shingle_sets(part.column(1), n)]
+                found = [elements.view(np.uint8).reshape(-1, 8)[:, -ELEMENT_BYTES:].tobytes() for _, elements in shingle_sets(part.column(1), n)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["doc_id", "elements"])
 
     return docs.join(ids.withColumnRenamed(ids.columns[0], "doc_id"), "doc_id", "left_semi").mapInArrow(build, "doc_id long, elements binary")
 
 
+def unpacked(elements: pa.BinaryScalar) -> np.ndarray:
+    """The elements of a compared set as 64-bit integers."""
+    kept = np.frombuffer(elements.as_buffer(), dtype=np.uint8).reshape(-1, ELEMENT_BYTES)
+    out = np.zeros((len(kept), 8), dtype=np.uint8)
+    out[:, -ELEMENT_BYTES:] = kept
+    return out.view(np.uint64).ravel()
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have a similarity of percent / 100 or more."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = np.zeros(batch.num_rows, dtype=bool)
-            for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+            for i, (x, y) in enumerate(zip(map(unpacked, batch.column(2)), map(unpacked, batch.column(3)))):
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 same = int(np.count_nonzero(both[1:] == both[:-1]))
-                good[i] = 100 * same >= percent * (len(x) + len(y) - same)
+                good[i] = enough_shared(len(x), len(y), same, percent)
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
     return with_elements(pairs, sets).select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
