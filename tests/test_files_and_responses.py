@@ -131,3 +131,15 @@ def test_mail_csv_finds_columns_of_wide_files(spark):
     files = spark.createDataFrame([("wide.csv", bytearray(content.encode()))], "path string, content binary")
     row = mail_csv(files).first()
     assert (row["email_id"], row["subject"]) == (7, "Hello, all")
+
+
+def test_message_outputs_are_written(spark, root, tmp_path):
+    from textweave.plans import mail
+    loaded = mail.mail_load(spark, root, str(tmp_path / "messages"))
+    assert spark.read.parquet(str(tmp_path / "messages")).count() == loaded.count() > 0
+    rows = mail.messages_json_columns_export(spark, root, str(tmp_path / "summary")).collect()
+    written = {}
+    for part in (tmp_path / "summary" / "json").rglob("part-*.txt"):
+        written |= json.loads(part.read_text())["subject"]
+    assert written == {r["row_label"]: r["subject"] for r in rows}
+    assert spark.read.option("header", True).option("multiLine", True).csv(str(tmp_path / "summary" / "csv")).count() == len(rows)

@@ -173,3 +173,26 @@ def test_undirected_betweenness_equals_both_directions(spark):
     eb = {(r["src"], r["dst"]): r["betweenness"]
           for r in G.betweenness(G.both_directions(edges).distinct(), normalized=False, edge_scores=True).collect()}
     assert eu.keys() == eb.keys() and all(abs(eu[k] - eb[k]) < 1e-12 for k in eu)
+
+
+def test_edit_impact_on_two_triangles(spark):
+    """The top account b is linked to a and c in one triangle; d, e and f form another."""
+    edges = spark.createDataFrame([("a", "b"), ("c", "b"), ("b", "a"), ("d", "e"), ("e", "f"), ("f", "d"), ("g", "b")],
+                                  "src string, dst string")
+    rows = {(r["edit"], r["node"]): r for r in follows.edit_impact(edges).collect()}
+    assert len(rows) == 14
+    assert rows["remove_top_account", "b"]["component_size_after"] is None
+    # Accounts that lose their only neighbour stay, each as a component of its own.
+    assert {rows["remove_top_account", n]["component_size_after"] for n in "acg"} == {1}
+    assert {rows["add_edge", n]["component_size_after"] for n in "abcdefg"} == {7}
+    assert rows["add_edge", "d"]["pagerank_after"] > rows["add_edge", "d"]["pagerank_before"]
+
+
+def test_louvain_separates_two_triangles(spark):
+    """Mutual follows count once, both in the search and in the score."""
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "c"),
+                                   ("d", "e"), ("e", "f"), ("f", "d")], "src string, dst string")
+    found = {r["node"]: r["community"] for r in G.louvain(edges).collect()}
+    assert found == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d"}
+    score = G.modularity(edges, spark.createDataFrame(list(found.items()), "node string, community string")).first()[0]
+    assert score == pytest.approx(6 / 7 - 1 / 2)

@@ -81,7 +81,7 @@ def test_cleaners(spark):
 
 def test_country_facts_on_made_up_page(spark, one_page, monkeypatch):
     df, nodes = one_page
-    facts = pages._facts_fold(pages.infobox_rows_from(nodes)).collect()[0]
+    facts = pages.infobox_facts(pages.infobox_rows_from(nodes)).collect()[0]
     assert facts["area_km2"] == 1234.5 and facts["water_pct"] == 2.5
     assert facts["population"] is None  # three dot groups read as missing
     assert facts["density"] == 12.0 and facts["gdp_usd"] == 15e12
@@ -142,3 +142,15 @@ def test_pagination_chains_are_consistent(spark, root):
         assert nos == list(range(1, len(nos) + 1))
         assert len({r["url"] for r in chain}) == len(chain)
         assert [r for r in chain if r["page_no"] == 1][0]["url"] == seed
+
+
+def test_facts_follow_section_headings(spark):
+    """Made-up infobox rows: totals count only in their own section, and the first one wins."""
+    rows = [("Superficie", None, None), ("x", "total", "1.200 km²"), ("x", "agua (%)", "3,5"), ("Población", None, None),
+            ("x", "total", "9 km"), ("x", "censo", "40"), ("x", "estimación", "50"), ("x", "densidad", "7"),
+            ("PIB (nominal)", None, None), ("x", "total", "10"), ("x", "total", "20")]
+    table = spark.createDataFrame([(1, i, t.lower(), a, v) for i, (t, a, v) in enumerate(rows)],
+                                  "page_id long, row_no int, row_text string, label string, value string")
+    got = pages.infobox_facts(table).first()
+    assert (got["area_km2"], got["water_pct"], got["population"], got["density"]) == (1200.0, 3.5, 50.0, 7.0)
+    assert got["gdp_usd"] == 10.0 and got["last_event_date"] is None

@@ -136,6 +136,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame | None = None, damping: float
     e = given.filter(F.col("w") > 0)
     out_w = e.groupBy("src").agg(F.sum("w").alias("__out"))
     e = cut_lineage(e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__out")).alias("p")))
+    e = e.repartition("src").persist()
     v = cut_lineage(vertices.select("node").join(
         out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
         .select("node", F.col("dangling").isNull().alias("dangling")))
@@ -171,6 +172,9 @@ def pagerank(edges: DataFrame, vertices: DataFrame | None = None, damping: float
         dm = stats["dm"] or 0.0
         if (stats["rel"] or 0.0) < rel_tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle in {max_iter} rounds")
+    e.unpersist()
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("pagerank"))
 
@@ -193,9 +197,7 @@ def eigenvector_centrality(edges: DataFrame, vertices: DataFrame | None = None,
                 .select("node", "prev", (F.col("prev") + F.coalesce("__in", F.lit(0.0))).alias("y")))
 
     x = cut_lineage(x)
-    for done in range(1, max_iter + 1):
-        if not n:
-            break
+    for done in range(1, max_iter + 1 if n else 1):
         raw = cut_lineage(raw_step(x.select("node", "x")))
         norm = raw.agg(F.sqrt(F.sum(F.col("y") * F.col("y")))).first()[0] or 1.0
         x = raw.select("node", "prev", (F.col("y") / F.lit(norm)).alias("x"))
@@ -203,13 +205,15 @@ def eigenvector_centrality(edges: DataFrame, vertices: DataFrame | None = None,
             delta = x.agg(F.sum(F.abs(F.col("x") - F.col("prev")))).first()[0] or 0.0
             if delta < tol:
                 break
+    else:
+        if n:
+            raise RuntimeError(f"eigenvector centrality did not settle in {max_iter} rounds")
     return x.select("node", F.col("x").alias("eigenvector"))
 
 
 # ---------------------------------------------------------------- reachability
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_iter: int = 10000) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Weakly connected components, each labelled by its smallest node name.
 
     Minimum-label propagation: every round each node takes the smallest label among
@@ -219,7 +223,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     e = cut_lineage(both_directions(edges.select("src", "dst")).distinct())
     vertices = vertices if vertices is not None else vertices_of(e)
     labels = cut_lineage(vertices.select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
+    while True:
         offers = (e.join(labels.select(F.col("node").alias("src"), "label"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         nxt = cut_lineage(labels.join(offers, "node", "left").select(
@@ -234,14 +238,14 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                                              F.col("component_size").cast("bigint"))
 
 
-def bfs_hops(edges: DataFrame, sources: DataFrame, max_iter: int = 100000) -> DataFrame:
+def bfs_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Hop distance from each source (column ``source``) to every node it reaches
     along directed edges: rows (source, node, hops)."""
     e = edges.select("src", "dst")
     reached = cut_lineage(sources.select("source", F.col("source").alias("node"), F.lit(0).alias("hops")))
     frontier = reached
     level = 0
-    while level < max_iter:
+    while True:
         level += 1
         nxt = (frontier.join(e, frontier["node"] == e["src"])
                .select("source", F.col("dst").alias("node")).distinct()
@@ -255,8 +259,7 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, max_iter: int = 100000) -> Da
     return reached
 
 
-def shortest_paths(edges: DataFrame, source: str, weight: str | None = None,
-                   max_iter: int = 100000) -> DataFrame:
+def shortest_paths(edges: DataFrame, source: str, weight: str | None = None) -> DataFrame:
     """Lightest directed paths from ``source`` to every node it reaches:
     (node, dist, hops, pred), the source with dist 0 and no predecessor.
 
@@ -274,7 +277,7 @@ def shortest_paths(edges: DataFrame, source: str, weight: str | None = None,
     best = cut_lineage(spark.createDataFrame([(source, 0.0, 0, None)],
                                              "node string, dist double, hops int, pred string"))
     frontier = best
-    for _ in range(max_iter):
+    while True:
         offers = (frontier.join(e, frontier["node"] == e["src"])
                   .select(F.col("dst").alias("node"),
                           F.struct((F.col("dist") + F.col("w")).alias("dist"), (F.col("hops") + 1).alias("hops"),
@@ -529,7 +532,7 @@ def louvain(edges: DataFrame, vertices: DataFrame | None = None, resolution: flo
     on the smaller graph.  Each community is labelled by its smallest node name.
     """
     vertices = vertices if vertices is not None else vertices_of(edges)
-    e0 = undirected(edges.select("src", "dst", F.lit(1.0).alias("w")), weight="w", merge=F.sum)
+    e0 = undirected(edges.select("src", "dst", F.lit(1.0).alias("w")), weight="w")
     g = cut_lineage(e0.union(e0.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
     membership = cut_lineage(vertices.select("node", F.col("node").alias("super")))
     two_m = g.agg(F.sum("w")).first()[0] or 0.0

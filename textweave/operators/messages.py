@@ -31,12 +31,6 @@ def load_messages(raw: DataFrame, sep: str = " ") -> DataFrame:
     return out.withColumn("text", F.concat(F.col("subject"), F.lit(sep), F.col("body")))
 
 
-def save_messages(messages: DataFrame, path: str) -> None:
-    """Write the message table as Parquet, replacing any earlier run's output, so
-    re-running keeps one row per message."""
-    messages.write.mode("overwrite").parquet(path)
-
-
 def address_list(c) -> Column:
     """A recipient field split on ';' and ',', each piece trimmed and lower-cased,
     empty pieces dropped; NULL gives an empty list."""

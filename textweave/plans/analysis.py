@@ -23,14 +23,14 @@ from textweave.session import cut_lineage
 
 def mail_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Polarity, subjectivity and a positive / neutral / negative label per message."""
-    m = mail.mail_load(spark, root)
+    m = mail.clean_messages(spark, root)
     s = SN.sentiment_scores(m, "email_id", "text", LX.sentiment_lexicon(spark), LX.modifier_table(spark))
     return s.withColumn("label", SN.sentiment_label("polarity"))
 
 
 def sentiment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean polarity, label counts and the most positive and most negative message."""
-    scored = mail_sentiment(spark, root).join(mail.mail_load(spark, root).select("email_id", "text"), "email_id")
+    scored = mail_sentiment(spark, root).join(mail.clean_messages(spark, root).select("email_id", "text"), "email_id")
     return SN.sentiment_summary(scored, "email_id", "text")
 
 
@@ -97,7 +97,7 @@ def topic_map(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- summaries
 
 def _sentences(spark, root) -> DataFrame:
-    return S.sentence_table(mail.mail_load(spark, root), "email_id", "body")
+    return S.sentence_table(mail.clean_messages(spark, root), "email_id", "body")
 
 
 def summarize_position(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
@@ -138,7 +138,7 @@ def thread_summaries(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
     are removed): message count, the ``n`` best sentences of the whole thread by
     TF-IDF weight in text order, and the five heaviest terms.  Threads whose
     messages hold no sentence are absent."""
-    m = mail.mail_load(spark, root).select("email_id", thread_key(F.col("subject")).alias("thread"), "body") \
+    m = mail.clean_messages(spark, root).select("email_id", thread_key(F.col("subject")).alias("thread"), "body") \
         .filter(F.col("thread").isNotNull())
     sents = m.select("thread", "email_id", F.posexplode(split_sentences("body")).alias("sent_no", "sentence")) \
         .withColumn("sent_no", F.col("sent_no").cast("int"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textweave.session import run_folder
 from textweave.sources import files as RF
 from textweave.sources.tables import read_table
 
@@ -23,11 +24,11 @@ def encoding_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def transcode_latin1(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Files that are not valid UTF-8, decoded as ISO-8859-1: path, UTF-8 byte length
-    and text.  With ``out_root``, each is also written there as UTF-8 under its own
-    path."""
+    and text.  Each is also written as UTF-8 under its own path in ``out_root``, by default
+    a new folder under the session's checkpoint folder."""
     converted = RF.latin1_to_utf8(raw_files(spark, root))
-    if out_root:
-        RF.write_text_files(converted, out_root).write.format("noop").mode("overwrite").save()
+    out_root = out_root or run_folder(spark, "utf8-files")
+    RF.write_text_files(converted, out_root).write.format("noop").mode("overwrite").save()
     return converted
 
 

@@ -17,21 +17,30 @@ from textweave.operators import graph as G
 from textweave.operators import messages as M
 from textweave.operators import text as TX
 from textweave.sources import files as RF
-from textweave.session import cut_lineage
+from textweave.session import cut_lineage, run_folder
 from textweave.sources.tables import read_table
 
 MAIL_BY_SENDER_DEFAULT = "alerts@ops-hub.example"
 
 
-def mail_load(spark: SparkSession, root: str) -> DataFrame:
-    """Clean message table: one row per email_id, parsed dates, filled cc/subject/body
+def clean_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Clean messages: one row per email_id, parsed dates, filled cc/subject/body
     and text = subject + ' ' + body."""
     return M.load_messages(read_table(spark, root, "mail_messages"))
 
 
+def mail_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean message table to ``out_dir``, by default a new folder under the
+    session's checkpoint folder, and return what was written."""
+    out_dir = out_dir or run_folder(spark, "messages")
+    messages = clean_messages(spark, root)
+    messages.write.parquet(out_dir)
+    return spark.read.schema(messages.schema).parquet(out_dir)
+
+
 def mail_interaction_edges(spark: SparkSession, root: str, include_cc: bool = True) -> DataFrame:
     """Weighted sender-to-recipient edges, To and Cc included."""
-    return M.interaction_edges(mail_load(spark, root), include_cc=include_cc)
+    return M.interaction_edges(clean_messages(spark, root), include_cc=include_cc)
 
 
 def mail_graph_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -67,24 +76,24 @@ def mail_shortest_paths(spark: SparkSession, root: str) -> DataFrame:
 def mail_edge_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per ordered (sender, To recipient) pair: message count, latest date, latest
     subject."""
-    return M.edge_rollup(mail_load(spark, root))
+    return M.edge_rollup(clean_messages(spark, root))
 
 
 def mail_by_sender(spark: SparkSession, root: str, sender: str = MAIL_BY_SENDER_DEFAULT) -> DataFrame:
     """Messages whose sender equals ``sender`` exactly (case and spaces matter)."""
-    return mail_load(spark, root).filter(F.col("sender") == F.lit(sender))
+    return clean_messages(spark, root).filter(F.col("sender") == F.lit(sender))
 
 
 def sender_domain_counts(spark: SparkSession, root: str) -> DataFrame:
     """Messages per sender domain (part after the first '@' of the normalized sender)."""
-    m = mail_load(spark, root).select(email_domain("sender").alias("domain"))
+    m = clean_messages(spark, root).select(email_domain("sender").alias("domain"))
     return m.filter(F.col("domain").isNotNull()).groupBy("domain") \
         .agg(F.count("*").cast("bigint").alias("n_messages"))
 
 
 def latest_message_per_sender(spark: SparkSession, root: str) -> DataFrame:
     """The latest dated message of each normalized sender; larger email_id on a tie."""
-    m = mail_load(spark, root).filter(F.col("date").isNotNull() & M.valid_sender("sender"))
+    m = clean_messages(spark, root).filter(F.col("date").isNotNull() & M.valid_sender("sender"))
     m = m.select(normalize_address("sender").alias("sender"), "email_id", "date", "subject")
     best = m.groupBy("sender").agg(F.max_by(F.struct("email_id", "date", "subject"),
                                             F.struct("date", "email_id")).alias("m"))
@@ -94,7 +103,7 @@ def latest_message_per_sender(spark: SparkSession, root: str) -> DataFrame:
 def mail_topic_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Topic-model tokens: lower-case, accent-free letter runs of 2 to 15 characters,
     one row per occurrence with its position among kept tokens."""
-    return TX.token_table(mail_load(spark, root), "email_id", topic_tokens("text"))
+    return TX.token_table(clean_messages(spark, root), "email_id", topic_tokens("text"))
 
 
 def mail_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -122,14 +131,14 @@ def remove_stopwords(spark: SparkSession, root: str) -> DataFrame:
 
 def split_sentences(spark: SparkSession, root: str) -> DataFrame:
     """Numbered sentences of each message body."""
-    m = mail_load(spark, root)
+    m = clean_messages(spark, root)
     return m.select("email_id", F.posexplode(sentences("body")).alias("sent_no", "sentence")) \
         .withColumn("sent_no", F.col("sent_no").cast("int"))
 
 
 def token_stats(spark: SparkSession, root: str) -> DataFrame:
     """Word and punctuation tokens per message, and their mean over all messages."""
-    counts = mail_load(spark, root).select(
+    counts = clean_messages(spark, root).select(
         "email_id", F.size(word_or_punct_tokens("body")).cast("bigint").alias("n_tokens"))
     mean = counts.agg(F.avg("n_tokens").alias("mean_tokens")).withColumn("__k", F.lit(1))
     return (counts.withColumn("__k", F.lit(1)).join(F.broadcast(mean), "__k")
@@ -138,7 +147,7 @@ def token_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def word_frequencies(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """The 50 most frequent normalized body words without stop words."""
-    words = mail_load(spark, root).select(F.explode(whitespace_words("body")).alias("word"))
+    words = clean_messages(spark, root).select(F.explode(whitespace_words("body")).alias("word"))
     return TX.word_frequencies(words, stop_words(spark, root), k=k)
 
 
@@ -149,22 +158,22 @@ def term_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def balanced_spans(spark: SparkSession, root: str) -> DataFrame:
     """Outermost balanced parenthesis groups of each message body."""
-    return TX.balanced_spans(mail_load(spark, root), "email_id", "body")
+    return TX.balanced_spans(clean_messages(spark, root), "email_id", "body")
 
 
 def messages_json_columns_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Message summary (row label = 0-based position by email_id, email_id, subject).
 
-    With ``out_dir``, also writes it as column-oriented JSON (nulls kept) under
-    ``out_dir/json`` and as CSV with a header under ``out_dir/csv``.
+    Writes it as column-oriented JSON (nulls kept) under ``out_dir/json`` and as CSV with a
+    header under ``out_dir/csv``; by default in a new folder under the checkpoint folder.
     """
     from textweave.operators.table import row_index
-    m = mail_load(spark, root).select("email_id", "subject")
+    m = clean_messages(spark, root).select("email_id", "subject")
     indexed = row_index(m, [F.col("email_id")], "__pos")
-    out = indexed.select(F.col("__pos").cast("string").alias("row_label"), "email_id", "subject")
-    if out_dir:
-        RF.write_json_columns(out, out_dir.rstrip("/") + "/json")
-        out.write.mode("overwrite").option("header", True).csv(out_dir.rstrip("/") + "/csv")
+    out = cut_lineage(indexed.select(F.col("__pos").cast("string").alias("row_label"), "email_id", "subject"))
+    out_dir = (out_dir or run_folder(spark, "message-summary")).rstrip("/")
+    RF.write_json_columns(out, out_dir + "/json")
+    out.write.option("header", True).csv(out_dir + "/csv")
     return out
 
 

@@ -8,7 +8,9 @@ aggregate keyed by ``page_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textweave.functions.clean import clean_amount, clean_long_date, clean_number, dms_pair, has_long_date
@@ -98,48 +100,38 @@ def country_coordinates(spark: SparkSession, root: str) -> DataFrame:
     return country_coordinates_from(_nodes(spark, root))
 
 
-def _facts_fold(rows: DataFrame) -> DataFrame:
-    """Walk each page's infobox rows in order with a section state: 'superficie'
-    opens the area section, 'población' the population one, 'pib' with 'nominal'
-    the GDP one; labels within a section pick the values, and 'agua', 'densidad' and
-    a GDP total close it.  The last long-form date seen in a value is the last
-    event.  The walk is Spark's ``aggregate`` over the page's sorted rows."""
-    per_page = rows.groupBy("page_id").agg(
-        F.sort_array(F.collect_list(F.struct("row_no", "row_text", "label", "value"))).alias("rows"))
-    init = F.struct(F.lit(None).cast("string").alias("section"),
-                    *[F.lit(None).cast("string").alias(c) for c in ("area", "water", "population", "density",
-                                                                     "gdp", "last_date")])
-
-    def step(acc, r):
-        t, lab, val = r["row_text"], r["label"], r["value"]
-        sec = (F.when(t.contains("superficie"), F.lit("area"))
-               .when(t.contains("población"), F.lit("population"))
-               .when(t.contains("pib") & t.contains("nominal"), F.lit("gdp"))
-               .otherwise(acc["section"]))
-        two = lab.isNotNull()
-        is_area = two & (sec == "area") & lab.contains("total") & val.contains("km")
-        is_water = two & ~is_area & lab.contains("agua")
-        sec1 = F.when(is_water, F.lit(None).cast("string")).otherwise(sec)
-        is_pop = two & (sec1 == "population") & (lab.contains("censo") | lab.contains("estimación"))
-        is_dens = two & ~is_pop & lab.contains("densidad")
-        sec2 = F.when(is_dens, F.lit(None).cast("string")).otherwise(sec1)
-        is_gdp = two & (sec2 == "gdp") & lab.contains("total")
-        sec3 = F.when(is_gdp, F.lit(None).cast("string")).otherwise(sec2)
-        dated = two & has_long_date(val) & clean_long_date(val).isNotNull()
-        return F.struct(
-            sec3.alias("section"),
-            F.when(is_area, val).otherwise(acc["area"]).alias("area"),
-            F.when(is_water, val).otherwise(acc["water"]).alias("water"),
-            F.when(is_pop, val).otherwise(acc["population"]).alias("population"),
-            F.when(is_dens, val).otherwise(acc["density"]).alias("density"),
-            F.when(is_gdp, val).otherwise(acc["gdp"]).alias("gdp"),
-            F.when(dated, val).otherwise(acc["last_date"]).alias("last_date"))
-
-    folded = per_page.select("page_id", F.aggregate("rows", init, step).alias("f"))
-    return folded.select(
-        "page_id", clean_number("f.area").alias("area_km2"), clean_number("f.water").alias("water_pct"),
-        clean_number("f.population").alias("population"), clean_number("f.density").alias("density"),
-        clean_amount("f.gdp").alias("gdp_usd"), clean_long_date("f.last_date").alias("last_event_date"))
+#: Words that all stand in the heading row of an infobox section.
+SECTIONS = {"area": ("superficie",), "population": ("población",), "gdp": ("pib", "nominal")}
+
+
+def infobox_facts(rows: DataFrame) -> DataFrame:
+    """Typed facts of each page's infobox rows.
+
+    A row belongs to the section whose heading came last.  Total area and GDP are the first
+    totals of their sections, population is the last census or estimate of its section; the
+    water share and the density have labels of their own in any section.  The last event is
+    the last row with a valid long-form date."""
+    heading = F.coalesce(*[F.when(reduce(Column.__and__, [F.col("row_text").contains(w) for w in words]), F.lit(name))
+                           for name, words in SECTIONS.items()])
+    so_far = Window.partitionBy("page_id").orderBy("row_no")
+    placed = rows.withColumn("section", F.last(heading, ignorenulls=True).over(so_far))
+    section, label, value = F.col("section"), F.col("label"), F.col("value")
+
+    def row_where(rule: Column) -> Column:
+        return F.when(rule, F.col("row_no"))
+
+    total = label.contains("total")
+    found = placed.groupBy("page_id").agg(
+        F.min_by(value, row_where((section == "area") & total & value.contains("km"))).alias("area"),
+        F.max_by(value, row_where(label.contains("agua"))).alias("water"),
+        F.max_by(value, row_where((section == "population") & label.rlike("censo|estimación"))).alias("population"),
+        F.max_by(value, row_where(label.contains("densidad"))).alias("density"),
+        F.min_by(value, row_where((section == "gdp") & total)).alias("gdp"),
+        F.max_by(value, row_where(has_long_date(value) & clean_long_date(value).isNotNull())).alias("dated"))
+    return found.select(
+        "page_id", clean_number("area").alias("area_km2"), clean_number("water").alias("water_pct"),
+        clean_number("population").alias("population"), clean_number("density").alias("density"),
+        clean_amount("gdp").alias("gdp_usd"), clean_long_date("dated").alias("last_event_date"))
 
 
 def country_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +141,7 @@ def country_facts(spark: SparkSession, root: str) -> DataFrame:
     pages = ok_pages(spark, root)
     nodes = _nodes(spark, root)
     names = pages.select("page_id", "url", F.regexp_extract("html", r'"wgTitle":"([^"]+)"', 1).alias("country_name"))
-    facts = _facts_fold(infobox_rows_from(nodes))
+    facts = infobox_facts(infobox_rows_from(nodes))
     coords = country_coordinates_from(nodes)
     return (facts.join(names, "page_id").join(coords, "page_id", "left")
             .select("page_id", "url", F.when(F.col("country_name") != "", F.col("country_name")).alias("country_name"),

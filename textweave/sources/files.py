@@ -177,7 +177,7 @@ def write_json_columns(df: DataFrame, path: str, label_col: str = "row_label",
             for c in value_cols]
     objects = keyed.groupBy("__shard").agg(*maps)
     text = F.to_json(F.struct(*[F.col(c) for c in value_cols]), {"ignoreNullFields": "false"})
-    objects.select("__shard", text.alias("value")).write.mode("overwrite").partitionBy("__shard").text(path)
+    objects.select("__shard", text.alias("value")).write.partitionBy("__shard").text(path)
     return n_shards
 
 
@@ -185,7 +185,7 @@ def avro_roundtrip(spark, in_path: str, out_path: str, writer_schema: str) -> Da
     """Read Avro records and write them back under a declared writer schema (JSON).
     Needs the spark-avro package on the classpath."""
     df = spark.read.format("avro").load(in_path)
-    df.write.mode("overwrite").format("avro").option("avroSchema", writer_schema).save(out_path)
+    df.write.format("avro").option("avroSchema", writer_schema).save(out_path)
     return spark.read.format("avro").load(out_path)
 
 
