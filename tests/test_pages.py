@@ -146,11 +146,11 @@ def test_pagination_chains_are_consistent(spark, root):
 
 def test_facts_follow_section_headings(spark):
     """Made-up infobox rows: totals count only in their own section, and the first one wins."""
-    rows = [("Superficie", None, None), ("x", "total", "1.200 km²"), ("x", "agua (%)", "3,5"), ("Población", None, None),
+    rows = [("Superficie", None, None), ("x", "total", "1.200,5 km²"), ("x", "agua (%)", "3,5"), ("Población", None, None),
             ("x", "total", "9 km"), ("x", "censo", "40"), ("x", "estimación", "50"), ("x", "densidad", "7"),
             ("PIB (nominal)", None, None), ("x", "total", "10"), ("x", "total", "20")]
     table = spark.createDataFrame([(1, i, t.lower(), a, v) for i, (t, a, v) in enumerate(rows)],
                                   "page_id long, row_no int, row_text string, label string, value string")
     got = pages.infobox_facts(table).first()
-    assert (got["area_km2"], got["water_pct"], got["population"], got["density"]) == (1200.0, 3.5, 50.0, 7.0)
+    assert (got["area_km2"], got["water_pct"], got["population"], got["density"]) == (1200.5, 3.5, 50.0, 7.0)
     assert got["gdp_usd"] == 10.0 and got["last_event_date"] is None
