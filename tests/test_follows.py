@@ -175,9 +175,9 @@ def test_undirected_betweenness_equals_both_directions(spark):
     assert eu.keys() == eb.keys() and all(abs(eu[k] - eb[k]) < 1e-12 for k in eu)
 
 
-def test_edit_impact_on_two_triangles(spark):
-    """The top account b is linked to a and c in one triangle; d, e and f form another."""
-    edges = spark.createDataFrame([("a", "b"), ("c", "b"), ("b", "a"), ("d", "e"), ("e", "f"), ("f", "d"), ("g", "b")],
+def test_edit_impact_on_two_components(spark):
+    """All of one component follow b; d, e and f form a chain."""
+    edges = spark.createDataFrame([("a", "b"), ("c", "b"), ("g", "b"), ("d", "e"), ("e", "f")],
                                   "src string, dst string")
     rows = {(r["edit"], r["node"]): r for r in follows.edit_impact(edges).collect()}
     assert len(rows) == 14
