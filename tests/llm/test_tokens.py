@@ -7,9 +7,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from textweave.llm.fm_index import FMIndex
-from textweave.llm.mixing import mix_sources, mixed_texts, permuted, source_targets
+from textweave.llm.mixing import block_quota, mix_sources, mixed_texts, permuted, source_targets, turn_seed
 from textweave.llm.separators import count_document_tokens
 from textweave.llm.tables import new_folder
 from textweave.llm.token_files import read_token_files, write_token_files
@@ -95,3 +96,24 @@ def test_mix(spark):
     assert sum(len(r.text.split()) for r in cut) == sum(taken.values())
     assert all(w.startswith(f"{r.doc_id}-") for r in cut for w in r.text.split())
     assert mix_sources(docs.limit(0))[0].count() == 0
+
+
+def test_small_sources_reach_their_targets(spark):
+    sizes = {"a": 20, "b": 43, "c": 257, "d": 1025, "e": 400_000}
+    docs = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes.items())], "doc_id long, source string, size long")
+    pieces, sources = mix_sources(docs)
+    taken = {list(sizes)[r.doc_id]: r.n for r in pieces.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    target = {r.source: r.target for r in sources.collect()}
+    assert all(taken[s] == target[s] == 3 * sizes[s] for s in "abcd")
+    assert abs(taken["e"] - target["e"]) <= 64
+
+
+def test_quota_is_nearest_to_target():
+    for size in (1, 20, 129, 257, 1000, 5000):
+        for target in np.linspace(0, 3 * size, 50):
+            blocks = -(-size // 128)
+            lengths = [128] * (blocks - 1) + [size - 128 * (blocks - 1)]
+            number, whole = np.arange(3 * blocks), np.full(3 * blocks, blocks)
+            order = permuted(number % blocks, whole, turn_seed(np.full(3 * blocks, 4), number // blocks, 7))
+            words = np.append(0, np.cumsum(np.array(lengths)[order]))
+            assert abs(words[block_quota(4, size, target, 128, 7)] - target) == np.abs(words - target).min()

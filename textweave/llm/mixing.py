@@ -31,21 +31,44 @@ def source_targets(sizes: dict, weights: dict, limit: float = 3.0) -> dict:
     return {s: targets.get(s, 0.0) for s in sizes}
 
 
-def permuted(index: np.ndarray, size: np.ndarray, seed: np.ndarray) -> np.ndarray:
+def permuted(index: np.ndarray, size: np.ndarray, seed: np.ndarray, back: bool = False) -> np.ndarray:
     """A pseudorandom permutation of 0 .. size - 1 for each seed, one index at a time: a
-    four-round Feistel network over the next even number of bits, walked until it lands inside."""
+    four-round Feistel network over the next even number of bits, walked until it lands inside.
+    With ``back`` the inverse permutation."""
     half = np.maximum(1, (np.ceil(np.log2(np.maximum(size, 2))).astype(np.uint64) + np.uint64(1)) // np.uint64(2))
     mask = (np.uint64(1) << half) - np.uint64(1)
     out, open_ = index.astype(np.uint64), np.arange(len(index))
     while len(open_):
         left, right = out[open_] >> half[open_], out[open_] & mask[open_]
-        for turn in range(4):
+        if back:
+            left, right = right, left
+        for turn in reversed(range(4)) if back else range(4):
             left, right = right, left ^ (mix(right + seed[open_] + np.uint64(turn << 56)) & mask[open_])
+        if back:
+            left, right = right, left
         out[open_] = (left << half[open_]) | right
         open_ = open_[out[open_] >= size[open_].astype(np.uint64)]
     return out.astype(np.int64)
 
 
+def turn_seed(source: np.ndarray, turn: np.ndarray, seed: int) -> np.ndarray:
+    """The seed of the permutation in which a source's blocks come in one turn."""
+    return mix((source.astype(np.uint64) << np.uint64(32)) + turn.astype(np.uint64) + np.uint64(seed << 48))
+
+
+def block_quota(source: int, size: int, target: float, block_size: int, seed: int) -> int:
+    """How many blocks of a source come nearest to its target. Its last block can be short, so
+    it matters whether that one is among the blocks of the last turn."""
+    if not size:
+        return 0
+    blocks, (turns, rest) = -(-size // block_size), divmod(target, size)
+    number = lambda n: np.array([n], dtype=np.int64)
+    short = permuted(number(blocks - 1), number(blocks), turn_seed(number(source), number(int(turns)), seed), back=True)[0]
+    words = lambda n: n * block_size - (blocks * block_size - size if n > short else 0)
+    fewest = int(rest // block_size)
+    return int(turns) * blocks + min(range(fewest, min(fewest + 2, blocks) + 1), key=lambda n: abs(words(n) - rest))
+
+
 def shard_counts(quotas: np.ndarray, shard_slots: int, seed: int) -> Iterator[np.ndarray]:
     """How many slots each source gets in each output shard: multinomial draws by what is left
     of the sources' quotas, so that all shards together use the quotas up."""
@@ -104,7 +127,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     pieces = placed.select("source_no", "block", "doc_id", start.alias("start"), (stop - start).alias("length"))
 
     blocks = np.array([-(-totals[s] // block_size) for s in names], dtype=np.int64)
-    quotas = np.array([min(int(limit) * blocks[i], round(targets[s] / block_size)) for i, s in enumerate(names)], dtype=np.int64)
+    quotas = np.array([min(int(limit) * blocks[i], block_quota(i, totals[s], targets[s], block_size, seed))
+                       for i, s in enumerate(names)], dtype=np.int64)
     used, plan = np.zeros(len(names), dtype=np.int64), []
     for shard, count in enumerate(shard_counts(quotas, shard_slots, seed)):
         plan += [(shard, i, int(used[i]), int(c), int(blocks[i])) for i, c in enumerate(count) if c]
@@ -114,10 +138,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         for batch in batches:
             shard, source, number, size = (batch.column(i).to_numpy() for i in range(4))
             turn = number // size
-            key = mix((source.astype(np.uint64) << np.uint64(32)) + turn.astype(np.uint64) + np.uint64(seed << 48))
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array(shard), "source_no": pa.array(source), "turn": pa.array(turn.astype(np.int32)),
-                "number": pa.array(number), "block": pa.array(permuted(number % size, size, key))})
+                "number": pa.array(number), "block": pa.array(permuted(number % size, size, turn_seed(source, turn, seed)))})
 
     slots = (spark.createDataFrame(plan, "shard int, source_no int, used long, count long, blocks long")
              .repartition("shard", "source_no")
