@@ -196,3 +196,12 @@ def test_louvain_separates_two_triangles(spark):
     assert found == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d"}
     score = G.modularity(edges, spark.createDataFrame(list(found.items()), "node string, community string")).first()[0]
     assert score == pytest.approx(6 / 7 - 1 / 2)
+
+
+@pytest.mark.parametrize("find", [G.louvain, G.label_propagation])
+def test_communities_settle_where_neighbours_would_swap(spark, find):
+    """Each pair is one community, also where both accounts fall into the same half."""
+    pairs = [(f"a{i}", f"b{i}") for i in range(12)]
+    found = {r["node"]: r["community"] for r in find(spark.createDataFrame(pairs, "src string, dst string")).collect()}
+    assert len(found) == 24
+    assert all(found[a] == found[b] for a, b in pairs) and len(set(found.values())) == 12

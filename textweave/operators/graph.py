@@ -12,6 +12,9 @@ All-pairs measures (closeness, betweenness, diameter) hold one row per reached
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -491,45 +494,59 @@ def modularity(edges: DataFrame, communities: DataFrame, resolution: float = 1.0
 
 
 def label_propagation(edges: DataFrame, vertices: DataFrame | None = None,
-                      max_iter: int = 30) -> DataFrame:
+                      patience: int = 4) -> DataFrame:
     """Communities by repeated majority vote: each round a node takes the label most
-    frequent among its neighbours (smallest label on a tie).  Nodes update in two
-    alternating halves (by a hash of the name) so that neighbours do not swap labels
-    forever; stops when no label changes or after ``max_iter`` rounds."""
+    frequent among its neighbours (smallest label on a tie), until every node has it.
+    Nodes update in two alternating halves (by a hash of the name).  Neighbours in one
+    half can swap labels forever, so once ``patience`` rounds have not lowered the number
+    of nodes that want to change, only one of two neighbours changes in a round, by an
+    order that each round draws anew.  Each change
+    then adds edges within communities, or keeps their number and takes a smaller label,
+    so the rounds end."""
     vertices = vertices if vertices is not None else vertices_of(edges)
     e = cut_lineage(both_directions(undirected(edges.select("src", "dst"))))
     labels = cut_lineage(vertices.select("node", F.col("node").alias("label"),
                                          (F.abs(F.hash("node")) % 2).alias("half")))
-    quiet = 0
-    for i in range(max_iter):
+    fewest, stale = math.inf, 0
+    for i in itertools.count():
         votes = (e.join(labels.select(F.col("node").alias("src"), "label"), "src")
                  .groupBy(F.col("dst").alias("node"), "label").agg(F.count("*").alias("votes")))
         best = votes.groupBy("node").agg(
             F.min_by("label", F.struct(-F.col("votes"), F.col("label"))).alias("best"))
-        nxt = labels.join(best, "node", "left").select(
-            "node", "half", F.col("label").alias("old"),
-            F.when((F.col("half") == i % 2) & F.col("best").isNotNull(), F.col("best"))
-            .otherwise(F.col("label")).alias("label"))
-        nxt = cut_lineage(nxt)
-        changed = nxt.filter(F.col("old") != F.col("label")).limit(1).count()
-        labels = nxt.select("node", "label", "half")
-        quiet = 0 if changed else quiet + 1
-        if quiet >= 2:
+        nxt = cut_lineage(labels.join(best, "node", "left").withColumn(
+            "wants", F.coalesce(F.col("best") != F.col("label"), F.lit(False))))
+        wanting = nxt.filter("wants")
+        n = wanting.count()
+        if not n:
             break
+        if stale < patience:
+            fewest, stale = min(fewest, n), 0 if n < fewest else stale + 1
+            moves = F.col("wants") & (F.col("half") == i % 2)
+        else:
+            turn = F.struct(F.xxhash64("node", F.lit(i)).alias("draw"), "node")
+            first = (e.join(wanting.select(F.col("node").alias("src"), turn.alias("turn")), "src")
+                     .groupBy(F.col("dst").alias("node")).agg(F.min("turn").alias("first")))
+            nxt = nxt.join(first, "node", "left")
+            moves = F.col("wants") & (F.col("first").isNull() | (turn < F.col("first")))
+        labels = cut_lineage(nxt.select("node", F.when(moves, F.col("best")).otherwise(F.col("label")).alias("label"), "half"))
     return labels.select("node", F.col("label").alias("community"))
 
 
 def louvain(edges: DataFrame, vertices: DataFrame | None = None, resolution: float = 1.0,
-            max_levels: int = 10, max_moves: int = 40) -> DataFrame:
+            patience: int = 4) -> DataFrame:
     """Communities by modularity optimisation (Blondel et al. 2008), as joins.
 
     Local moves: every round each node computes, for each neighbouring community c,
     the gain k_i,c - resolution * tot_c * k_i / (2m) (its own community counted
     without itself) and moves to the best one if that beats staying.  Only one half
-    of the nodes (alternating, by a hash of the name) may move per round, so
-    neighbours do not swap back and forth.  When a level stops moving, communities
-    are contracted into single nodes with summed edge weights and the moves repeat
-    on the smaller graph.  Each community is labelled by its smallest node name.
+    of the nodes (alternating, by a hash of the name) may move per round.  Neighbours
+    in one half can still swap back and forth, so once ``patience`` rounds have not
+    lowered the number of nodes that want to move, each community takes part in one
+    move per round, the one that gains most.
+    Every such round raises the modularity, so the moves end.  Then communities are
+    contracted into single nodes with summed edge weights and the moves repeat on the
+    smaller graph, until no nodes join.  Each community is labelled by its smallest
+    node name.
     """
     vertices = vertices if vertices is not None else vertices_of(edges)
     e0 = undirected(edges.select("src", "dst", F.lit(1.0).alias("w")), weight="w")
@@ -538,15 +555,15 @@ def louvain(edges: DataFrame, vertices: DataFrame | None = None, resolution: flo
     two_m = g.agg(F.sum("w")).first()[0] or 0.0
     if two_m == 0:
         return vertices.select("node", F.col("node").alias("community"))
-    for _level in range(max_levels):
+    while True:
         k = g.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k"))
         nodes = membership.select(F.col("super").alias("node")).distinct()
         state = cut_lineage(nodes.join(k, "node", "left").select(
             "node", F.coalesce("k", F.lit(0.0)).alias("k"), F.col("node").alias("comm"),
             F.pmod(F.hash("node"), F.lit(2)).alias("half")))
         links = cut_lineage(g.filter(F.col("src") != F.col("dst")))
-        moved_any, quiet = False, 0
-        for r in range(max_moves):
+        fewest, stale = math.inf, 0
+        for r in itertools.count():
             tot = state.groupBy("comm").agg(F.sum("k").alias("tot"))
             kin = (links.join(state.select(F.col("node").alias("dst"), F.col("comm").alias("c")), "dst")
                    .groupBy(F.col("src").alias("node"), "c").agg(F.sum("w").alias("kin")))
@@ -561,19 +578,24 @@ def louvain(edges: DataFrame, vertices: DataFrame | None = None, resolution: flo
                 F.max_by("c", F.struct("gain", (F.col("c") == F.col("comm")), F.col("c"))).alias("best_c"),
                 F.max("gain").alias("best_gain"),
                 F.max(F.when(F.col("c") == F.col("comm"), F.col("gain"))).alias("stay_gain"))
-            nxt = cut_lineage(best.select(
-                "node", "k", "half", F.col("comm").alias("old"),
-                F.when((F.col("half") == r % 2) & (F.col("best_gain") > F.col("stay_gain") + 1e-12),
-                       F.col("best_c")).otherwise(F.col("comm")).alias("comm")))
-            changed = nxt.filter(F.col("old") != F.col("comm")).limit(1).count()
-            state = nxt.select("node", "k", "comm", "half")
-            if changed:
-                moved_any, quiet = True, 0
+            nxt = cut_lineage(best.withColumn("more", F.col("best_gain") - F.col("stay_gain")))
+            wants = F.col("more") > 1e-12 * F.greatest("k", F.lit(1.0))
+            wanting = nxt.filter(wants)
+            n = wanting.count()
+            if not n:
+                break
+            if stale < patience:
+                fewest, stale = min(fewest, n), 0 if n < fewest else stale + 1
+                moves = wants & (F.col("half") == r % 2)
             else:
-                quiet += 1
-                if quiet >= 2:
-                    break
-        if not moved_any:
+                # A move goes ahead if it is the first choice of both communities it changes.
+                sides = wanting.select("node", "more", F.explode(F.array("comm", "best_c")).alias("c"))
+                chosen = (sides.groupBy("c").agg(F.max_by("node", F.struct("more", "node")).alias("node"))
+                          .groupBy("node").agg((F.count("*") == 2).alias("chosen")))
+                nxt = nxt.join(chosen, "node", "left")
+                moves = F.coalesce("chosen", F.lit(False))
+            state = cut_lineage(nxt.select("node", "k", F.when(moves, F.col("best_c")).otherwise(F.col("comm")).alias("comm"), "half"))
+        if state.select("comm").distinct().count() == state.count():
             break
         cmap = state.select("node", "comm")
         membership = cut_lineage(membership.join(cmap.withColumnRenamed("node", "super"), "super")
