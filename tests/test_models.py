@@ -1,10 +1,13 @@
 """Model-backed jobs checked by held-out accuracy and properties."""
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from textweave.operators import lexicons as LX
 from textweave.operators import sentiment as SN
-from textweave.plans import analysis, replies
+from textweave.plans import analysis, mail, replies
 
 
 def test_classifier_held_out_accuracy_and_case(spark, root):
@@ -33,6 +36,15 @@ def test_topic_mixtures_sum_to_one(spark, small_root):
         assert r["mixture"][r["dominant_topic"]] == max(r["mixture"])
 
 
+def test_sweep_covers_one_to_nine_topics(spark, small_root):
+    rows = {r["k"]: r for r in analysis.topic_perplexity_sweep(spark, small_root).collect()}
+    assert sorted(rows) == list(range(1, 10))
+    assert all(r["perplexity"] > 1 and r["coherence"] is not None for r in rows.values())
+    counts = [r["count"] for r in mail.mail_topic_tokens(spark, small_root).groupBy("token").count().collect()]
+    entropy = -sum(n / sum(counts) * math.log(n / sum(counts)) for n in counts)
+    assert rows[1]["perplexity"] == pytest.approx(math.exp(entropy))
+
+
 def test_sentiment_rules(spark):
     # Made-up sentences for the test.
     docs = spark.createDataFrame([(1, "a good day"), (2, "not good"), (3, "very good"), (4, "nothing here"),

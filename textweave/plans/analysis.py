@@ -73,16 +73,21 @@ def topic_coherence(spark: SparkSession, root: str, topn: int = 10) -> DataFrame
     return TP.coherence_cv(mail.mail_topic_tokens(spark, root), "email_id", terms, topn)
 
 
-def topic_perplexity_sweep(spark: SparkSession, root: str, k_values=(2, 3, 4, 5), topn: int = 10) -> DataFrame:
+def topic_perplexity_sweep(spark: SparkSession, root: str, k_values=range(1, 10), topn: int = 10) -> DataFrame:
     """Perplexity (exp of MLlib's per-token bound) and mean C_v coherence for models
-    with each topic count; the term counts are computed once and reused."""
+    with each topic count; the term counts are computed once and reused.  One topic is
+    the corpus's own term distribution."""
     docs = cut_lineage(TP.token_arrays(mail.mail_topic_tokens(spark, root), "email_id"))
     tokens = cut_lineage(mail.mail_topic_tokens(spark, root))
+    cv, vectors = TP.term_vectors(docs, "email_id")
     rows = []
     for k in k_values:
-        cv, model, vectors = TP.fit_lda(docs, "email_id", k=k)
-        perplexity = float(math.exp(model.logPerplexity(vectors)))
-        coh = TP.coherence_cv(tokens, "email_id", TP.topic_terms(spark, cv, model, topn), topn) \
+        if k == 1:
+            perplexity, terms = TP.single_topic(docs, topn)
+        else:
+            model = TP.fit_topics(vectors, k)
+            perplexity, terms = float(math.exp(model.logPerplexity(vectors))), TP.topic_terms(spark, cv, model, topn)
+        coh = TP.coherence_cv(tokens, "email_id", terms, topn) \
             .agg(F.avg("coherence")).first()[0]
         rows.append((int(k), perplexity, float(coh) if coh is not None else None))
     return spark.createDataFrame(rows, "k int, perplexity double, coherence double")
