@@ -86,3 +86,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = lambda: F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = train_toxicity(docs, labels.where(~held_out()))
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the longest one, and checksums of all runs
+    and of the text without their repeats."""
+    longest = F.reduce("runs", F.try_element_at("runs", F.lit(1)), lambda best, r: F.when(r["length"] > best["length"], r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), text_sha256("text").alias("collapsed_sha256"))
