@@ -14,6 +14,7 @@ from textweave.llm.line_dedup import drop_shared_lines, text_sha256
 from textweave.llm.mixing import mix_sources
 from textweave.llm.quality import judge_quality
 from textweave.llm.repeated_spans import remove_repeated_spans
+from textweave.llm.secrets import find_secrets
 from textweave.llm.similarity_join import similar_documents
 from textweave.llm.tables import new_folder
 from textweave.llm.token_files import read_token_files, write_token_files
@@ -98,3 +99,13 @@ def run_digests(found: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
         F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
         F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), text_sha256("text").alias("collapsed_sha256"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Which passwords, keys and other random-looking strings stand in each document, and where."""
+    found = find_secrets(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "entropy")).cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
