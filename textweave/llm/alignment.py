@@ -67,7 +67,7 @@ class Aligner:
     chunks starts afresh beyond ``max_chunks`` chunks or ``max_bytes`` of their text.
     """
 
-    def __init__(self, byte_level: str, pieces: bytes, max_chunks: int = 400_000, max_bytes: int = 16 << 20):
+    def __init__(self, byte_level: str, pieces: bytes, max_chunks: int = 200_000, max_bytes: int = 16 << 20):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
