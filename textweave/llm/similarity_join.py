@@ -32,9 +32,6 @@ BAND_RATIO = 3
 SHORT = 3
 #: Bits of the filter for repeated index keys, however many keys there are.
 FILTER_BITS = 1 << 27
-#: Bytes kept of each element of a compared set. Two different elements of a pair of texts with
-#: 300 words each agree in them once in ten million pairs.
-ELEMENT_BYTES = 5
 
 
 @dataclass(frozen=True)
@@ -155,22 +152,24 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90, id_col: st
 
     indexed = docs.mapInArrow(index, "doc_id long, band int, n_shingles long, spare int, keys array<long>")
     chosen = indexed.join(classes.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi")
-    groups = linked_groups(docs, rare_keys(stored(chosen, "index"), "doc_id", "band", "n_shingles"), n, percent)
+    groups = linked_groups(docs, rare_keys(stored(chosen, "index"), "band"), n, percent)
     found = classes.join(groups.withColumnRenamed("node", "first_doc"), "first_doc", "left").select(
         "n_shingles", "low", "high", F.coalesce("component", "first_doc").alias("component_id"))
     return sets.join(found, ["n_shingles", "low", "high"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def rare_keys(indexed: DataFrame, *owner: str) -> DataFrame:
-    """(key, doc_id, n_shingles) of index keys that several rows have. Of each row's keys, its
-    ``spare`` most frequent ones are left out; owner names the columns that identify a row."""
+def rare_keys(indexed: DataFrame, *others: str) -> DataFrame:
+    """(key, doc_id, n_shingles, others, rank) of index keys that several rows have. Of each row's keys,
+    its ``spare`` most frequent ones are left out; rank counts from the most frequent one. The
+    doc_id and others identify a row."""
+    owner = ["doc_id", "n_shingles", *others]
     common = stored(indexed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "common-keys")
     postings = with_common_keys(indexed.select(*owner, "spare", "keys"), common).select(*owner, "spare", F.explode("keys").alias("key"))
     kept = (postings.join(common, "key").groupBy(*owner, "spare")
             .agg(F.sort_array(F.collect_list(F.struct("n", "key")), False).alias("keys"))
-            .select("doc_id", "n_shingles", F.explode(F.expr("slice(keys, spare + 1, size(keys))")).alias("k")))
-    return stored(kept.select(F.col("k.key").alias("key"), "doc_id", "n_shingles"), "rare-postings")
+            .select(*owner, "spare", F.posexplode("keys").alias("rank", "k")).where("rank >= spare"))
+    return stored(kept.select(F.col("k.key").alias("key"), *owner, "rank"), "rare-postings")
 
 
 def with_common_keys(indexed: DataFrame, common: DataFrame) -> DataFrame:
@@ -221,16 +220,15 @@ def linked_groups(docs: DataFrame, postings: DataFrame, n: int, percent: int) ->
     compared = stored(differences(led_pairs(links, postings), sets, percent), "differences")
     links = stored(links.union(compared.where("similar").select("leader", "doc_id")), "links")
     # Members of one key can be similar to each other and not to their leader. They then
-    # share some of their rarest differences from it, which become the next keys.
-    postings = rare_keys(compared, "doc_id", "leader", "n_shingles")
-    apart = led_pairs(links, postings).where("apart").select("a", "b")
-    links = stored(links.union(similar_pairs(apart, sets, percent)), "links")
-    # What these keys still join across groups is compared pair by pair.
-    placed = in_groups(postings, links)
-    other = placed.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_size"), F.col("component").alias("b_component"))
-    pairs = (placed.join(other, "key").where((F.col("doc_id") < F.col("b")) & (F.col("component") != F.col("b_component"))
-                                             & near_sizes("n_shingles", "b_size", percent))
-             .select(F.col("doc_id").alias("a"), "b").distinct())
+    # share many of their differences from it, which become the next keys. One of the two has
+    # the key among its rarest differences; the other one as well, unless the first is in the leader's group.
+    postings = rare_keys(compared, "leader", "similar", "half").withColumn("rare", F.col("rank") >= F.col("half"))
+    placed = stored(in_groups(postings, links), "placed")
+    other = placed.select("key", F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_size"), F.col("component").alias("b_component"),
+                          F.col("rare").alias("b_rare"))
+    pairs = (placed.where("rare").join(other, "key").where((F.col("component") != F.col("b_component")) & (F.col("b_rare") | F.col("similar"))
+                                                           & near_sizes("n_shingles", "b_size", percent))
+             .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
     return smallest_reachable(links.union(similar_pairs(stored(pairs, "pairs"), sets, percent)))
 
 
@@ -241,17 +239,16 @@ def near_sizes(x: str, y: str, percent: int) -> Column:
 def in_groups(postings: DataFrame, links: DataFrame) -> DataFrame:
     """postings with the component that each document has by the links so far."""
     return (postings.join(smallest_reachable(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+            .select(*postings.columns, F.coalesce("component", "doc_id").alias("component")))
 
 
 def led_pairs(links: DataFrame, postings: DataFrame) -> DataFrame:
     """Pairs (a, b) of a leader and a document for keys that join several groups. The smallest of
-    those groups' first document leads, so that one document leads most keys of a large group.
-    Pairs that no link joins yet are apart."""
+    those groups' first document leads, so that one document leads most keys of a large group."""
     placed = in_groups(postings, links)
     lead = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("high")).where("a < high")
     led = (placed.join(lead, "key").where("doc_id <> a")
-           .select("a", F.col("doc_id").alias("b"), "n_shingles", (F.col("component") != F.col("a")).alias("apart")).distinct())
+           .select("a", F.col("doc_id").alias("b"), "n_shingles").distinct())
     return stored(led, "led-pairs")
 
 
@@ -259,30 +256,34 @@ def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Index rows for the elements in which a document b and its leader a differ, and whether
     the two are similar.
 
-    Let x and y differ from the leader in a and b elements. If they are similar, they differ in
-    d elements at most and share (a + b - d) / 2 of their differences. If that is under one,
-    both are similar to the leader and in its group already. As b is a - d at least, they
-    share a - d or more. So d + 1 differences are enough, the first ones in the order of their
-    hashes, and some more, depending on the leader, of which the most frequent are spared.
+    Let x, y and their leader have X, Y and L elements, and let x and y differ from the leader in a
+    and b elements.  Similar sets of X and Y elements differ in d * (X + Y) elements at most, with
+    d = (100 - percent) / (100 + percent).  So if x and y are similar, they share at least
+    (a + b - d * (X + Y)) / 2 of their differences.
+
+    If one of them is not similar to the leader, b > d * (Y + L) say, the other shares more than
+    (a - d * (X - L)) / 2 of its own: it can spare so many (``half``) and still meet the first. If both are not,
+    this holds for both.  If x alone is not, it shares a - d * (X + Y) or more, as b is at least that,
+    and can spare one less (``spare``).
     """
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaders, keys, spare, similar = batch.column(0).to_numpy(), [], [], []
+            leaders, keys, spare, half, similar = batch.column(0).to_numpy(), [], [], [], []
             for lead, x, y in zip(leaders, map(unpacked, batch.column(2)), map(unpacked, batch.column(3))):
                 differing = np.setxor1d(x, y, assume_unique=True)
                 similar.append(enough_shared(len(x), len(y), (len(x) + len(y) - len(differing)) // 2, percent))
-                differing = mix(differing ^ mix(np.array([lead], dtype=np.uint64)))
+                keys.append(mix(differing ^ mix(np.array([lead], dtype=np.uint64))).view(np.int64))
+                half.append(max(0, (len(differing) * (100 + percent) - (len(y) - len(x)) * (100 - percent)) // (2 * (100 + percent))))
                 most = (len(y) + len(y) * 100 // percent) * (100 - percent) // (100 + percent)
-                keys.append(np.sort(differing)[:most + 2 + len(x) // 4].view(np.int64))
-                spare.append(max(0, len(keys[-1]) - most - 1))
+                spare.append(half[-1] if similar[-1] else min(half[-1], max(0, len(differing) - most - 1)))
             ends = np.append(0, np.cumsum([len(k) for k in keys]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(0), batch.column(4), pa.array(similar, pa.bool_()), pa.array(spare, pa.int32()),
+                [batch.column(1), batch.column(0), batch.column(4), pa.array(similar, pa.bool_()), pa.array(half, pa.int32()), pa.array(spare, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))],
-                names=["doc_id", "leader", "n_shingles", "similar", "spare", "keys"])
+                names=["doc_id", "leader", "n_shingles", "similar", "half", "spare", "keys"])
 
     return (with_elements(pairs, sets).select("a", "b", "x", "y", "n_shingles")
-            .mapInArrow(differ, "doc_id long, leader long, n_shingles long, similar boolean, spare int, keys array<long>"))
+            .mapInArrow(differ, "doc_id long, leader long, n_shingles long, similar boolean, half int, spare int, keys array<long>"))
 
 
 def enough_shared(x: int, y: int, same: int, percent: int) -> bool:
@@ -298,12 +299,12 @@ def with_elements(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def needed_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
-    """(doc_id, elements) of the given documents, with the first bytes of the sorted elements."""
+    """(doc_id, elements) of the given documents, with the sorted elements as 64-bit integers."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [elements.view(np.uint8).reshape(-1, 8)[:, -ELEMENT_BYTES:].tobytes() for _, elements in shingle_sets(part.column(1), n)]
+                found = [elements.tobytes() for _, elements in shingle_sets(part.column(1), n)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["doc_id", "elements"])
 
     return docs.join(ids.withColumnRenamed(ids.columns[0], "doc_id"), "doc_id", "left_semi").mapInArrow(build, "doc_id long, elements binary")
@@ -311,10 +312,7 @@ def needed_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
 
 def unpacked(elements: pa.BinaryScalar) -> np.ndarray:
     """The elements of a compared set as 64-bit integers."""
-    kept = np.frombuffer(elements.as_buffer(), dtype=np.uint8).reshape(-1, ELEMENT_BYTES)
-    out = np.zeros((len(kept), 8), dtype=np.uint8)
-    out[:, -ELEMENT_BYTES:] = kept
-    return out.view(np.uint64).ravel()
+    return np.frombuffer(elements.as_buffer(), dtype=np.uint64)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
