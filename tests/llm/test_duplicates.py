@@ -119,8 +119,8 @@ def test_contamination(spark, docs, rows, empty):
         assert WORDS.findall(lower(got[i].text or "")) == [x for k, x in enumerate(w) if k not in hit]
     assert find_contamination(empty, table).count() == 0
     assert not any(r.spans for r in find_contamination(docs, table.limit(0)).collect())
-    with pytest.raises(ValueError):
-        find_contamination(docs, table, max_item_bytes=10)
+    in_parts = find_contamination(docs, table, cut=True, max_item_bytes=40)
+    assert {r.doc_id: r for r in in_parts.collect()} == got
 
 
 def test_components_of_a_chain(spark):

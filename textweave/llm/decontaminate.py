@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textweave.llm.fm_index import FMIndex
-from textweave.llm.tables import texts
+from textweave.llm.tables import stored, texts
 from textweave.llm.words import ALPHANUMERIC, Words, column_words
 
-SHARD_BYTES = 16 << 20
-HIT_SCHEMA = "doc_id long, n_words long, spans array<struct<start:int,stop:int>>, items array<string>"
+#: Text behind one FM-index. Hashing takes about 60 times as much memory for a short while.
+SHARD_BYTES = 2 << 20
+SPANS = "array<struct<start:int,stop:int>>"
 
 
 @dataclass
@@ -98,54 +99,68 @@ def without_spans(text: bytes, starts: np.ndarray, ends: np.ndarray, spans: list
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, cut: bool = False, id_col: str = "doc_id",
                        text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-                       max_item_bytes: int = 64 << 20) -> DataFrame:
+                       max_item_bytes: int = 32 << 20) -> DataFrame:
     """Where documents repeat ``window`` consecutive words of a test item.
 
     Words are lower-cased runs of ASCII letters, digits and characters beyond ASCII.  Each
     shard of documents gets an FM-index, in which all test phrases are searched backwards.
-    Returns doc_id, n_words, spans (word ranges to remove, merged), items (ids of the items
-    found, sorted as text) and with ``cut`` the text without those ranges.  A null text has no words; null items are ignored;
-    rows without an id are left out.
+    Returns one row per row of ``docs`` with an id: doc_id, n_words, spans (word ranges to remove, merged), items
+    (ids of the items found, sorted as text) and with ``cut`` the text without those ranges.  A null text has
+    no words; null items are ignored; rows with equal ids are searched one by one; rows without an id are left out.
 
-    The test items travel to every task, so their text may have ``max_item_bytes`` at most;
-    more raises ValueError, and the caller then searches them in parts.
+    The test items travel to every task, about ``max_item_bytes`` of their text at a time. Beyond
+    that, the documents are stored and searched once for each such part, and the spans are merged.
     """
     items = items.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text")).where(
         "item is not null and text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if size > max_item_bytes:
-        raise ValueError(f"the test items have {size} bytes of text; search them in parts of {max_item_bytes}")
-    phrases = item_phrases([(r["item"], r["text"]) for r in items.collect()], window)
-
+    parts = max(1, -(-size // max_item_bytes))
+    found = texts(docs, id_col, text_col).select("doc_id", "text", F.lit(None).cast(SPANS).alias("spans"), F.lit(None).cast("array<string>").alias("items"))
+    for k in range(parts):
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == k).collect()
+        search = searcher(item_phrases([(r["item"], r["text"]) for r in part], window), keep_text=cut or k + 1 < parts)
+        found = found.mapInArrow(search, f"doc_id long, text string, n_words long, spans {SPANS}, items array<string>")
+        if k + 1 < parts:
+            found = stored(found.select("doc_id", "text", "spans", "items"), "searched")
+    found = found.select("doc_id", "n_words", "spans", "items", "text")
+    return found.mapInArrow(cut_spans, found.schema) if cut else found.drop("text")
+
+
+def searcher(phrases: Phrases, keep_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the phrases found in each text to the spans and items of its row."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, words in column_words(batch.column(1), ALPHANUMERIC, lower=True, limit=SHARD_BYTES):
+                part = batch.slice(row, end - row)
                 which, at = shard_hits(words, phrases)
                 doc = np.searchsorted(words.first, at, side="right") - 1
                 order = np.argsort(doc, kind="stable")
                 which, at, doc = which[order], at[order], doc[order]
-                spans, names = [[] for _ in range(end - row)], [[] for _ in range(end - row)]
+                spans, names = ([known or [] for known in part.column(k).to_pylist()] for k in (2, 3))
                 bounds = np.append(np.flatnonzero(np.diff(doc, prepend=-1)), len(doc))
                 for a, b in zip(bounds, bounds[1:]):
-                    first = at[a:b] - words.first[doc[a]]
-                    spans[doc[a]] = merged_spans(first, first + phrases.lengths[which[a:b]])
+                    i, first = doc[a], at[a:b] - words.first[doc[a]]
+                    starts = np.append(first, [s["start"] for s in spans[i]]).astype(np.int64)
+                    stops = np.append(first + phrases.lengths[which[a:b]], [s["stop"] for s in spans[i]]).astype(np.int64)
+                    spans[i] = merged_spans(starts, stops)
                     own = phrases.item[np.isin(phrases.window, which[a:b])]
-                    names[doc[a]] = sorted({phrases.names[i] for i in own})
-                part = batch.slice(row, end - row)
-                columns = {"doc_id": part.column(0), "n_words": pa.array(words.counts()),
-                           "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
-                           "items": pa.array(names, pa.list_(pa.string()))}
-                if cut:
-                    columns["text"] = cleaned(part.column(1), words, spans)
-                yield pa.RecordBatch.from_pydict(columns)
-
-    def cleaned(column: pa.Array, words: Words, spans: list[list[dict]]) -> pa.Array:
-        out, at = column.to_pylist(), 0
-        for i, text in enumerate(out):
-            if spans[i]:
-                own = slice(words.first[i], words.first[i + 1])
-                out[i] = without_spans(text.encode(), words.starts[own] - at, words.ends[own] - at, spans[i])
-            at += len((text or "").encode())
-        return pa.array(out, pa.string())
-
-    return texts(docs, id_col, text_col).mapInArrow(search, HIT_SCHEMA + ", text string" * cut)
+                    names[i] = sorted({phrases.names[k] for k in own}.union(names[i]))
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part.column(0), "text": part.column(1) if keep_text else pa.nulls(end - row, pa.string()), "n_words": pa.array(words.counts()),
+                    "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
+                    "items": pa.array(names, pa.list_(pa.string()))})
+
+    return search
+
+
+def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the words of their spans."""
+    for batch in batches:
+        text, spans = batch.column("text").to_pylist(), batch.column("spans").to_pylist()
+        hit = [i for i, own in enumerate(spans) if own]
+        for row, _, words in column_words(pa.array([text[i] for i in hit], pa.string()), ALPHANUMERIC, limit=SHARD_BYTES):
+            raw = words.data.tobytes()
+            heads = np.append(0, np.cumsum([len(text[i].encode()) for i in hit[row:row + len(words.first) - 1]]))
+            for i, a, b, x, y in zip(hit[row:], words.first, words.first[1:], heads, heads[1:]):
+                text[i] = without_spans(raw[x:y], words.starts[a:b] - x, words.ends[a:b] - x, spans[i])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(text, pa.string())], names=batch.schema.names)
