@@ -14,7 +14,7 @@ from textweave.llm.fm_index import FMIndex
 from textweave.llm.tables import stored, texts
 from textweave.llm.words import ALPHANUMERIC, Words, column_words
 
-#: Text behind one FM-index. Hashing takes about 60 times as much memory for a short while.
+#: Text behind one FM-index.
 SHARD_BYTES = 2 << 20
 SPANS = "array<struct<start:int,stop:int>>"
 
@@ -118,16 +118,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, cut:
     found = texts(docs, id_col, text_col).select("doc_id", "text", F.lit(None).cast(SPANS).alias("spans"), F.lit(None).cast("array<string>").alias("items"))
     for k in range(parts):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == k).collect()
-        search = searcher(item_phrases([(r["item"], r["text"]) for r in part], window), keep_text=cut or k + 1 < parts)
+        search = searcher(item_phrases([(r["item"], r["text"]) for r in part], window), k + 1 < parts, cut)
         found = found.mapInArrow(search, f"doc_id long, text string, n_words long, spans {SPANS}, items array<string>")
         if k + 1 < parts:
             found = stored(found.select("doc_id", "text", "spans", "items"), "searched")
-    found = found.select("doc_id", "n_words", "spans", "items", "text")
-    return found.mapInArrow(cut_spans, found.schema) if cut else found.drop("text")
+    return found.select("doc_id", "n_words", "spans", "items", *["text"] * cut)
 
 
-def searcher(phrases: Phrases, keep_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds the phrases found in each text to the spans and items of its row."""
+def searcher(phrases: Phrases, more: bool, cut: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the phrases found in each text to the spans and items of its row. The text goes on as it
+    is if ``more`` phrases are to come; then it is cut, or left out without ``cut``."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, words in column_words(batch.column(1), ALPHANUMERIC, lower=True, limit=SHARD_BYTES):
@@ -145,22 +145,22 @@ def searcher(phrases: Phrases, keep_text: bool) -> Callable[[Iterator[pa.RecordB
                     spans[i] = merged_spans(starts, stops)
                     own = phrases.item[np.isin(phrases.window, which[a:b])]
                     names[i] = sorted({phrases.names[k] for k in own}.union(names[i]))
+                text = part.column(1) if more else cut_texts(part.column(1), words, spans) if cut else pa.nulls(end - row, pa.string())
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column(0), "text": part.column(1) if keep_text else pa.nulls(end - row, pa.string()), "n_words": pa.array(words.counts()),
+                    "doc_id": part.column(0), "text": text, "n_words": pa.array(words.counts()),
                     "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
                     "items": pa.array(names, pa.list_(pa.string()))})
 
     return search
 
 
-def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the words of their spans."""
-    for batch in batches:
-        text, spans = batch.column("text").to_pylist(), batch.column("spans").to_pylist()
-        hit = [i for i, own in enumerate(spans) if own]
-        for row, _, words in column_words(pa.array([text[i] for i in hit], pa.string()), ALPHANUMERIC, limit=SHARD_BYTES):
-            raw = words.data.tobytes()
-            heads = np.append(0, np.cumsum([len(text[i].encode()) for i in hit[row:row + len(words.first) - 1]]))
-            for i, a, b, x, y in zip(hit[row:], words.first, words.first[1:], heads, heads[1:]):
-                text[i] = without_spans(raw[x:y], words.starts[a:b] - x, words.ends[a:b] - x, spans[i])
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(text, pa.string())], names=batch.schema.names)
+def cut_texts(column: pa.Array, words: Words, spans: list[list[dict]]) -> pa.Array:
+    """The texts without the words of their spans."""
+    out, at = column.to_pylist(), 0
+    for i, text in enumerate(out):
+        raw = (text or "").encode()
+        if spans[i]:
+            own = slice(words.first[i], words.first[i + 1])
+            out[i] = without_spans(raw, words.starts[own] - at, words.ends[own] - at, spans[i])
+        at += len(raw)
+    return pa.array(out, pa.string())

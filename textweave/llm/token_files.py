@@ -21,7 +21,7 @@ FILE_SCHEMA = ("shard int, shard_start long, n_tokens long, digits int, doc_ids
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id",
-                      text_col: str = "text", slice_bytes: int = 4 << 20) -> None:
+                      text_col: str = "text", slice_bytes: int = 1 << 20) -> None:
     """Encode every text, add ``end_id`` to each and write the ids under ``path`` in
     ascending id order.
 

@@ -19,7 +19,8 @@ import pyarrow as pa
 MASK64 = (1 << 64) - 1
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
-SLICE_BYTES = 4 << 20
+#: Text that is hashed at once. Hashing takes about 60 times as much memory for a short while.
+SLICE_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
