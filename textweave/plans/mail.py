@@ -16,6 +16,7 @@ from textweave.functions.text import (normalize_address, sentences, topic_tokens
 from textweave.operators import graph as G
 from textweave.operators import messages as M
 from textweave.operators import text as TX
+from textweave.operators.search import TextIndex, ask, build_index
 from textweave.sources import files as RF
 from textweave.session import cut_lineage, run_folder
 from textweave.sources.tables import read_table
@@ -136,6 +137,20 @@ def split_sentences(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("sent_no", F.col("sent_no").cast("int"))
 
 
+def ask_mail_archive(spark: SparkSession, root: str,
+                     question: str = "Which server had the outage after the database backup?", k: int = 10) -> DataFrame:
+    """The k sentences of all mail that fit a question best, with the number of messages that
+    hold each and the first of them. To ask more than once, keep the index of ``mail_sentence_index``."""
+    found = ask(spark, mail_sentence_index(spark, root), question, k, text_col="sentence")
+    return found.select("rank", "sentence", "score", "n_messages", "email_id")
+
+
+def mail_sentence_index(spark: SparkSession, root: str) -> TextIndex:
+    """An index of the distinct sentences of all messages."""
+    held = split_sentences(spark, root).groupBy("sentence", "email_id").agg(F.lit(1).alias("one"))
+    return build_index(held.groupBy("sentence").agg(F.count("*").alias("n_messages"), F.min("email_id").alias("email_id")), "sentence")
+
+
 def token_stats(spark: SparkSession, root: str) -> DataFrame:
     """Word and punctuation tokens per message, and their mean over all messages."""
     counts = clean_messages(spark, root).select(

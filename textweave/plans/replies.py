@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textweave.functions.text import normalize_strip, plain_words, strip_ws
+from textweave.functions.text import normalize_strip, plain_words, sentences, strip_ws
+from textweave.operators.search import best_sentences
 from textweave.sources.tables import read_table
 
 CATEGORIES = ["account", "billing", "other", "technical"]
@@ -266,26 +267,13 @@ def classify_tickets(spark: SparkSession, root: str) -> DataFrame:
     return predict_labels(fit_text_classifier(train), t, "ticket_id")
 
 
-def answer_from_context(spark: SparkSession, root: str) -> DataFrame:
-    """Pick, for each document, the sentence that best answers a question asked of
-    it: the question is the document's first sentence, turned into its term set;
-    the answer is the later sentence with the highest TF-IDF cosine to it (ties to
-    the earlier sentence).  Sentence weights are as in the TF-IDF summary."""
-    from textweave.operators import summarize as S
-    docs = read_table(spark, root, "documents").select(F.col("doc_id"), F.col("text"))
-    sents = S.sentence_table(docs, "doc_id", "text")
-    w = S.tfidf_weights(sents, "doc_id")
-    q = w.filter(F.col("sent_no") == 0).select("doc_id", "term", F.col("w").alias("qw"))
-    cand = w.filter(F.col("sent_no") > 0)
-    sims = (cand.join(q, ["doc_id", "term"]).groupBy("doc_id", "sent_no")
-            .agg(F.sum(F.col("w") * F.col("qw")).alias("score")))
-    best = sims.groupBy("doc_id").agg(F.min_by(F.struct("sent_no", "score"),
-                                               F.struct(-F.round("score", 12), F.col("sent_no"))).alias("b"))
-    question = sents.filter(F.col("sent_no") == 0).select("doc_id", F.col("sentence").alias("question"))
-    return (best.join(sents, (best["doc_id"] == sents["doc_id"]) & (F.col("b.sent_no") == sents["sent_no"]))
-            .drop(sents["doc_id"]).join(question, "doc_id")
-            .select("doc_id", "question", F.col("b.sent_no").alias("sent_no"), F.col("sentence").alias("answer"),
-                    F.col("b.score").alias("score")))
+def answer_from_context(contexts: DataFrame, questions: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The sentence of each question's context that answers it best.
+
+    contexts: one text per id; questions: id and question, any number for each text.  Questions
+    without a term in common with their context have no row."""
+    sents = contexts.select(id_col, F.posexplode(sentences(text_col)).alias("sent_no", "sentence"))
+    return best_sentences(sents, questions, id_col)
 
 
 # Reference SQL over DuckDB views of the same tables, used by the tests.
