@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from textweave.functions.clean import clean_amount, clean_long_date, clean_number, dms_pair, has_long_date
 from textweave.operators import html as H
+from textweave.operators.chains import follow_chains
 from textweave.session import cut_lineage
 from textweave.sources import web
 from textweave.sources.tables import read_table
@@ -305,38 +306,19 @@ def page_tables(spark: SparkSession, root: str) -> DataFrame:
 def pagination_chain(spark: SparkSession, root: str, max_pages: int = 1000) -> DataFrame:
     """Follow next-page links from every first listing page through the stored pages.
 
-    A frontier join per step: each chain advances one page per round, keeps the
-    urls it has visited (a cycle guard, bounded by ``max_pages``) and stops at a
-    url with no stored page or no next link."""
+    Listing pages are those with book cards or quotes.  A chain stops at a url with no stored page,
+    without a next link, at a page it has visited, or after ``max_pages``."""
     latest = cut_lineage(latest_page_per_url(spark, root))
     nodes = cut_lineage(web.html_nodes(latest.select("page_id", "html")))
-    links = cut_lineage(listing_links_from(nodes, latest.select("page_id", "url")))
-    counts = (product_cards_from(nodes).groupBy("page_id").agg(F.count("*").alias("n"))
-              .unionByName(quote_records_from(nodes).groupBy("page_id").agg(F.count("*").alias("n")))
-              .groupBy("page_id").agg(F.sum("n").cast("bigint").alias("n_records")))
-    nexts = links.filter(F.col("kind") == "next").select("page_id", F.col("url").alias("next_url"))
-    pages = cut_lineage(latest.select("page_id", "url").join(nexts, "page_id", "left")
-                        .join(counts, "page_id", "left").na.fill({"n_records": 0}))
-    listing = links.select("page_id").distinct()
-    seeds = (pages.join(listing, "page_id", "left_semi")
-             .filter(F.col("url").endswith("page-1.html") | F.col("url").endswith("/page/1/")))
-    frontier = cut_lineage(seeds.select(F.col("url").alias("seed_url"), F.lit(1).alias("page_no"), "url",
-                                        "n_records", "next_url", F.array("url").alias("visited")))
-    out = [frontier]
-    for step in range(2, max_pages + 1):
-        cand = (frontier.filter(F.col("next_url").isNotNull() & ~F.array_contains("visited", F.col("next_url")))
-                .select("seed_url", "visited", F.col("next_url").alias("url")))
-        nxt = cut_lineage(cand.join(pages, "url").select(
-            "seed_url", F.lit(step).alias("page_no"), "url", "n_records", "next_url",
-            F.array_append("visited", F.col("url")).alias("visited")))
-        if nxt.limit(1).count() == 0:
-            break
-        out.append(nxt)
-        frontier = nxt
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result.select("seed_url", F.col("page_no").cast("int"), "url", "n_records")
+    nexts = (listing_links_from(nodes, latest.select("page_id", "url")).filter(F.col("kind") == "next")
+             .groupBy("page_id").agg(F.min("url").alias("next")))
+    counts = (product_cards_from(nodes).select("page_id").union(quote_records_from(nodes).select("page_id"))
+              .groupBy("page_id").agg(F.count("*").alias("n_records")))
+    pages = cut_lineage(latest.select("page_id", F.col("url").alias("node")).join(nexts, "page_id", "left").join(counts, "page_id", "left"))
+    seeds = pages.where(F.col("n_records").isNotNull() & (F.col("node").endswith("page-1.html") | F.col("node").endswith("/page/1/")))
+    way = follow_chains(seeds.select(F.col("node").alias("start")), pages.select("node", "next"), max_pages)
+    return way.join(pages, "node").select(F.col("start").alias("seed_url"), F.col("step").cast("int").alias("page_no"), F.col("node").alias("url"),
+                                          F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"))
 
 
 LATEST_PAGE_PER_URL_SQL = """

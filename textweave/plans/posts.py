@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from textweave.functions import patterns as P
 from textweave.functions.text import squeeze_text as squeeze
+from textweave.operators.chains import chain_roots
 from textweave.operators.table import top_k
 from textweave.sources.tables import read_table
 
@@ -49,6 +50,20 @@ def hashtags_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return hourly_hashtag_counts(original_posts(posts(spark, root)))
 
 
+def repost_cascades(spark: SparkSession, root: str) -> DataFrame:
+    """How far each reposted original spread: its direct and indirect reposts, their distinct
+    authors and the longest chain of reposts.
+
+    A repost of a post that is not stored counts as an original; reposts in a circle are left out."""
+    p = posts(spark, root).select("post_id", "user_name", "repost_of")
+    found = chain_roots(p.select(F.col("post_id").alias("node"), F.col("repost_of").alias("next"))).where("depth > 0")
+    authors = p.select(F.col("post_id").alias("node"), F.col("user_name").alias("by"))
+    spread = found.join(authors, "node").groupBy("root", "by").agg(F.count("*").alias("n"), F.max("depth").alias("depth"))
+    spread = spread.groupBy("root").agg(F.sum("n").alias("n_reposts"), F.count("by").alias("n_users"), F.max("depth").cast("int").alias("depth"))
+    return (spread.join(p.withColumnRenamed("post_id", "root"), "root")
+            .select(F.col("root").alias("post_id"), "user_name", "n_reposts", "n_users", "depth"))
+
+
 CONTACT_KINDS = [("email", P.EMAIL), ("url", P.URL), ("date", P.SLASH_DATE), ("ipv4", P.IPV4), ("phone", P.PHONE)]
 
 
