@@ -154,3 +154,11 @@ def test_facts_follow_section_headings(spark):
     got = pages.infobox_facts(table).first()
     assert (got["area_km2"], got["water_pct"], got["population"], got["density"]) == (1200.5, 3.5, 50.0, 7.0)
     assert got["gdp_usd"] == 10.0 and got["last_event_date"] is None
+
+
+def test_unclosed_cells_and_nested_tables(spark):
+    """Invented table: a new row ends the open cell and its row; the cells of a nested table count for the row around it."""
+    html = ('<table class="infobox"><tr><th>Area<tr><td>total<td>5 km<tr><td><table><tr><td>in<td>ner</table><td>out</table>')
+    nodes = web.html_nodes(spark.createDataFrame([(1, html)], "page_id long, html string"))
+    got = [(r.row_text, r.label, r.value) for r in pages.infobox_rows_from(nodes).orderBy("row_no").collect()]
+    assert got == [("area", None, None), ("total5 km", "total", "5 km"), ("innerout", "inner", "in"), ("inner", "in", "ner")]

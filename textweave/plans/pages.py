@@ -43,14 +43,14 @@ def _nodes(spark, root) -> DataFrame:
 
 def infobox_rows_from(nodes: DataFrame) -> DataFrame:
     """Rows of each page's first infobox table, nested rows included, with the row
-    text and the first two cells as lower-case label and value."""
+    text and the first two cells, nested cells included, as lower-case label and value."""
     box = H.first_per(H.elements(nodes, "table", "infobox").select("page_id", "node_id"), ["page_id"])
     rows = H.within(box.select("page_id", F.col("node_id").alias("anc_id")),
                     H.elements(nodes, "tr").select("page_id", "node_id", "path", "text"))
     rows = H.numbered(rows, ["page_id"], "row_no")
-    cells = H.elements(nodes).filter(F.col("tag").isin("th", "td")).select(
-        "page_id", F.col("parent_id").alias("tr_id"), "node_id", "text")
-    cells = H.numbered(cells, ["page_id", "tr_id"], "cell_no")
+    cells = H.elements(nodes).filter(F.col("tag").isin("th", "td")).select("page_id", "node_id", "path", "text")
+    owners = rows.select("page_id", F.col("node_id").alias("anc_id"), F.col("node_id").alias("tr_id"))
+    cells = H.numbered(H.within(owners, cells, ["tr_id"]), ["page_id", "tr_id"], "cell_no")
     first_two = (cells.filter(F.col("cell_no") < 2).groupBy("page_id", "tr_id")
                  .agg(F.count("*").alias("n"),
                       F.max(F.when(F.col("cell_no") == 0, F.col("text"))).alias("c0"),

@@ -81,13 +81,15 @@ class _NodeBuilder(HTMLParser):
     def _implied_close(self, tag):
         if tag in CLOSES_P or tag in SAME_FAMILY:
             family = SAME_FAMILY.get(tag, set())
+            outermost = None
             for i in range(len(self.stack) - 1, -1, -1):
                 t = self.stack[i][6]
                 if t in family or (tag in CLOSES_P and t == "p"):
-                    self._close_to(i)
-                    return
-                if t in SCOPE or (family and t in {"table"}):
-                    return
+                    outermost = i
+                elif t in SCOPE:
+                    break
+            if outermost is not None:
+                self._close_to(outermost)
 
     def handle_starttag(self, tag, attrs):
         self._implied_close(tag)
