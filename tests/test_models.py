@@ -5,7 +5,6 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from textweave.operators import lexicons as LX
 from textweave.operators import sentiment as SN
 from textweave.plans import analysis, mail, replies
 
@@ -46,13 +45,10 @@ def test_sweep_covers_one_to_nine_topics(spark, small_root):
 
 
 def test_sentiment_rules(spark):
-    # Made-up sentences for the test.
-    docs = spark.createDataFrame([(1, "a good day"), (2, "not good"), (3, "very good"), (4, "nothing here"),
+    """Made-up sentences and lexicon."""
+    docs = spark.createDataFrame([(1, "a good day"), (2, "not good"), (3, "VERY good"), (4, "nothing here"),
                                   (5, None), (6, "good and bad")], "id long, text string")
-    got = {r["id"]: (round(r["polarity"], 6), round(r["subjectivity"], 6)) for r in
-           SN.sentiment_scores(docs, "id", "text", LX.sentiment_lexicon(spark), LX.modifier_table(spark)).collect()}
-    assert got[1] == (0.7, 0.6)
-    assert got[2] == (-0.35, 0.6)
-    assert got[3] == (round(min(1.0, 0.7 * 1.3), 6), round(0.6 * 1.3, 6))
-    assert got[4] == (0.0, 0.0) and got[5] == (0.0, 0.0)
-    assert got[6] == (0.0, round((0.6 + 0.67) / 2, 6))
+    lexicon = spark.createDataFrame([("good", 0.7, 0.6, None), ("bad", -0.7, 0.7, None), ("very", None, None, 1.3)],
+                                    "word string, polarity double, subjectivity double, intensity double")
+    got = {r["id"]: (round(r["polarity"], 6), round(r["subjectivity"], 6)) for r in SN.sentiment_scores(docs, "id", "text", lexicon).collect()}
+    assert got == {1: (0.7, 0.6), 2: (-0.35, 0.6), 3: (0.91, 0.78), 4: (0.0, 0.0), 5: (0.0, 0.0), 6: (0.0, 0.65)}

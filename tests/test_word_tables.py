@@ -28,8 +28,8 @@ def test_tag_tokens_prefers_known_then_suffix_then_default(spark):
     tokens = spark.createDataFrame([(1, 0, "running"), (1, 1, "ing"), (1, 2, "quickly"), (1, 3, "table"),
                                     (2, 0, "read"), (2, 1, "read")], "doc long, pos int, token string")
     # Two taggings of "read": the more frequent one wins.
-    tagged = spark.createDataFrame([("read", "VB"), ("read", "VBD"), ("read", "VBD"), ("Table", "NN")],
-                                   "word string, tag string")
+    tagged = spark.createDataFrame([("read", "VB", 3), ("read", "VBD", 2), ("read", "VBD", 2), ("Table", "NN", 1)],
+                                   "word string, tag string, n_seen long")
     suffixes = spark.createDataFrame([("ing", "VBG"), ("ly", "RB"), ("g", "XX")], "suffix string, tag string")
     got = {(r["doc"], r["pos"]): r["tag"] for r in TX.tag_tokens(tokens, tagged, suffixes, default_tag="NN").collect()}
     assert got == {(1, 0): "VBG", (1, 1): "XX", (1, 2): "RB", (1, 3): "NN", (2, 0): "VBD", (2, 1): "VBD"}

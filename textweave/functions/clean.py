@@ -164,4 +164,4 @@ def email_domain(c) -> Column:
 
 def age_years(birth, as_of) -> Column:
     """Whole years between two dates, by days over 365.25, truncated."""
-    return F.floor(F.datediff(col_of(as_of), col_of(birth)) / 365.25).cast("int")
+    return (F.datediff(col_of(as_of), col_of(birth)) / 365.25).cast("int")

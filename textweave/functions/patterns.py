@@ -78,6 +78,11 @@ def extract_numbers(c) -> Column:
     return find_all(c, NUMBER)
 
 
+# A whole run of digits with single dots or commas inside, and no word character on either side.
+_AMOUNT = r"(?<![\p{L}\p{N}_])(?<![0-9][.,])[0-9]++(?:[.,][0-9]++)*+(?![\p{L}\p{N}_])"
+MONEY = rf"[$€£] ?{_AMOUNT}|{_AMOUNT} ?[$€£]"
+
+
 def extract_after_prefix(c, term: str) -> Column:
     """Occurrences of ``term`` (a regex) only where a digit comes right before it."""
     return find_all(c, r"(?<=\d)(?:" + term + ")")

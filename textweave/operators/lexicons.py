@@ -5,22 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Sentiment lexicon: word, polarity in [-1, 1], subjectivity in [0, 1].
-SENTIMENT_WORDS = [
-    ("excellent", 1.0, 1.0), ("wonderful", 1.0, 1.0), ("great", 0.8, 0.75), ("good", 0.7, 0.6),
-    ("happy", 0.8, 1.0), ("glad", 0.5, 1.0), ("helpful", 0.6, 0.5), ("smooth", 0.4, 0.6),
-    ("thanks", 0.3, 0.2), ("nice", 0.6, 1.0), ("love", 0.5, 0.6), ("fast", 0.2, 0.6),
-    ("bad", -0.7, 0.67), ("poor", -0.4, 0.6), ("awful", -1.0, 1.0), ("terrible", -1.0, 1.0),
-    ("angry", -0.5, 1.0), ("disappointed", -0.75, 0.75), ("slow", -0.3, 0.4), ("broken", -0.4, 0.4),
-    ("late", -0.3, 0.6), ("hate", -0.8, 0.9), ("worst", -1.0, 1.0), ("best", 1.0, 0.3),
-]
-
-# Words that scale the next word's scores, and their factors.
-INTENSIFIERS = [("very", 1.3), ("extremely", 1.5), ("really", 1.2), ("quite", 1.1), ("so", 1.2)]
-
-# Words that flip and damp the next word's polarity.
-NEGATIONS = ["not", "never", "no"]
-
 # Suffix rules for stemming: suffix, replacement, shortest stem kept.
 SUFFIX_RULES = [
     ("ations", "ate", 2), ("ation", "ate", 2), ("ings", "", 3), ("ing", "", 3), ("edly", "", 3),
@@ -28,24 +12,6 @@ SUFFIX_RULES = [
     ("ness", "", 3), ("tion", "t", 3),
 ]
 
-# Suffix-to-tag rules for part-of-speech guessing.
-SUFFIX_TAGS = [
-    ("ing", "VBG"), ("ed", "VBD"), ("ly", "RB"), ("tion", "NN"), ("ment", "NN"), ("ness", "NN"),
-    ("ful", "JJ"), ("ous", "JJ"), ("ive", "JJ"), ("able", "JJ"), ("s", "NNS"),
-]
-
-# A small tagged word list: word, tag.
-TAGGED_WORDS = [
-    ("the", "DT"), ("a", "DT"), ("this", "DT"), ("that", "DT"), ("we", "PRP"), ("our", "PRP$"),
-    ("will", "MD"), ("can", "MD"), ("should", "MD"), ("is", "VBZ"), ("please", "VB"),
-    ("deploy", "VB"), ("patch", "NN"), ("server", "NN"), ("team", "NN"), ("week", "NN"),
-    ("today", "NN"), ("meeting", "NN"), ("incident", "NN"), ("backup", "NN"), ("login", "NN"),
-    ("good", "JJ"), ("bad", "JJ"), ("great", "JJ"), ("poor", "JJ"), ("slow", "JJ"), ("happy", "JJ"),
-    ("excellent", "JJ"), ("terrible", "JJ"), ("awful", "JJ"), ("broken", "JJ"), ("next", "JJ"),
-    ("with", "IN"), ("for", "IN"), ("about", "IN"), ("at", "IN"), ("on", "IN"), ("by", "IN"),
-    ("not", "RB"), ("very", "RB"), ("thanks", "NNS"),
-]
-
 # Forms and their dictionary lemmas.
 LEMMAS = [
     ("meetings", "meeting"), ("servers", "server"), ("patches", "patch"), ("incidents", "incident"),
@@ -57,12 +23,3 @@ LEMMAS = [
 
 def table(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
-
-
-def sentiment_lexicon(spark: SparkSession) -> DataFrame:
-    return table(spark, SENTIMENT_WORDS, "word string, polarity double, subjectivity double")
-
-
-def modifier_table(spark: SparkSession) -> DataFrame:
-    rows = [(w, f, False) for w, f in INTENSIFIERS] + [(w, 1.0, True) for w in NEGATIONS]
-    return table(spark, rows, "word string, factor double, negate boolean")

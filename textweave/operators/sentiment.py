@@ -7,8 +7,8 @@ clipped to [-1, 1], and its subjectivity the clipped mean in [0, 1]; 0 with no h
 The lexicon is only as good as the table passed in.
 
 Words are paired with their predecessor inside each row (array functions), then
-joined to the two word tables (broadcast by the planner when they are small, as the
-default ones are), so the only large shuffle is the final per-document aggregation.
+joined to the word table (broadcast by the planner when it is small), so the only large
+shuffle is the final per-document aggregation.
 """
 
 from __future__ import annotations
@@ -17,21 +17,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+NEGATIONS = ("not", "never", "no")
+
+
 def sentiment_scores(docs: DataFrame, id_col: str, text_col: str, lexicon: DataFrame,
-                     modifiers: DataFrame) -> DataFrame:
-    """(id, polarity, subjectivity) for every document."""
+                     negations: tuple[str, ...] = NEGATIONS) -> DataFrame:
+    """(id, polarity, subjectivity) for every document.
+
+    lexicon: lower-case word, polarity and subjectivity of opinion words, and intensity: the factor by which
+    the word scales the next one."""
     words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(r"[\p{L}']+"), 0)
     prev = F.concat(F.array(F.lit("")), F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))))
     pairs = docs.select(id_col, F.explode(F.arrays_zip(words.alias("w"), prev.alias("p"))).alias("z")) \
         .select(id_col, F.col("z.w").alias("word"), F.col("z.p").alias("prev"))
-    # The word tables are joined on equality; the planner broadcasts them when their
-    # measured size is under the broadcast threshold and shuffles otherwise.
-    lex = lexicon.select("word", "polarity", "subjectivity")
-    mods = modifiers.select(F.col("word").alias("prev"), "factor", "negate")
-    hits = pairs.join(lex, "word").join(mods, "prev", "left")
+    lex = lexicon.where("polarity is not null").select("word", "polarity", "subjectivity")
+    mods = lexicon.where("intensity is not null").select(F.col("word").alias("prev"), F.col("intensity").alias("factor"))
+    hits = pairs.join(lex, "word").join(mods, "prev", "left").withColumn("negate", F.col("prev").isin(*negations))
     factor = F.coalesce("factor", F.lit(1.0))
-    pol = F.when(F.coalesce("negate", F.lit(False)), F.col("polarity") * -0.5).otherwise(F.col("polarity") * factor)
-    subj = F.col("subjectivity") * F.when(F.coalesce("negate", F.lit(False)), F.lit(1.0)).otherwise(factor)
+    pol = F.when(F.col("negate"), F.col("polarity") * -0.5).otherwise(F.col("polarity") * factor)
+    subj = F.col("subjectivity") * F.when(F.col("negate"), F.lit(1.0)).otherwise(factor)
     agg = hits.groupBy(id_col).agg(F.avg(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pol))).alias("__p"),
                                    F.avg(F.greatest(F.lit(0.0), F.least(F.lit(1.0), subj))).alias("__s"))
     return docs.select(id_col).join(agg, id_col, "left").select(

@@ -186,19 +186,26 @@ def describe_numeric(df: DataFrame, columns) -> DataFrame:
 
 
 def describe_strings(df: DataFrame, columns) -> DataFrame:
-    """Per string column: count, distinct values, the most frequent value (smallest on
-    a tie) and its frequency."""
+    """Per string column: count of filled values, distinct values (n_unique), the most frequent
+    value (smallest on a tie) and its frequency; null and null without a filled value.
+
+    Values are counted by a 128-bit hash, so long texts are no shuffle keys. Only those that may be
+    the most frequent one are then compared as text."""
     _check_columns(df, columns)
-    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"),
-                                                  quoted(c).cast("string").alias("value"))
-                                         for c in columns])).alias("kv")).select("kv.*")
-    freq = long.filter(F.col("value").isNotNull()).groupBy("column", "value").count()
-    return freq.groupBy("column").agg(
-        F.sum("count").alias("count"),
-        F.count("value").alias("unique"),
-        F.min_by("value", F.struct(-F.col("count"), F.col("value"))).alias("top"),
-        F.max("count").alias("freq"),
-    )
+    value = F.col("kv.value")
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), quoted(c).cast("string").alias("value"))
+                                           for c in columns])).alias("kv")).where(value.isNotNull()).select(
+        "kv.*", F.xxhash64(value).alias("h1"), F.xxhash64(F.lit(1), value).alias("h2"))
+    counts = cut_lineage(values.groupBy("column", "h1", "h2").agg(F.count("*").alias("n")))
+    sums = cut_lineage(counts.groupBy("column").agg(F.sum("n").alias("count"), F.count("*").alias("n_unique"), F.max("n").alias("freq")))
+    # Where no value repeats, all are the most frequent ones and none has to be looked up.
+    single = F.broadcast(sums.where("freq = 1").select("column"))
+    tied = counts.join(F.broadcast(sums.where("freq > 1").select("column", F.col("freq").alias("n"))), ["column", "n"])
+    candidates = values.join(single, "column", "left_semi").union(values.join(tied, ["column", "h1", "h2"], "left_semi").select(values.columns))
+    top = candidates.groupBy("column").agg(F.min("value").alias("top"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    return (names.join(sums, "column", "left").join(top, "column", "left")
+            .select("column", F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("n_unique", F.lit(0)).alias("n_unique"), "top", "freq"))
 
 
 def simple_type_name(dt: T.DataType) -> str:

@@ -94,10 +94,10 @@ def lemmatize(tokens: DataFrame, lemmas: DataFrame, token_col: str = "token",
 
 def tag_tokens(tokens: DataFrame, tagged: DataFrame, suffix_tags: DataFrame,
                default_tag: str = "NN", token_col: str = "token") -> DataFrame:
-    """A part-of-speech tag per token: the most frequent tag of the word in a
-    caller's tagged table (smallest tag on a tie), else the tag of the longest
+    """A part-of-speech tag per token: the tag that a ``(word, tag, n_seen)`` table has seen
+    most often for the word (smallest tag on a tie), else the tag of the longest
     matching suffix rule, else ``default_tag``."""
-    known = (tagged.groupBy(F.lower("word").alias("__w"), "tag").agg(F.count("*").alias("__n"))
+    known = (tagged.groupBy(F.lower("word").alias("__w"), "tag").agg(F.sum("n_seen").alias("__n"))
              .groupBy("__w").agg(F.min_by("tag", F.struct(-F.col("__n"), F.col("tag"))).alias("__known")))
     vocab = tokens.select(F.col(token_col).alias("__w")).distinct()
     ends = vocab.select("__w", F.explode(term_suffixes("__w")).alias("suffix"))

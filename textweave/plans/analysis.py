@@ -17,6 +17,7 @@ from textweave.operators import topics as TP
 from textweave.plans import mail
 from textweave.plans.posts import posts
 from textweave.session import cut_lineage
+from textweave.sources.tables import read_table
 
 # ---------------------------------------------------------------- sentiment
 
@@ -24,7 +25,7 @@ from textweave.session import cut_lineage
 def mail_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Polarity, subjectivity and a positive / neutral / negative label per message."""
     m = mail.clean_messages(spark, root)
-    s = SN.sentiment_scores(m, "email_id", "text", LX.sentiment_lexicon(spark), LX.modifier_table(spark))
+    s = SN.sentiment_scores(m, "email_id", "text", read_table(spark, root, "sentiment_lexicon"))
     return s.withColumn("label", SN.sentiment_label("polarity"))
 
 
@@ -158,8 +159,7 @@ def tag_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Part-of-speech tag per message token from the tagged word list, suffix rules
     and a default noun tag."""
     tokens = mail.mail_topic_tokens(spark, root)
-    tagged = LX.table(spark, LX.TAGGED_WORDS, "word string, tag string")
-    rules = LX.table(spark, LX.SUFFIX_TAGS, "suffix string, tag string")
+    tagged, rules = read_table(spark, root, "tagged_words"), read_table(spark, root, "tag_suffixes")
     return TX.tag_tokens(tokens, tagged, rules).select("email_id", "pos", "token", "tag")
 
 
@@ -182,8 +182,7 @@ def style_profile(spark: SparkSession, root: str) -> DataFrame:
     p = posts(spark, root).select("user_name", "post_id", "text")
     words = p.select("user_name", "post_id",
                      F.posexplode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("pos", "token"))
-    tagged = LX.table(spark, LX.TAGGED_WORDS, "word string, tag string")
-    rules = LX.table(spark, LX.SUFFIX_TAGS, "suffix string, tag string")
+    tagged, rules = read_table(spark, root, "tagged_words"), read_table(spark, root, "tag_suffixes")
     t = TX.tag_tokens(words, tagged, rules)
     return t.groupBy("user_name").agg(
         F.count("*").cast("bigint").alias("n_tokens"),

@@ -17,6 +17,7 @@ from textweave.operators import graph as G
 from textweave.operators import messages as M
 from textweave.operators import text as TX
 from textweave.operators.search import TextIndex, ask, build_index
+from textweave.operators.table import describe_strings
 from textweave.sources import files as RF
 from textweave.session import cut_lineage, run_folder
 from textweave.sources.tables import read_table
@@ -137,6 +138,11 @@ def split_sentences(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("sent_no", F.col("sent_no").cast("int"))
 
 
+def mail_text_profile(spark: SparkSession, root: str) -> DataFrame:
+    """What the text columns of the raw mail export hold: filled and distinct values, and the most frequent one."""
+    return describe_strings(read_table(spark, root, "mail_messages"), ["date", "sender", "recipients", "cc", "subject", "body"])
+
+
 def ask_mail_archive(spark: SparkSession, root: str,
                      question: str = "Which server had the outage after the database backup?", k: int = 10) -> DataFrame:
     """The k sentences of all mail that fit a question best, with the number of messages that
@@ -343,3 +349,9 @@ REMOVE_STOPWORDS_SQL = """
 WITH t AS ({tokens}), s AS ({stops})
 SELECT email_id, pos, token FROM t WHERE token NOT IN (SELECT word FROM s WHERE word IS NOT NULL)
 """.replace("{tokens}", MAIL_TOPIC_TOKENS_SQL).replace("{stops}", _STOP_WORDS_SQL)
+
+MAIL_TEXT_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS "column", count({c}) AS count, count(DISTINCT {c}) AS n_unique,
+       (SELECT {c} FROM mail_messages WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top,
+       (SELECT count(*) FROM mail_messages WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC LIMIT 1) AS freq
+FROM mail_messages""" for c in ("date", "sender", "recipients", "cc", "subject", "body"))

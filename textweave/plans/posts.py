@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textweave.functions import patterns as P
+from textweave.functions.clean import age_years, clean_price
 from textweave.functions.text import squeeze_text as squeeze
 from textweave.operators.chains import chain_roots
+from textweave.operators.sentiment import sentiment_label, sentiment_scores
 from textweave.operators.table import top_k
 from textweave.sources.tables import read_table
 
@@ -50,6 +52,34 @@ def hashtags_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return hourly_hashtag_counts(original_posts(posts(spark, root)))
 
 
+def post_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Money amounts in posts: the currency sign and the number, null if it can't be read."""
+    found = matches_table(posts(spark, root), "post_id", F.col("text"), P.MONEY, "found")
+    return found.select("post_id", "pos", F.regexp_extract("found", "[$€£]", 0).alias("currency"),
+                        clean_price(F.regexp_extract("found", "[0-9.,]+", 0)).alias("amount"))
+
+
+def signup_cohorts(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Accounts by the year they signed up: their number, mean age in whole years on a day, and how many
+    of them post and how much."""
+    written = posts(spark, root).groupBy("user_name").agg(F.count("*").alias("n"))
+    accounts = read_table(spark, root, "account_profiles").join(written, "user_name", "left")
+    return accounts.groupBy(F.year("signup_date").alias("signup_year")).agg(
+        F.count("*").alias("n_accounts"), F.avg(age_years("signup_date", F.lit(as_of).cast("date"))).alias("mean_age"),
+        F.count("n").alias("n_active"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_posts"))
+
+
+def trend_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """What original posts on each trend express from day to day: their number, mean polarity and
+    the shares of positive and negative ones."""
+    p = original_posts(posts(spark, root)).where("trend is not null")
+    scores = sentiment_scores(p, "post_id", "text", read_table(spark, root, "sentiment_lexicon"))
+    share = lambda label: F.avg((sentiment_label("polarity") == label).cast("int"))
+    return (p.select("post_id", "trend", F.to_date("created_at").alias("day")).join(scores, "post_id").groupBy("trend", "day")
+            .agg(F.count("*").alias("n_posts"), F.avg("polarity").alias("mean_polarity"),
+                 share("positive").alias("positive_share"), share("negative").alias("negative_share")))
+
+
 def repost_cascades(spark: SparkSession, root: str) -> DataFrame:
     """How far each reposted original spread: its direct and indirect reposts, their distinct
     authors and the longest chain of reposts.
@@ -264,3 +294,10 @@ SELECT post_id, pos, host, CASE WHEN tld <> '' THEN regexp_extract(host, '^(.*)\
        CASE WHEN tld <> '' THEN tld END AS tld
 FROM t
 """.replace("{posts}", POSTS_SQL)
+
+SIGNUP_COHORTS_SQL = """
+WITH p AS (SELECT user_name, count(DISTINCT post_id) AS n FROM social_posts GROUP BY user_name)
+SELECT year(signup_date)::INT AS signup_year, count(*) AS n_accounts,
+       avg(trunc((DATE '2025-01-01' - signup_date) / 365.25)) AS mean_age, count(n) AS n_active, coalesce(sum(n), 0)::BIGINT AS n_posts
+FROM account_profiles LEFT JOIN p USING (user_name) GROUP BY 1
+"""

@@ -22,8 +22,8 @@ REPLY_FIELDS = ["mensaje", "categoria", "prioridad", "requiere_revision_humana",
 def validate(replies: DataFrame) -> DataFrame:
     """Per reply: whether it is one JSON object with the five required fields of the
     right types and allowed values, the first failing reason ('null', 'not_json',
-    'missing_field', 'bad_type', 'bad_value'), and the parsed category and priority
-    when valid.  Parsing is Spark's variant type, so a reply is parsed once."""
+    'missing_field', 'bad_type', 'bad_value'), and the parsed category, priority and wish for a
+    person's review when valid.  Parsing is Spark's variant type, so a reply is parsed once."""
     # As the only element of an array, a reply with anything after its object doesn't parse.
     alone = F.try_parse_json(F.concat(F.lit("["), F.col("reply_text"), F.lit("]")))
     v = F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
@@ -43,22 +43,23 @@ def validate(replies: DataFrame) -> DataFrame:
         "reply_id", "ticket_id", "variant", F.col("reply_text"), v.alias("__v"), is_obj.alias("__obj"),
         *[F.when(F.try_variant_get(v, f"$.{f}", "variant").isNotNull(), kinds[f]).alias(f"__p_{f}")
           for f in REPLY_FIELDS],
-        cat.alias("__cat"), pri.alias("__pri"))
+        cat.alias("__cat"), pri.alias("__pri"), F.try_variant_get(v, "$.requiere_revision_humana", "boolean").alias("__review"))
     bad_value = ~F.col("__cat").isin(*CATEGORIES) | ~F.col("__pri").isin(*PRIORITIES)
     reason = (F.when(F.col("reply_text").isNull(), F.lit("null"))
               .when(F.col("__v").isNull() | ~F.col("__obj"), F.lit("not_json"))
               .when(missing, F.lit("missing_field"))
               .when(bad_type, F.lit("bad_type"))
               .when(bad_value, F.lit("bad_value")))
-    out = staged.select("reply_id", "ticket_id", "variant", reason.alias("reason"), "__cat", "__pri")
+    out = staged.select("reply_id", "ticket_id", "variant", reason.alias("reason"), "__cat", "__pri", "__review")
     return out.select("reply_id", "ticket_id", "variant", F.col("reason").isNull().alias("valid"), "reason",
                       F.when(F.col("reason").isNull(), F.col("__cat")).alias("category"),
-                      F.when(F.col("reason").isNull(), F.col("__pri")).alias("priority"))
+                      F.when(F.col("reason").isNull(), F.col("__pri")).alias("priority"),
+                      F.when(F.col("reason").isNull(), F.col("__review")).alias("asks_review"))
 
 
 def validate_replies(spark: SparkSession, root: str) -> DataFrame:
     """Validity, first failure reason and parsed labels of every model reply."""
-    return validate(read_table(spark, root, "model_replies")).drop("variant")
+    return validate(read_table(spark, root, "model_replies")).drop("variant", "asks_review")
 
 
 def reply_failure_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -267,6 +268,45 @@ def classify_tickets(spark: SparkSession, root: str) -> DataFrame:
     return predict_labels(fit_text_classifier(train), t, "ticket_id")
 
 
+def most_frequent(column: str, values: list[str]) -> Column:
+    """Aggregate: the value found most often, the smaller one on a tie; null if none is found."""
+    counts = [F.struct((-F.count_if(F.col(column) == v)).alias("n"), F.lit(v).alias("value")) for v in values]
+    best = F.array_min(F.array(*counts))
+    return F.when(best["n"] < 0, best["value"])
+
+
+def ticket_triage(spark: SparkSession, root: str) -> DataFrame:
+    """Where every support ticket goes: category and priority from its own label or, without one, from
+    most of the model's valid replies, and whether a person must look at it: because one of the two
+    is unknown or a reply asks for it."""
+    valid = validate(read_table(spark, root, "model_replies")).where("valid")
+    voted = valid.groupBy("ticket_id").agg(
+        most_frequent("category", CATEGORIES).alias("voted_category"), most_frequent("priority", PRIORITIES).alias("voted_priority"),
+        F.count("*").alias("n_valid"), F.bool_or("asks_review").alias("asks_review"))
+    t = read_table(spark, root, "support_tickets").select("ticket_id", "category", "priority").join(voted, "ticket_id", "left")
+    category, priority = F.coalesce("category", "voted_category"), F.coalesce("priority", "voted_priority")
+    return t.select("ticket_id", category.alias("category"), priority.alias("priority"),
+                    F.when(F.col("category").isNotNull(), "label").when(F.col("voted_category").isNotNull(), "model").otherwise("none").alias("source"),
+                    F.coalesce("n_valid", F.lit(0)).cast("long").alias("n_valid"),
+                    (category.isNull() | priority.isNull() | F.coalesce("asks_review", F.lit(False))).alias("needs_review"))
+
+
+def reply_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well each prompt variant classifies tickets: precision, recall and F1 per category
+    and the variant's accuracy, over valid replies to tickets that people have labelled."""
+    labels = read_table(spark, root, "support_tickets").where("category is not null").select("ticket_id", F.col("category").alias("label"))
+    valid = validate(read_table(spark, root, "model_replies")).where("valid").select("ticket_id", "variant", F.col("category").alias("given"))
+    pairs = valid.join(labels, "ticket_id").groupBy("variant", "label", "given").agg(F.count("*").alias("n"))
+    total = pairs.groupBy("variant").agg((F.sum(F.when(F.col("label") == F.col("given"), F.col("n")).otherwise(0)) / F.sum("n")).alias("accuracy"))
+    count = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    true, given = F.col("label") == F.col("category"), F.col("given") == F.col("category")
+    counts = (pairs.select("*", F.explode(F.array_distinct(F.array("label", "given"))).alias("category")).groupBy("variant", "category")
+              .agg(count(true).alias("n_true"), count(given).alias("n_predicted"), count(true & given).alias("n_right")))
+    return counts.join(total, "variant").select(
+        "variant", "category", "n_true", "n_predicted", "n_right", F.try_divide("n_right", "n_predicted").alias("precision"),
+        F.try_divide("n_right", "n_true").alias("recall"), (2 * F.col("n_right") / (F.col("n_true") + F.col("n_predicted"))).alias("f1"), "accuracy")
+
+
 def answer_from_context(contexts: DataFrame, questions: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The sentence of each question's context that answers it best.
 
@@ -397,3 +437,31 @@ SELECT s.ticket_id,
          chr(1) || 'b' || chr(1), b.examples), chr(1) || 'c' || chr(1), coalesce(s.text, '')) AS prompt
 FROM support_tickets s CROSS JOIN b CROSS JOIN t WHERE s.category IS NULL
 """
+
+TICKET_TRIAGE_SQL = """
+WITH v AS (
+  SELECT t.*, (trim(r.reply_text)::JSON ->> '$.requiere_revision_humana')::BOOLEAN AS review
+  FROM ({validated}) t JOIN model_replies r USING (reply_id) WHERE valid),
+c AS (SELECT ticket_id, category, count(*) AS n FROM v GROUP BY ALL),
+p AS (SELECT ticket_id, priority, count(*) AS n FROM v GROUP BY ALL),
+bc AS (SELECT DISTINCT ON (ticket_id) ticket_id, category FROM c ORDER BY ticket_id, n DESC, category),
+bp AS (SELECT DISTINCT ON (ticket_id) ticket_id, priority FROM p ORDER BY ticket_id, n DESC, priority),
+a AS (SELECT ticket_id, count(*) AS n, bool_or(review) AS review FROM v GROUP BY ticket_id)
+SELECT t.ticket_id, coalesce(t.category, bc.category) AS category, coalesce(t.priority, bp.priority) AS priority,
+       CASE WHEN t.category IS NOT NULL THEN 'label' WHEN bc.category IS NOT NULL THEN 'model' ELSE 'none' END AS source,
+       coalesce(a.n, 0) AS n_valid,
+       coalesce(t.category, bc.category) IS NULL OR coalesce(t.priority, bp.priority) IS NULL OR coalesce(a.review, false) AS needs_review
+FROM support_tickets t LEFT JOIN bc USING (ticket_id) LEFT JOIN bp USING (ticket_id) LEFT JOIN a USING (ticket_id)
+""".replace("{validated}", _VALIDATED_SQL)
+
+REPLY_ACCURACY_SQL = """
+WITH j AS (
+  SELECT v.variant, t.category AS label, v.category AS given FROM ({validated}) v JOIN support_tickets t USING (ticket_id)
+  WHERE valid AND t.category IS NOT NULL),
+k AS (SELECT variant, label AS category FROM j UNION SELECT variant, given FROM j),
+n AS (SELECT k.variant, k.category, count(*) FILTER (label = k.category) AS n_true, count(*) FILTER (given = k.category) AS n_predicted,
+             count(*) FILTER (label = k.category AND given = k.category) AS n_right, avg((label = given)::INT) AS accuracy
+      FROM k JOIN j ON k.variant = j.variant GROUP BY ALL)
+SELECT variant, category, n_true, n_predicted, n_right, n_right / nullif(n_predicted, 0) AS precision,
+       n_right / nullif(n_true, 0) AS recall, 2 * n_right / (n_true + n_predicted) AS f1, accuracy FROM n
+""".replace("{validated}", _VALIDATED_SQL)
