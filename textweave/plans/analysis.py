@@ -3,7 +3,7 @@ word-level tagging, stemming and lemmas; plus the per-author style profile of po
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from textweave.operators import sentiment as SN
 from textweave.operators import summarize as S
 from textweave.operators import text as TX
 from textweave.operators import topics as TP
+from textweave.operators.table import top_k_per_group
 from textweave.plans import mail
 from textweave.plans.posts import posts
 from textweave.session import cut_lineage
@@ -37,25 +38,41 @@ def sentiment_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- topics
 
-def _mail_model(spark, root, k=3, max_iter=10, seed=42):
-    docs = cut_lineage(TP.token_arrays(mail.mail_topic_tokens(spark, root), "email_id"))
-    cv, model, vectors = TP.fit_lda(docs, "email_id", k=k, max_iter=max_iter, seed=seed)
-    return docs, cv, model, vectors
+def _mail_topics(spark: SparkSession, root: str, k: int = 3) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(topic-term weights, message mixtures, term counts) of a model with k topics."""
+    counts = TP.term_counts(mail.mail_topic_tokens(spark, root), "email_id")
+    terms, mixtures = TP.fit_topics(counts, "email_id", (k,))
+    return terms.drop("k"), TP.dominant_topics(mixtures.drop("k")), counts
+
+
+def _keywords(terms: DataFrame, n: int) -> DataFrame:
+    return F.broadcast(TP.keywords(top_k_per_group(terms, "topic_id", n, [F.desc("weight"), F.col("term")]), n))
 
 
 def mail_topic_model(spark: SparkSession, root: str) -> DataFrame:
-    """Three-topic LDA over the mail corpus (10 passes, seed 42): the weight of every
-    term in every topic, ranked."""
-    _, cv, model, _ = _mail_model(spark, root)
-    return TP.topic_terms(spark, cv, model)
+    """Three topics of the mail corpus: the weight of every term in every topic, ranked."""
+    return TP.ranked_terms(_mail_topics(spark, root)[0])
 
 
 def message_topic_mixture(spark: SparkSession, root: str, topn: int = 5) -> DataFrame:
     """Topic mixture, dominant topic and its keywords per message."""
-    _, cv, model, vectors = _mail_model(spark, root)
-    mix = TP.document_topics(model, vectors, "email_id")
-    kw = TP.keywords(TP.topic_terms(spark, cv, model, topn), topn)
-    return mix.join(F.broadcast(kw), mix["dominant_topic"] == kw["topic_id"], "left").drop("topic_id")
+    terms, mixtures, _ = _mail_topics(spark, root)
+    return (mixtures.select("email_id", "mixture", "dominant_topic")
+            .join(_keywords(terms, topn).withColumnRenamed("topic_id", "dominant_topic"), "dominant_topic", "left")
+            .select("email_id", "mixture", "dominant_topic", "keywords"))
+
+
+def mail_by_topic(spark: SparkSession, root: str, topic: int | None = None, topn: int = 5) -> DataFrame:
+    """All messages whose dominant topic is ``topic``, with its keywords. Without a topic, that of
+    the message with the smallest id that has topic tokens."""
+    terms, mixtures, _ = _mail_topics(spark, root)
+    if topic is None:
+        first = mixtures.agg(F.min_by("dominant_topic", "email_id")).first()[0]
+        topic = -1 if first is None else first
+    found = mixtures.where(F.col("dominant_topic") == topic).select("email_id", F.col("dominant_topic").alias("topic"))
+    words = _keywords(terms, topn).select(F.col("topic_id").alias("topic"), F.col("keywords").alias("topic_keywords"))
+    messages = mail.mail_load(spark, root)
+    return messages.join(found, "email_id").join(words, "topic").select(*messages.columns, "topic", "topic_keywords")
 
 
 def mail_topic_report(spark: SparkSession, root: str, topn: int = 5) -> DataFrame:
@@ -67,37 +84,38 @@ def mail_topic_report(spark: SparkSession, root: str, topn: int = 5) -> DataFram
             .agg(F.count("*").cast("bigint").alias("num_emails"), F.avg("polarity").alias("mean_polarity")))
 
 
-def topic_coherence(spark: SparkSession, root: str, topn: int = 10) -> DataFrame:
+def topic_coherence(spark: SparkSession, root: str, topn: int = 20) -> DataFrame:
     """C_v coherence of each topic's top words over 110-token sliding windows."""
-    _, cv, model, _ = _mail_model(spark, root)
-    terms = TP.topic_terms(spark, cv, model, topn)
-    return TP.coherence_cv(mail.mail_topic_tokens(spark, root), "email_id", terms, topn)
+    best = top_k_per_group(_mail_topics(spark, root)[0], "topic_id", topn, [F.desc("weight"), F.col("term")])
+    return TP.coherence_cv(mail.mail_topic_tokens(spark, root), "email_id", best, topn)
 
 
-def topic_perplexity_sweep(spark: SparkSession, root: str, k_values=range(1, 10), topn: int = 10) -> DataFrame:
-    """Perplexity (exp of MLlib's per-token bound) and mean C_v coherence for models
-    with each topic count; the term counts are computed once and reused.  One topic is
-    the corpus's own term distribution."""
-    docs = cut_lineage(TP.token_arrays(mail.mail_topic_tokens(spark, root), "email_id"))
+def topic_perplexity_sweep(spark: SparkSession, root: str, k_values=range(1, 10), topn: int = 20) -> DataFrame:
+    """Perplexity and mean C_v coherence for models with each topic count. All models are
+    fitted in the same rounds; one topic is the corpus's own term distribution."""
     tokens = cut_lineage(mail.mail_topic_tokens(spark, root))
-    cv, vectors = TP.term_vectors(docs, "email_id")
-    rows = []
-    for k in k_values:
-        if k == 1:
-            perplexity, terms = TP.single_topic(docs, topn)
-        else:
-            model = TP.fit_topics(vectors, k)
-            perplexity, terms = float(math.exp(model.logPerplexity(vectors))), TP.topic_terms(spark, cv, model, topn)
-        coh = TP.coherence_cv(tokens, "email_id", terms, topn) \
-            .agg(F.avg("coherence")).first()[0]
-        rows.append((int(k), perplexity, float(coh) if coh is not None else None))
-    return spark.createDataFrame(rows, "k int, perplexity double, coherence double")
+    counts = TP.term_counts(tokens, "email_id")
+    perplexity, terms = {}, []
+    if 1 in k_values:
+        perplexity[1], single = TP.single_topic(counts)
+        terms.append(single.select(F.lit(1).alias("k"), "topic_id", "term", "weight"))
+    several = tuple(k for k in k_values if k > 1)
+    if several:
+        fitted, mixtures = TP.fit_topics(counts, "email_id", several)
+        terms.append(fitted)
+        scores = mixtures.groupBy("k").agg(F.exp(-F.sum("log_likelihood") / F.sum("n_tokens"))).collect()
+        perplexity |= {k: p for k, p in scores}
+    best = top_k_per_group(reduce(DataFrame.unionByName, terms), ["k", "topic_id"], topn, [F.desc("weight"), F.col("term")])
+    # The topics of all models are rated together under numbers of their own.
+    own = best.withColumn("topic_id", F.col("k") * 1000 + F.col("topic_id"))
+    coherence = TP.coherence_cv(tokens, "email_id", own, topn).groupBy(F.floor(F.col("topic_id") / 1000).cast("int").alias("k")).agg(F.avg("coherence").alias("coherence"))
+    rows = spark.createDataFrame([(int(k), float(p)) for k, p in perplexity.items()], "k int, perplexity double")
+    return rows.join(coherence, "k", "left").select("k", "perplexity", "coherence")
 
 
 def topic_map(spark: SparkSession, root: str) -> DataFrame:
     """Topic shares, per-topic and corpus term frequencies and topic divergences."""
-    _, cv, model, vectors = _mail_model(spark, root)
-    return TP.topic_map(spark, cv, model, vectors, "email_id")
+    return TP.topic_map(*_mail_topics(spark, root))
 
 
 # ---------------------------------------------------------------- summaries
