@@ -127,3 +127,15 @@ def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (7, 7), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in smallest_reachable(chain).collect()}
     assert got == {i: 0 for i in range(41)} | {80: 80, 90: 80}
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    """Two made-up texts under one id, each with another place for the shared line and passage."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(1, passage), (2, "own words " + passage), (2, passage + " other words"), (2, "short"), (3, None), (3, "own words " + passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id, r.text) for r in remove_repeated_spans(docs, window=50).collect())
+    assert got == [(1, passage), (2, "other words"), (2, "own words"), (2, "short"), (3, ""), (3, "")]
+    lines = spark.createDataFrame([(1, "x\nshared"), (2, "SHARED\ny"), (2, "a\nb\nshared "), (2, "a\nb\nc")], "doc_id long, text string")
+    got = sorted((r.doc_id, r.text, r.n_dropped) for r in drop_shared_lines(lines, min_documents=2).collect())
+    assert got == [(1, "x", 1), (2, "a\nb", 1), (2, "a\nb\nc", 0), (2, "y", 1)]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textweave.llm.tables import texts
+from textweave.llm.tables import texts, with_version
 from textweave.llm.words import WHITESPACE
 
 PARTS = 64
@@ -95,9 +95,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
 
     Returns doc_id, text (kept lines joined by line feeds), n_lines and n_dropped.  A null
     or empty text is one empty line; rows without an id are left out; rows that share an id
-    count as one document.
+    count as one document, and each loses its own lines.
     """
-    docs = texts(docs, id_col, text_col)
+    docs = with_version(texts(docs, id_col, text_col))
     spark = docs.sparkSession
     repeated = spark.sparkContext.broadcast(repeated_line_filter(docs, min_chars, filter_bits, filter_tasks))
 
@@ -106,24 +106,24 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [(doc, line, key) for doc, text in zip(part.column(0).to_pylist(), part.column(1))
+                found = [(doc, version, line, key) for doc, text, version in zip(part.column(0).to_pylist(), part.column(1), part.column(2).to_pylist())
                          for line, key in line_keys(text.as_py(), min_chars)]
                 if found:
-                    ids, lines, keys = zip(*found)
+                    ids, versions, lines, keys = zip(*found)
                     places = bit_places(keys, filter_bits)
                     hit = ((packed[places >> np.uint64(3)] >> (np.uint64(7) - (places & np.uint64(7))).astype(np.uint8)) & 1).all(axis=1)
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": pa.array(np.array(ids)[hit]), "line": pa.array(np.array(lines, dtype=np.int32)[hit]),
+                        "doc_id": pa.array(np.array(ids)[hit]), "version": pa.array(np.array(versions)[hit]), "line": pa.array(np.array(lines, dtype=np.int32)[hit]),
                         "key": pa.array([k for k, h in zip(keys, hit) if h], pa.binary())})
 
-    lines = docs.mapInArrow(suspects, "doc_id long, line int, key binary")
+    lines = docs.mapInArrow(suspects, "doc_id long, version long, line int, key binary")
     shared = (lines.select("key", "doc_id").distinct().groupBy("key")
               .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
               .where(F.col("documents") >= min_documents).select("key", "first_doc"))
     dropped = lines.join(shared, "key")
     if keep_first:
         dropped = dropped.where("doc_id > first_doc")
-    dropped = dropped.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    dropped = dropped.groupBy("doc_id", "version").agg(F.collect_set("line").alias("dropped"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +138,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(out, pa.string()), pa.array(n_lines, pa.int64()),
                                                   pa.array(n_dropped, pa.int64())], names=["doc_id", "text", "n_lines", "n_dropped"])
 
-    return docs.join(dropped, "doc_id", "left").mapInArrow(keep, "doc_id long, text string, n_lines long, n_dropped long")
+    return docs.join(dropped, ["doc_id", "version"], "left").select("doc_id", "text", "dropped").mapInArrow(keep, "doc_id long, text string, n_lines long, n_dropped long")
 
 
 def text_sha256(column: str):

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textweave.llm.tables import stored, texts
+from textweave.llm.tables import stored, texts, with_version
 from textweave.llm.words import SPACED, Words, column_words, ngram_hashes, run_hashes
 
 ANCHOR_WORDS = 10
-STRETCH_SCHEMA = "doc_id long, anchor long, path long, at int, windows int"
+STRETCH_SCHEMA = "doc_id long, version long, anchor long, path long, at int, windows int"
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -60,15 +60,15 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_
     text has no words; a text under ``window`` words stays whole; rows without an id are left
     out; rows that share an id never remove each other's words.
     """
-    docs = texts(docs, id_col, text_col)
+    docs = with_version(texts(docs, id_col, text_col))
 
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, versions = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for row, end, words in column_words(batch.column(1), SPACED):
                 doc, anchor, path, at, count = stretches(words, window)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(ids[row:end][doc]), "anchor": pa.array(anchor.view(np.int64)),
+                    "doc_id": pa.array(ids[row:end][doc]), "version": pa.array(versions[row:end][doc]), "anchor": pa.array(anchor.view(np.int64)),
                     "path": pa.array(path.view(np.int64)), "at": pa.array(at.astype(np.int32)),
                     "windows": pa.array(count.astype(np.int32))})
 
@@ -79,12 +79,12 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_
     shared = (paths.join(branches, "anchor", "left").where("first_doc < last_doc or branched")
               .select("anchor", "path", "first_doc", F.coalesce("branched", F.lit(False)).alias("branched")))
     known = stored(found.join(shared, ["anchor", "path"]).where("first_doc < doc_id or branched")
-                   .select("doc_id", "at", "windows", (F.col("first_doc") < F.col("doc_id")).alias("repeated")), "shared-stretches")
+                   .select("doc_id", "version", "at", "windows", (F.col("first_doc") < F.col("doc_id")).alias("repeated")), "shared-stretches")
     span = F.struct(F.col("at").alias("start"), (F.col("at") + F.col("windows") + (window - 1)).alias("stop"))
 
     def open_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, versions = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             for row, end, words in column_words(batch.column(1), SPACED):
                 hashes = words.hashes()
                 edge, opened = ngram_hashes(hashes, window), batch.column(2).slice(row, end - row)
@@ -96,16 +96,16 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_
                 # A second hash over other words' places makes a chance match of 64 bits harmless.
                 check = run_hashes(hashes, place, place + window // 2)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(ids[row:end][doc]), "at": pa.array(at.astype(np.int32)),
+                    "doc_id": pa.array(ids[row:end][doc]), "version": pa.array(versions[row:end][doc]), "at": pa.array(at.astype(np.int32)),
                     "edge": pa.array(edge[place].view(np.int64)), "check": pa.array(check.view(np.int64))})
 
-    opened = known.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("opened"))
-    edges = stored(docs.join(opened, "doc_id").mapInArrow(open_edges, "doc_id long, at int, edge long, check long"), "edges")
+    opened = known.where("not repeated").groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "windows")).alias("opened"))
+    edges = stored(docs.join(opened, ["doc_id", "version"]).select("doc_id", "text", "opened", "version").mapInArrow(open_edges, "doc_id long, version long, at int, edge long, check long"), "edges")
     first = (edges.groupBy("edge", "check").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
              .where("first_doc < last_doc").drop("last_doc"))
-    later = edges.join(first, ["edge", "check"]).where("first_doc < doc_id").select("doc_id", "at", F.lit(1).alias("windows"))
-    removed = (known.where("repeated").select("doc_id", "at", "windows").union(later)
-               .groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
+    later = edges.join(first, ["edge", "check"]).where("first_doc < doc_id").select("doc_id", "version", "at", F.lit(1).alias("windows"))
+    removed = (known.where("repeated").select("doc_id", "version", "at", "windows").union(later)
+               .groupBy("doc_id", "version").agg(F.collect_list(span).alias("spans")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,5 +127,5 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_
                     "n_words": pa.array(words.counts()), "n_removed": pa.array(counts.astype(np.int64)),
                     "spans": pa.array(ranges, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))})
 
-    return docs.join(removed, "doc_id", "left").mapInArrow(
+    return docs.join(removed, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
         keep, "doc_id long, text string, n_words long, n_removed long, spans array<struct<start:int,stop:int>>")

@@ -29,3 +29,9 @@ def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     ship_with_tasks()
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text")).where("doc_id is not null")
+
+
+def with_version(docs: DataFrame) -> DataFrame:
+    """docs with a hash of the text, which tells rows that share an id apart; equal rows need no
+    telling apart."""
+    return docs.withColumn("version", F.xxhash64("text"))
