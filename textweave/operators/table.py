@@ -29,45 +29,6 @@ def _check_columns(df: DataFrame, names) -> None:
 
 # ---------------------------------------------------------------- projection, filters
 
-def select_columns(df: DataFrame, names) -> DataFrame:
-    """One name or a list of names, in the order given; unknown names raise."""
-    names = [names] if isinstance(names, str) else list(names)
-    _check_columns(df, names)
-    return df.select(*[quoted(n) for n in names])
-
-
-def filter_equals(df: DataFrame, name: str, value) -> DataFrame:
-    """Rows whose column equals ``value`` exactly (case and spaces matter).  No match
-    gives an empty DataFrame."""
-    _check_columns(df, [name])
-    return df.filter(quoted(name) == F.lit(value))
-
-
-def filter_range(df: DataFrame, name: str, low=None, high=None, inclusive: bool = False) -> DataFrame:
-    """Strict comparison by default; ``inclusive`` includes both ends, like ``between``."""
-    _check_columns(df, [name])
-    c = quoted(name)
-    cond = F.lit(True)
-    if low is not None:
-        cond = cond & ((c >= F.lit(low)) if inclusive else (c > F.lit(low)))
-    if high is not None:
-        cond = cond & ((c <= F.lit(high)) if inclusive else (c < F.lit(high)))
-    return df.filter(cond)
-
-
-def filter_string(df: DataFrame, name: str, suffix: str | None = None,
-                  pattern: str | None = None) -> DataFrame:
-    """Suffix test and regular-expression search."""
-    _check_columns(df, [name])
-    c = quoted(name)
-    cond = F.lit(True)
-    if suffix is not None:
-        cond = cond & c.endswith(suffix)
-    if pattern is not None:
-        cond = cond & c.rlike(pattern)
-    return df.filter(cond)
-
-
 def handle_nulls(df: DataFrame, how: str, subset=None, value=None) -> DataFrame:
     """``find`` adds an ``is_null`` flag per column of ``subset``; ``drop`` removes rows
     with a null there; ``fill`` replaces nulls with ``value``."""
@@ -122,19 +83,6 @@ def inner_join(left: DataFrame, right: DataFrame, on, suffixes=("_x", "_y")) ->
     return lt.join(rt, cond, "inner").drop(*[f"__r_{k}" for k in on])
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Stack tables by column name, keeping duplicates; missing columns become null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
-
-
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    return union_all(*dfs).distinct()
-
-
-def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.intersect(b.select(*a.columns))
-
-
 # ---------------------------------------------------------------- aggregates
 
 def aggregate_column(df: DataFrame, name: str, operation: str) -> DataFrame:
@@ -249,14 +197,6 @@ def arg_extreme(df: DataFrame, label: str, value: str, largest: bool = True,
 
 # ---------------------------------------------------------------- order, positions, top-k
 
-def sort_rows(df: DataFrame, keys, ascending=True) -> DataFrame:
-    """Sort with nulls last in both directions."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    asc = [ascending] * len(keys) if isinstance(ascending, bool) else list(ascending)
-    return df.orderBy(*[quoted(k).asc_nulls_last() if a else quoted(k).desc_nulls_last()
-                        for k, a in zip(keys, asc)])
-
-
 def top_k(df: DataFrame, k: int, order: list[Column], rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with a 1-based rank.  Spark plans this as a
     partial top-k on every partition, so only ``k`` rows per partition move."""
