@@ -83,7 +83,7 @@ def test_country_facts_on_made_up_page(spark, one_page, monkeypatch):
     df, nodes = one_page
     facts = pages.infobox_facts(pages.infobox_rows_from(nodes)).collect()[0]
     assert facts["area_km2"] == 1234.5 and facts["water_pct"] == 2.5
-    assert facts["population"] is None  # three dot groups read as missing
+    assert facts["population"] == 1234567.0
     assert facts["density"] == 12.0 and facts["gdp_usd"] == 15e12
     # The only dated row ends with an unknown month, so no event date is taken.
     assert facts["last_event_date"] is None
@@ -162,3 +162,11 @@ def test_unclosed_cells_and_nested_tables(spark):
     nodes = web.html_nodes(spark.createDataFrame([(1, html)], "page_id long, html string"))
     got = [(r.row_text, r.label, r.value) for r in pages.infobox_rows_from(nodes).orderBy("row_no").collect()]
     assert got == [("area", None, None), ("total5 km", "total", "5 km"), ("innerout", "inner", "in"), ("inner", "in", "ner")]
+
+
+def test_population_is_a_whole_number(spark):
+    """Made-up infobox rows with grouped digits."""
+    for text, want in (("2.472.531 hab.", 2472531.0), ("12.345", 12345.0), ("9 876 543", 9876543.0), ("1,5", 1.5)):
+        rows = [(1, 0, "población", None, None), (1, 1, "censo", "censo", text)]
+        table = spark.createDataFrame(rows, "page_id long, row_no int, row_text string, label string, value string")
+        assert pages.infobox_facts(table).first()["population"] == want

@@ -101,6 +101,8 @@ def country_coordinates(spark: SparkSession, root: str) -> DataFrame:
     return country_coordinates_from(_nodes(spark, root))
 
 
+#: People are counted in whole numbers, so a dot or comma before three digits only groups them.
+GROUP_MARK = r"[.,](?=[0-9]{3}(?![0-9]))"
 #: Words that all stand in the heading row of an infobox section.
 SECTIONS = {"area": ("superficie",), "population": ("población",), "gdp": ("pib", "nominal")}
 
@@ -131,7 +133,7 @@ def infobox_facts(rows: DataFrame) -> DataFrame:
         F.max_by(value, row_where(has_long_date(value) & clean_long_date(value).isNotNull())).alias("dated"))
     return found.select(
         "page_id", clean_number("area").alias("area_km2"), clean_number("water").alias("water_pct"),
-        clean_number("population").alias("population"), clean_number("density").alias("density"),
+        clean_number(F.regexp_replace("population", GROUP_MARK, "")).alias("population"), clean_number("density").alias("density"),
         clean_amount("gdp").alias("gdp_usd"), clean_long_date("dated").alias("last_event_date"))
 
 
