@@ -143,11 +143,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
                 "number": pa.array(number), "block": pa.array(permuted(number % size, size, turn_seed(source, turn, seed)))})
 
     slots = (spark.createDataFrame(plan, "shard int, source_no int, used long, count long, blocks long")
-             .repartition("shard", "source_no")
+             .repartition(int(quotas.sum()) // 250_000 + 1, "shard", "source_no")
              .select("shard", "source_no", F.explode(F.expr("sequence(used, used + count - 1)")).alias("number"), "blocks")
              .mapInArrow(draw, "shard int, source_no int, turn int, number long, block long")
              .withColumn("slot", F.xxhash64("shard", "source_no", "number")))
-    mixed = slots.join(pieces, ["source_no", "block"]).select("shard", "slot", "doc_id", "start", "length", "turn")
+    # The slots grow out of a small table, so Spark would take them for small too and broadcast them.
+    mixed = slots.hint("merge").join(pieces, ["source_no", "block"]).select("shard", "slot", "doc_id", "start", "length", "turn")
     return mixed, sources.drop("source_no")
 
 
