@@ -18,6 +18,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textweave.operators.table import top_k_per_group
 from textweave.session import cut_lineage
 
 
@@ -214,6 +215,23 @@ def eigenvector_centrality(edges: DataFrame, vertices: DataFrame | None = None,
     return x.select("node", F.col("x").alias("eigenvector"))
 
 
+# ---------------------------------------------------------------- suggestions
+
+def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
+    """For each node the ``k`` nodes it could link to next: those that most of the nodes it links
+    to already link to.  Rows (node, rank, suggestion, n_shared); smaller names win ties.
+
+    edges: distinct, without self-loops.  Existing links travel through the same aggregation as
+    the two-step paths and rule their pairs out there, so no second join is needed.
+    """
+    first, second = edges.select(F.col("src").alias("node"), F.col("dst").alias("via")), edges.select(F.col("src").alias("via"), "dst")
+    paths = first.join(second, "via").filter(F.col("node") != F.col("dst")).select("node", "dst", F.lit(False).alias("linked"))
+    pairs = paths.union(edges.select("src", "dst", F.lit(True))).groupBy("node", "dst").agg(
+        F.count("*").alias("n_shared"), F.max("linked").alias("linked"))
+    best = top_k_per_group(pairs.filter(~F.col("linked")), "node", k, [F.desc("n_shared"), F.asc("dst")])
+    return best.select("node", "rank", F.col("dst").alias("suggestion"), "n_shared")
+
+
 # ---------------------------------------------------------------- reachability
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textweave.functions.clean import parse_timestamp
-from textweave.functions.text import normalize_address
+from textweave.functions.text import WS_RUN, normalize_address, strip_ws
+from textweave.operators.table import best_earlier
 from textweave.sources.tables import require_columns
 
 MESSAGE_COLUMNS = ["email_id", "date", "sender", "recipients", "cc", "subject", "body"]
@@ -71,3 +72,35 @@ def edge_rollup(messages: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
         F.max_by(F.when(subj_ok, F.col("subject")),
                  F.when(subj_ok, F.struct("date", "email_id"))).alias("last_subject"))
+
+
+def thread_subject(c) -> Column:
+    """A subject as all messages of its thread share it: lower-cased, without the marks of
+    replies and forwards at its start, however many, and without white space around it."""
+    return strip_ws(F.regexp_replace(F.lower(strip_ws(c)), r"(?U)^(?:re:|fwd?:|\s++)*+", ""))
+
+
+def answered_messages(messages: DataFrame) -> DataFrame:
+    """Which message each reply answers: rows (address, email_id, date, answered_id,
+    answered_date), where address sent the reply.
+
+    A reply's subject starts with 're:'.  It answers the latest earlier message of its thread that
+    another address sent to the replying one, in To or Cc; of several with one date, that with
+    the largest ``email_id``.  Replies that answer nothing, and messages without a date or a
+    sender, are left out.
+    """
+    sent_type = "struct<date:timestamp_ntz,email_id:bigint>"
+    m = messages.filter(F.col("date").isNotNull() & valid_sender("sender")).select(
+        "email_id", "date", normalize_address("sender").alias("from"), thread_subject("subject").alias("thread"),
+        F.array_distinct(F.concat(address_list("recipients"), address_list("cc"))).alias("to"),
+        F.lower(strip_ws("subject")).startswith("re:").alias("is_reply"))
+    # Each message is an event for every address that got it, and a reply also one for its sender.
+    # Replies come first among events of one time, so that they only see earlier messages.
+    event = lambda address, kind, sent: F.struct(address.alias("address"), F.lit(kind).alias("kind"), sent.cast(sent_type).alias("sent"))
+    received = F.transform(F.filter("to", lambda a: a != F.col("from")), lambda a: event(a, 1, F.struct("date", "email_id")))
+    replied = F.when(F.col("is_reply"), F.array(event(F.col("from"), 0, F.lit(None)))).otherwise(F.array())
+    events = m.select("thread", "date", "email_id", F.explode(F.concat(received, replied)).alias("e")).select(
+        "thread", "date", "email_id", "e.*")
+    found = best_earlier(events, ["thread", "address"], F.to_date("date"), ["date", "kind"], "sent", "answered")
+    return found.filter((F.col("kind") == 0) & F.col("answered").isNotNull()).select(
+        "address", "email_id", "date", F.col("answered.email_id").alias("answered_id"), F.col("answered.date").alias("answered_date"))

@@ -239,3 +239,23 @@ def row_index(df: DataFrame, order: list[Column], name: str = "row_index") -> Da
     within = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
     return (laid.withColumn(name, (F.element_at(offset_map, F.col("__pid")) + within).cast("bigint"))
             .drop("__pid", "__mid"))
+
+
+def best_earlier(df: DataFrame, keys: list[str], chunk: Column, order: list[str], value: str, name: str,
+                 smallest: bool = False) -> DataFrame:
+    """df with a column ``name``: the largest (or ``smallest``) non-null ``value`` among the rows
+    of the same keys that come before the row in ``order``; null if there is none.
+
+    ``chunk`` must not fall along the order, as the day of a timestamp.  Only the rows of one
+    chunk are sorted together; each chunk's best value is then carried to the later chunks, so
+    a key that holds most rows is spread over many tasks.  Rows with a null key or chunk are
+    left out.
+    """
+    best, better = (F.min, F.least) if smallest else (F.max, F.greatest)
+    rows = df.withColumn("__chunk", chunk).na.drop(subset=[*keys, "__chunk"])
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*keys, "__chunk").agg(best(value).alias("__best"))
+               .select(*keys, "__chunk", best("__best").over(before(Window.partitionBy(*keys).orderBy("__chunk"))).alias("__carried")))
+    near = best(value).over(before(Window.partitionBy(*keys, "__chunk").orderBy(*order)))
+    return (rows.withColumn("__near", near).join(carried, [*keys, "__chunk"])
+            .select(*df.columns, better("__near", "__carried").alias(name)))

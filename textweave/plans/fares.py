@@ -16,16 +16,16 @@ WINDOW_START = dt.date(2024, 3, 23)
 WINDOW_END = dt.date(2024, 3, 30)
 
 
-def clean_offers(raw: DataFrame) -> DataFrame:
+def clean_offers(raw: DataFrame, *more: str) -> DataFrame:
     """One typed row per offer_id: price (EUR) from the price text, duration in
-    minutes from the duration text, stops as given."""
+    minutes from the duration text, stops as given, and any ``more`` columns unchanged."""
     one = raw.dropDuplicates(["offer_id"])
     price = clean_price("price_text")
     return one.select(
         "offer_id", "flight_date", "destination", "airline", price.alias("price"),
         F.when(price.isNotNull(), F.lit("EUR")).alias("currency"),
         duration_minutes("duration_text").alias("duration_minutes"),
-        F.col("stops").cast("int").alias("stops"))
+        F.col("stops").cast("int").alias("stops"), *more)
 
 
 def flight_offers_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -119,6 +119,17 @@ def cheapest_offer_per_destination(spark: SparkSession, root: str) -> DataFrame:
     return best.select("destination", "b.offer_id", "b.flight_date", "b.price")
 
 
+def fare_price_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Price alerts: each offer that is cheaper than all offers scraped before it for the same
+    destination and flight day, with the lowest price until then and the difference."""
+    f = clean_offers(read_table(spark, root, "flight_offers"), "scraped_at").filter(F.col("price").isNotNull())
+    seen = TB.best_earlier(f, ["destination", "flight_date"], F.to_date("scraped_at"), ["scraped_at", "offer_id"],
+                           "price", "previous_low", smallest=True)
+    return seen.filter(F.col("price") < F.col("previous_low")).select(
+        "offer_id", "destination", "flight_date", "scraped_at", "price", "previous_low",
+        (F.col("previous_low") - F.col("price")).alias("drop"))
+
+
 FLIGHT_OFFERS_CLEAN_SQL = r"""
 WITH one AS (SELECT DISTINCT ON (offer_id) * FROM flight_offers ORDER BY offer_id),
 t AS (SELECT *, regexp_replace(regexp_replace(price_text, '€|EUR', '', 'g'), '\s|\x{00A0}', '', 'g') AS pt,
@@ -143,6 +154,16 @@ SELECT destination, arg_min(offer_id, (price, offer_id)) AS offer_id,
 FROM f WHERE price IS NOT NULL GROUP BY destination
 """.replace("{clean}", FLIGHT_OFFERS_CLEAN_SQL)
 
+FARE_PRICE_DROPS_SQL = """
+WITH f AS ({clean}),
+s AS (SELECT offer_id, any_value(scraped_at) AS scraped_at FROM flight_offers GROUP BY offer_id),
+w AS (SELECT offer_id, destination, flight_date, scraped_at, price,
+             min(price) OVER (PARTITION BY destination, flight_date ORDER BY scraped_at, offer_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_low
+      FROM f JOIN s USING (offer_id) WHERE price IS NOT NULL)
+SELECT *, previous_low - price AS "drop" FROM w WHERE price < previous_low
+""".replace("{clean}", FLIGHT_OFFERS_CLEAN_SQL)
+
 PRICE_TREND_SQL = """
 WITH f AS ({clean})
 SELECT destination, flight_date, count(*)::BIGINT AS n_offers, avg(price) AS avg_price, min(price) AS min_price

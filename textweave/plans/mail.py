@@ -102,6 +102,15 @@ def latest_message_per_sender(spark: SparkSession, root: str) -> DataFrame:
     return best.select("sender", "m.email_id", "m.date", "m.subject")
 
 
+def reply_times(spark: SparkSession, root: str) -> DataFrame:
+    """Who answers mail how fast: per address, its replies that answer a message and the median
+    minutes they took."""
+    answers = M.answered_messages(clean_messages(spark, root))
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    return (answers.select("address", ((micros("date") - micros("answered_date")) / 6e7).alias("minutes"))
+            .groupBy("address").agg(F.count("*").alias("n_replies"), F.median("minutes").alias("median_minutes")))
+
+
 def mail_topic_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Topic-model tokens: lower-case, accent-free letter runs of 2 to 15 characters,
     one row per occurrence with its position among kept tokens."""
@@ -225,6 +234,22 @@ FROM p WHERE lower(trim(d, ' \t\n\r')) <> ''
 GROUP BY 1, 2
 """.replace("{load}", MAIL_LOAD_SQL)
 
+REPLY_TIMES_SQL = r"""
+WITH m AS (SELECT email_id, date, lower(trim(sender, ' ' || chr(9) || chr(10) || chr(13))) AS sender,
+                  regexp_replace(trim(lower(subject), ' ' || chr(9) || chr(10) || chr(13)), '^(re:|fwd?:|\s)+', '') AS thread,
+                  trim(lower(subject), ' ' || chr(9) || chr(10) || chr(13)) LIKE 're:%' AS is_reply,
+                  coalesce(recipients, '') || ';' || cc AS targets
+           FROM ({load}) WHERE date IS NOT NULL),
+v AS (SELECT * FROM m WHERE sender IS NOT NULL AND sender NOT IN ('', 'nan')),
+r AS (SELECT DISTINCT email_id, date, sender, thread,
+             lower(trim(unnest(string_split_regex(targets, '[;,]')), ' ' || chr(9) || chr(10) || chr(13))) AS address FROM v),
+a AS (SELECT v.email_id, v.sender AS address, v.date, max(r.date) AS answered
+      FROM v JOIN r ON r.thread = v.thread AND r.address = v.sender AND r.sender <> v.sender AND r.date < v.date
+      WHERE v.is_reply GROUP BY 1, 2, 3)
+SELECT address, count(*)::BIGINT AS n_replies, median((epoch_us(date) - epoch_us(answered)) / 6e7) AS median_minutes
+FROM a GROUP BY address
+""".replace("{load}", MAIL_LOAD_SQL)
+
 MAIL_GRAPH_METRICS_SQL = """
 WITH e AS ({edges}),
 n AS (SELECT count(*) AS n FROM (SELECT src AS v FROM e UNION SELECT dst FROM e)),
