@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textweave.functions.patterns import line_records
 from textweave.operators.table import row_index, top_k
 
 
@@ -165,3 +166,20 @@ def balanced_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return spans.select(id_col, F.posexplode("__spans").alias("pos", "sp"), "__t").select(
         id_col, F.col("pos").cast("int"),
         F.expr("substring(__t, sp.s, sp.e - sp.s + 1)").alias("span"))
+
+
+# A list line is '- NAME: EMAIL, FOLLOWERS'; a name may itself hold ': ' and ', '.
+CONTACT_FIELDS = {"mark": r"^(- )", "name": r"(?s)^- (.*): .*, [0-9]+\s*$", "email": r"(?s)^- .*: (.*), [0-9]+\s*$",
+                  "followers": r", ([0-9]+)\s*$"}
+
+
+def contact_records(lists: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One typed record per line of plain-text contact lists: (id, name, email, followers).
+
+    Only lines that start with '- ' count; one that isn't '- NAME: EMAIL, FOLLOWERS' has nulls.
+    Names and addresses are kept as written; an empty name stays empty.
+    """
+    lines = lists.select(id_col, F.explode(line_records(text_col, CONTACT_FIELDS)).alias("r")).where("r.mark is not null")
+    email = F.col("r.email")
+    return lines.select(id_col, F.coalesce("r.name", F.when(email.isNotNull(), "")).alias("name"), email.alias("email"),
+                        F.expr("try_cast(r.followers as bigint)").alias("followers"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textweave.functions.text import normalize_strip, plain_words, sentences, strip_ws
-from textweave.operators.search import best_sentences
+from textweave.operators.search import best_sentences, nearest_examples
 from textweave.sources.tables import read_table
 
 CATEGORIES = ["account", "billing", "other", "technical"]
@@ -158,6 +158,16 @@ def few_shot_prompts(spark: SparkSession, root: str, per_label: int = 2) -> Data
         "labels": F.col("__labels"), "examples": F.col("__examples"), "message": F.col("text")}).alias("prompt"))
 
 
+def similar_tickets(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """For each ticket without a category the ``k`` labelled tickets most like it, as examples for
+    a prompt or a person."""
+    t = read_table(spark, root, "support_tickets")
+    labelled = t.filter(F.col("category").isNotNull())
+    near = nearest_examples(t.filter(F.col("category").isNull()), labelled, "ticket_id", "text", k)
+    return near.join(labelled.select(F.col("ticket_id").alias("example_id"), "category"), "example_id").select(
+        "ticket_id", "rank", "example_id", "category", "score")
+
+
 def conversation_history(spark: SparkSession, root: str, window: int = 6, sep: str = "\n") -> DataFrame:
     """For each user turn, the previous ``window`` messages of its conversation,
     oldest first, as 'role: text' lines."""
@@ -187,13 +197,14 @@ def resolve_preferences(spark: SparkSession, root: str) -> DataFrame:
                     v.isNull().alias("is_default"))
 
 
-def refinement_prompts(spark: SparkSession, root: str) -> DataFrame:
+def refinement_prompts(spark: SparkSession, root: str, namespaces: DataFrame | None = None) -> DataFrame:
     """Two-stage prompts per user turn: a clarifying prompt built from the request
     and the namespace's preferences, and a refining prompt with the history and the
     answers given since that request.  A conversation's user turns alternate
     request and answers; a new request (a turn ending in '?') starts a new episode
-    and clears earlier answers.  The preferences used are those of the namespace
-    'user:<first user handle>' when present, else the defaults."""
+    and clears earlier answers.  ``namespaces`` (conv_id, namespace; one row for each
+    conversation) tells whose preferences a conversation uses; one without a namespace, or
+    whose namespace has no stored preferences, uses the defaults."""
     c = read_table(spark, root, "conversations")
     hist = conversation_history(spark, root)
     one = c.groupBy("conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("m")) \
@@ -213,8 +224,9 @@ def refinement_prompts(spark: SparkSession, root: str) -> DataFrame:
     templates = read_table(spark, root, "prompt_templates")
     clar = F.broadcast(templates.filter(F.col("name") == "clarify").select(F.col("body").alias("__clarify")))
     ref = F.broadcast(templates.filter(F.col("name") == "refine").select(F.col("body").alias("__refine")))
-    j = (users.join(hist, ["conv_id", "turn"], "left")
-         .withColumn("namespace", F.concat(F.lit("user:"), F.col("conv_id").cast("string")))
+    if namespaces is None:
+        namespaces = spark.createDataFrame([], "conv_id bigint, namespace string")
+    j = (users.join(hist, ["conv_id", "turn"], "left").join(namespaces, "conv_id", "left")
          .join(prefs, "namespace", "left").crossJoin(clar).crossJoin(ref))
     p = F.coalesce("prefs", F.lit(default_prefs))
     return j.select(
@@ -380,6 +392,20 @@ SELECT ticket_id, count(*)::BIGINT AS n_variants, count(DISTINCT label)::BIGINT
 FROM l GROUP BY ticket_id HAVING count(*) >= 2
 """.replace("{validated}", _VALIDATED_SQL)
 
+SIMILAR_TICKETS_SQL = r"""
+WITH t AS (SELECT ticket_id, category, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}')) AS term FROM support_tickets),
+c AS (SELECT ticket_id, category, term, count(*) AS tf FROM t GROUP BY ALL),
+d AS (SELECT term, count(*) AS df FROM c GROUP BY term),
+w AS (SELECT ticket_id, category, term, tf * (ln((1 + (SELECT count(*) FROM support_tickets)) / (1 + df)) + 1) AS w
+      FROM c JOIN d USING (term)),
+v AS (SELECT ticket_id, category, term, w / sqrt(sum(w * w) OVER (PARTITION BY ticket_id)) AS w FROM w),
+s AS (SELECT a.ticket_id, b.ticket_id AS example_id, b.category, sum(a.w * b.w) AS score
+      FROM v a JOIN v b USING (term) WHERE a.category IS NULL AND b.category IS NOT NULL GROUP BY ALL),
+r AS (SELECT ticket_id, (row_number() OVER (PARTITION BY ticket_id ORDER BY round(score, 9) DESC, example_id))::INT AS rank,
+             example_id, category, score FROM s)
+SELECT * FROM r WHERE rank <= 3
+"""
+
 NORMALIZE_TICKETS_SQL = r"""
 SELECT ticket_id,
        lower(regexp_replace(trim(regexp_replace(text, '\s+', ' ', 'g')), '[^\w\s]', '', 'g')) AS text
