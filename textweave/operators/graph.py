@@ -6,7 +6,7 @@ is a loop of joins and aggregations; only convergence numbers reach the driver.
 Loops cut their lineage with reliable checkpoints so a lost executor recomputes at
 most a few rounds.
 
-All-pairs measures (closeness, betweenness, diameter) hold one row per reached
+All-pairs measures (closeness, betweenness) hold one row per reached
 (source, node) pair; they run sources in batches whose size bounds that table.
 """
 
@@ -237,26 +237,27 @@ def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Weakly connected components, each labelled by its smallest node name.
 
-    Minimum-label propagation: every round each node takes the smallest label among
-    itself and its neighbours, until no label changes.  Rounds grow with the
-    component diameter, not with the node count.
+    Every node points at a smaller node of its component, at first at itself.  Each round a node
+    and the one it points at take the smallest node that any neighbour reaches in two steps, and
+    all pointers are doubled, so that rounds grow with the logarithm of a component's length
+    (Zhang, Azad and Hu 2020).  Edges stay where they are; only pointers move.
     """
     e = cut_lineage(both_directions(edges.select("src", "dst")).distinct())
     vertices = vertices if vertices is not None else vertices_of(e)
-    labels = cut_lineage(vertices.select("node", F.col("node").alias("label")))
+    nodes = cut_lineage(vertices.select("node", F.col("node").alias("one"), F.col("node").alias("two")))
     while True:
-        offers = (e.join(labels.select(F.col("node").alias("src"), "label"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        nxt = cut_lineage(labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed")))
-        changed = nxt.filter("changed").limit(1).count()
-        labels = nxt.select("node", "label")
-        if not changed:
+        near = (e.join(nodes.select(F.col("node").alias("src"), "two"), "src")
+                .groupBy(F.col("dst").alias("node")).agg(F.min("two").alias("near")))
+        seen = cut_lineage(nodes.join(near, "node", "left"))
+        hooks = seen.groupBy(F.col("one").alias("node")).agg(F.min("near").alias("hook"))
+        moved = cut_lineage(seen.join(hooks, "node", "left").select(
+            "node", F.least("one", "two", "near", "hook").alias("one"), F.struct("one", "two").alias("before")))
+        nodes = cut_lineage(moved.join(moved.select(F.col("node").alias("one"), F.col("one").alias("two")), "one").select(
+            "node", "one", "two", (F.struct("one", "two") != F.col("before")).alias("changed")))
+        if nodes.filter("changed").isEmpty():
             break
-    size = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(size, "label").select("node", F.col("label").alias("component"),
-                                             F.col("component_size").cast("bigint"))
+    size = nodes.groupBy("one").agg(F.count("*").alias("component_size"))
+    return nodes.select("node", "one").join(size, "one").select("node", F.col("one").alias("component"), "component_size")
 
 
 def bfs_hops(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -380,21 +381,34 @@ def closeness_incoming(edges: DataFrame, vertices: DataFrame | None = None,
 def component_diameters(edges: DataFrame, components: DataFrame,
                         max_pairs: int = 50_000_000) -> DataFrame:
     """Largest hop distance within each weakly connected component, edges taken as
-    undirected; 0 for a single node."""
+    undirected; 0 for a single node.
+
+    A search from one node bounds how far every other node can see (Takes and Kosters 2011).  All components
+    are searched at once, by turns from nodes that may see farthest and from central ones, until no
+    node could see farther than the longest distance found.  Searches double each round, up to
+    ``max_pairs`` rows (source, node).
+    """
     und = cut_lineage(both_directions(edges.select("src", "dst")).distinct())
-    vertices = components.select("node")
-    parts = []
-    for batch in _source_batches(vertices, max_pairs):
-        hops = bfs_hops(und, batch)
-        parts.append(cut_lineage(hops.groupBy("source").agg(F.max("hops").alias("ecc"))))
-    if not parts:
-        return components.select("component", F.col("component_size").cast("bigint").alias("component_size"), F.lit(0).alias("diameter"))
-    ecc = parts[0]
-    for p in parts[1:]:
-        ecc = ecc.union(p)
-    return (components.join(ecc.withColumnRenamed("source", "node"), "node")
-            .groupBy("component").agg(F.max("component_size").cast("bigint").alias("component_size"),
-                                      F.max("ecc").cast("int").alias("diameter")))
+    degrees = und.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+    nodes = cut_lineage(components.select("node", "component", F.col("component_size").cast("bigint").alias("component_size"))
+                        .join(degrees, "node", "left")
+                        .withColumns({"least": F.lit(0), "most": (F.col("component_size") - 1).cast("int")}))
+    limit, searches, central = max(1, max_pairs // max(1, nodes.count())), 1, True
+    while True:
+        found = nodes.groupBy("component").agg(F.max("least").alias("diameter"))
+        order = [F.asc("least"), F.desc("degree")] if central else [F.desc("most"), F.asc("degree")]
+        sources = cut_lineage(top_k_per_group(nodes.join(found, "component").filter("most > diameter"), "component", searches,
+                                              [*order, F.asc("node")]).select(F.col("node").alias("source")))
+        if sources.isEmpty():
+            break
+        hops = bfs_hops(und, sources)
+        far = hops.groupBy("source").agg(F.max("hops").alias("far"))
+        bounds = hops.join(far, "source").groupBy("node").agg(
+            F.max(F.greatest("hops", F.col("far") - F.col("hops"))).alias("l"), F.min(F.col("far") + F.col("hops")).alias("m"))
+        nodes = cut_lineage(nodes.join(bounds, "node", "left").select(
+            "node", "component", "component_size", "degree", F.greatest("least", "l").alias("least"), F.least("most", "m").alias("most")))
+        searches, central = min(2 * searches, limit), not central
+    return nodes.groupBy("component").agg(F.max("component_size").alias("component_size"), F.max("least").alias("diameter"))
 
 
 def betweenness(edges: DataFrame, vertices: DataFrame | None = None, normalized: bool = True,
