@@ -3,6 +3,7 @@ on the stored pages checked against plain pattern counts."""
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +171,11 @@ def test_population_is_a_whole_number(spark):
         rows = [(1, 0, "población", None, None), (1, 1, "censo", "censo", text)]
         table = spark.createDataFrame(rows, "page_id long, row_no int, row_text string, label string, value string")
         assert pages.infobox_facts(table).first()["population"] == want
+
+
+def test_nodes_leave_in_small_batches():
+    """Many pages that arrive at once are not held as nodes at once."""
+    pages = pa.record_batch({"page_id": list(range(300)), "html": ["<ul>" + "<li>x</li>" * 10 + "</ul>"] * 299 + [None]})
+    sizes = [b.num_rows for b in web.node_batches(iter([pages]), max_rows=500)]
+    assert sum(sizes) == 299 * 21 and max(sizes) <= 500
+    assert max(b.num_rows for b in web.node_batches(iter([pages]), max_chars=100)) < 100
