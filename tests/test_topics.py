@@ -7,7 +7,9 @@ import random
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from textweave.operators import topics as TP
 from textweave.plans import analysis
@@ -60,3 +62,23 @@ def test_mail_by_topic(spark, root):
     right = [fit(t, i in ids) > fit(t, i not in ids) for i, t in texts.items() if len(t) >= 20]
     print(len(ids), len(texts), sum(right) / len(right))
     assert sum(right) / len(right) >= 0.8
+
+
+def test_documents_move_once(spark, monkeypatch):
+    """Rounds move the weights of terms, not the documents; blocks of any number give the same model."""
+    rows = [(i, f"w{(i * j) % 50}", 1 + j % 3) for i in range(200) for j in range(20)]
+    counts = spark.createDataFrame(rows, "doc long, term string, n long").groupBy("doc", "term").agg(F.sum("n").alias("n"))
+    model = lambda: {(r.topic_id, r.term): r.weight for r in TP.fit_topics(counts, "doc", (2,), rounds=3)[0].collect()}
+    before = model()
+    monkeypatch.setattr(TP, "BLOCK_TERMS", 50)
+    assert model() == pytest.approx(before)
+
+
+def test_packed_blocks_keep_every_term():
+    """One block in, one block out: a document's terms are numbers of the block's own list."""
+    rows = [{"id": 2, "term": "b", "n": 1}, {"id": 1, "term": "b", "n": 2}, {"id": 2, "term": "a", "n": 3}]
+    kind = pa.list_(pa.struct({"id": pa.int64(), "term": pa.string(), "n": pa.int64()}))
+    block, = TP._packed(iter([pa.record_batch({"block": pa.array([7]), "rows": pa.array([rows], kind)})]))
+    found = {name: values[0] for name, values in block.to_pydict().items()}
+    assert found["ids"] == [1, 2] and found["sizes"] == [1, 2] and found["counts"] == [2, 3, 1]
+    assert [found["terms"][p] for p in found["places"]] == ["b", "a", "b"]
