@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from textweave.operators.search import ask, build_index
+from textweave.operators.search import ask, best_sentences, build_index
 from textweave.plans import mail, replies
 
 TERM = re.compile(r"\w{2,}")
@@ -58,3 +58,12 @@ def test_answer_from_context(spark):
     texts = ["Cats sleep a lot.", "Dogs bark at night.", "Dogs bark at dawn."]
     for r in got:
         assert r.score == pytest.approx(dict(cosines(texts, r.question))[r.answer])
+
+
+def test_terms_of_answers_are_not_shuffled(spark):
+    """An id's sentences meet its questions in one task; the plan holds no exploded terms."""
+    sentences = spark.createDataFrame([(1, 0, "Cats sleep."), (1, 1, "Dogs bark at cats."), (2, 0, "Fish swim.")], "id long, sent_no int, sentence string")
+    questions = spark.createDataFrame([(1, "Do dogs bark?"), (1, "Who sleeps?"), (2, "Do fish swim?")], "id long, question string")
+    found = best_sentences(sentences, questions, "id")
+    assert "Generate" not in found._jdf.queryExecution().toString()
+    assert {(r.id, r.question, r.answer) for r in found.collect()} == {(1, "Do dogs bark?", "Dogs bark at cats."), (2, "Do fish swim?", "Fish swim.")}
