@@ -71,6 +71,15 @@ def test_suggest_links(spark):
     assert got == [("a", 1, "d", 2), ("a", 2, "B", 1)]
 
 
+def test_suggestions_do_not_depend_on_blocks(spark):
+    """A hub that many follow and that follows many; with one node in each block or all in one."""
+    pairs = [(f"n{i}", "hub") for i in range(30)] + [("hub", f"m{i}") for i in range(30)] + [(f"m{i}", f"n{i % 7}") for i in range(30)]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    small, large = (sorted(tuple(r) for r in suggest_links(edges, 3, block_nodes=n).collect()) for n in (1, 1000))
+    assert small == large and ("n0", 1, "m0", 1) in small
+
+
+
 def test_contact_records(spark):
     text = "Contacts:\n- Ann: Lee, 3: ann@mail.example, 12\n\n- : x@mail.example, 0\nnote: a, 5\n- broken"
     got = contact_records(spark.createDataFrame([(1, text), (2, None)], "id int, text string"), "id", "text").collect()

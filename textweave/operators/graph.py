@@ -15,11 +15,13 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textweave.operators.table import top_k_per_group
-from textweave.session import cut_lineage
+from textweave.operators.table import row_index, top_k_per_group
+from textweave.session import cut_lineage, ship_with_tasks
 
 
 # ---------------------------------------------------------------- construction
@@ -217,19 +219,52 @@ def eigenvector_centrality(edges: DataFrame, vertices: DataFrame | None = None,
 
 # ---------------------------------------------------------------- suggestions
 
-def suggest_links(edges: DataFrame, k: int = 10) -> DataFrame:
+def suggested(near: pa.Table, lists: pa.Table, k: int, n_nodes: int) -> pa.Table:
+    """(node, rank, suggestion, n_shared) for the nodes of one block: ``near`` holds each node with those it links
+    to, ``lists`` what those link to themselves, all as numbers in the order of their names."""
+    out = lists["out"].combine_chunks()
+    first = np.append(0, np.cumsum(out.value_lengths().to_numpy()))
+    values, via = out.flatten().to_numpy(), lists["via"].to_numpy()
+    order = np.argsort(via)
+    rows = []
+    for node, links in zip(near["node"].to_numpy(), near["links"].combine_chunks()):
+        own = links.values.to_numpy()
+        place = np.minimum(np.searchsorted(via, own, sorter=order), max(0, len(via) - 1))
+        at = order[place[via[order[place]] == own]] if len(via) else []
+        counts = np.zeros(n_nodes, np.int64)
+        for i in at:
+            # A node's links are distinct, so each adds one.
+            counts[values[first[i]:first[i + 1]]] += 1
+        counts[own] = counts[node] = 0
+        found = np.flatnonzero(counts)
+        best = found[np.argsort(-counts[found], kind="stable")[:k]]
+        rows.append((np.full(len(best), node), np.arange(1, len(best) + 1), best, counts[best]))
+    columns = [np.concatenate(c) for c in zip(*rows)] if rows else [np.zeros(0)] * 4
+    return pa.table([pa.array(c.astype(t)) for c, t in zip(columns, ("int64", "int32", "int64", "int64"))], names=["node", "rank", "suggestion", "n_shared"])
+
+
+def suggest_links(edges: DataFrame, k: int = 10, block_nodes: int = 2000) -> DataFrame:
     """For each node the ``k`` nodes it could link to next: those that most of the nodes it links
     to already link to.  Rows (node, rank, suggestion, n_shared); smaller names win ties.
 
-    edges: distinct, without self-loops.  Existing links travel through the same aggregation as
-    the two-step paths and rule their pairs out there, so no second join is needed.
+    edges: distinct, without self-loops.  Nodes are counted in blocks of about ``block_nodes``.  A block gets the links
+    of each node that it links to once, however many of its nodes do, so the two-step paths are never stored.
     """
-    first, second = edges.select(F.col("src").alias("node"), F.col("dst").alias("via")), edges.select(F.col("src").alias("via"), "dst")
-    paths = first.join(second, "via").filter(F.col("node") != F.col("dst")).select("node", "dst", F.lit(False).alias("linked"))
-    pairs = paths.union(edges.select("src", "dst", F.lit(True))).groupBy("node", "dst").agg(
-        F.count("*").alias("n_shared"), F.max("linked").alias("linked"))
-    best = top_k_per_group(pairs.filter(~F.col("linked")), "node", k, [F.desc("n_shared"), F.asc("dst")])
-    return best.select("node", "rank", F.col("dst").alias("suggestion"), "n_shared")
+    ship_with_tasks()
+    edges = cut_lineage(edges.select("src", "dst"))
+    nodes = cut_lineage(row_index(vertices_of(edges), [F.col("node")], "no"))
+    n = nodes.count()
+    number = lambda end, name: nodes.select(F.col("node").alias(end), F.col("no").alias(name))
+    block = F.pmod("s", F.lit(n // block_nodes + 1)).alias("block")
+    e = cut_lineage(edges.join(number("src", "s"), "src").join(number("dst", "d"), "dst").select(block, "s", "d"))
+    near = e.groupBy("block", F.col("s").alias("node")).agg(F.collect_list("d").alias("links"))
+    out = e.groupBy(F.col("s").alias("via")).agg(F.collect_list(F.col("d").cast("int")).alias("out"))
+    lists = e.select(F.col("block").alias("of"), F.col("d").alias("via")).distinct().join(out, "via")
+    best = near.groupBy("block").cogroup(lists.groupBy("of")).applyInArrow(
+        lambda a, b: suggested(a, b, k, n), "node long, rank int, suggestion long, n_shared long")
+    named = lambda c: nodes.select(F.col("no").alias(c), F.col("node").alias(f"{c}_name"))
+    return best.join(named("node"), "node").join(named("suggestion"), "suggestion").select(
+        F.col("node_name").alias("node"), "rank", F.col("suggestion_name").alias("suggestion"), "n_shared")
 
 
 # ---------------------------------------------------------------- reachability
