@@ -7,6 +7,7 @@ import re
 import numpy as np
 
 from tests.conftest import assert_same
+from textweave.operators import summarize as S
 from textweave.plans import analysis, mail
 
 
@@ -108,3 +109,13 @@ def test_lexrank_matches_brute_force(spark, small_root):
 
 def test_lsa_matches_brute_force(spark, small_root):
     _check(spark, small_root, "lsa", analysis.summarize_lsa)
+
+
+def test_only_sentences_move(spark):
+    """Scores need one shuffle, of the sentences; their terms are never rows of a plan."""
+    sents = spark.createDataFrame([(1, 0, "Rivers rise in spring."), (1, 1, "Rivers fall."), (1, 2, "!"), (2, 0, "Nothing else.")],
+                                  "doc long, sent_no int, sentence string")
+    for scored in (S.tfidf_scores(sents, "doc"), *(S.graph_scores(sents, "doc", m) for m in ("textrank", "lexrank", "lsa"))):
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Generate" not in plan
+        assert {(r.doc, r.sent_no) for r in scored.collect()} == {(1, 0), (1, 1), (1, 2), (2, 0)}
