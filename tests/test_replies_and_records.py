@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from textweave.operators.graph import suggest_links
 from textweave.operators.messages import answered_messages, load_messages
-from textweave.operators.search import nearest_examples
+from textweave.operators.search import block_scores, nearest_examples, nearest_in_block
 from textweave.operators.table import best_earlier
 from textweave.operators.text import contact_records
 from textweave.plans.replies import refinement_prompts, resolve_preferences
@@ -65,6 +66,16 @@ def test_nearest_examples_over_several_blocks(spark):
     assert not {2001, 2002} & {r[0] for r in small}
 
 
+def test_only_the_best_examples_of_a_block_are_kept():
+    rng = random.Random(7)
+    bags = lambda n: {"bag": [b"%d" % i for i in range(n)], "terms": [rng.sample(range(9), 3) for _ in range(n)], "weights": [[1.0, 2.0, 1.0]] * n}
+    asked, examples = pa.table(bags(7)), pa.table(bags(25) | {"first_id": rng.sample(range(99), 25)})
+    order = lambda t: sorted((r["asked"], -round(r["score"], 9), r["example"]) for r in t.to_pylist())
+    kept = nearest_in_block(asked, examples, 2, rows=4)
+    assert len(kept) == 14
+    assert order(kept) == order(block_scores(asked, examples.sort_by("first_id"), 2))
+
+
 def test_suggest_links(spark):
     edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "d"), ("c", "d"), ("b", "c"), ("c", "a"), ("c", "e"), ("b", "B")], "src string, dst string")
     got = sorted(tuple(r) for r in suggest_links(edges, 2).collect() if r.node == "a")
