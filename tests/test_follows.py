@@ -8,6 +8,7 @@ import pytest
 from tests.conftest import assert_same
 from textweave.operators import graph as G
 from textweave.plans import follows
+from textweave.session import cut_lineage
 
 
 @pytest.fixture(scope="module")
@@ -205,3 +206,13 @@ def test_communities_settle_where_neighbours_would_swap(spark, find):
     found = {r["node"]: r["community"] for r in find(spark.createDataFrame(pairs, "src string, dst string")).collect()}
     assert len(found) == 24
     assert all(found[a] == found[b] for a, b in pairs) and len(set(found.values())) == 12
+
+
+def test_eigenvector_stores_few_rounds(spark, monkeypatch):
+    """A made-up ring with a chord needs dozens of rounds, most of which are never written."""
+    stored = []
+    monkeypatch.setattr(G, "cut_lineage", lambda df: stored.append(1) or cut_lineage(df))
+    edges = spark.createDataFrame([(f"n{i}", f"n{(i + 1) % 6}") for i in range(6)] + [("n0", "n3")], "src string, dst string")
+    got = {r["node"]: r["eigenvector"] for r in G.eigenvector_centrality(edges).collect()}
+    assert sum(x * x for x in got.values()) == pytest.approx(1)
+    assert len(stored) < 20
