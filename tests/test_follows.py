@@ -216,3 +216,13 @@ def test_eigenvector_stores_few_rounds(spark, monkeypatch):
     got = {r["node"]: r["eigenvector"] for r in G.eigenvector_centrality(edges).collect()}
     assert sum(x * x for x in got.values()) == pytest.approx(1)
     assert len(stored) < 20
+
+
+def test_closeness_over_many_tiles(spark):
+    """A made-up ring with shortcuts, whose nodes all look alike and fill several tiles."""
+    n = 700
+    edges = spark.createDataFrame([(i, (i + j) % n) for i in range(n) for j in (1, 30, 211)], "src long, dst long")
+    reach = _bfs({i: [(i - j) % n for j in (1, 30, 211)] for i in range(n)}, 0)
+    want = (n - 1) / sum(reach.values())
+    got = {r["node"]: r["closeness"] for r in G.closeness_incoming(edges, max_pairs=300 * 512).collect()}
+    assert len(got) == n and all(abs(x - want) < 1e-12 for x in got.values())
