@@ -226,3 +226,11 @@ def test_closeness_over_many_tiles(spark):
     want = (n - 1) / sum(reach.values())
     got = {r["node"]: r["closeness"] for r in G.closeness_incoming(edges, max_pairs=300 * 512).collect()}
     assert len(got) == n and all(abs(x - want) < 1e-12 for x in got.values())
+
+
+def test_edit_impact_moves_numbers_not_names(spark, monkeypatch):
+    kinds, pagerank = [], G.pagerank
+    monkeypatch.setattr(G, "pagerank", lambda edges, vertices: kinds.append(dict(edges.dtypes)["src"]) or pagerank(edges, vertices))
+    rows = follows.edit_impact(spark.createDataFrame([("b", "a"), ("c", "a"), ("a", "c")], "src string, dst string")).collect()
+    assert kinds == ["bigint"] * 3
+    assert {r["node"] for r in rows} == {"a", "b", "c"}
