@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +83,17 @@ def test_packed_blocks_keep_every_term():
     found = {name: values[0] for name, values in block.to_pydict().items()}
     assert found["ids"] == [1, 2] and found["sizes"] == [1, 2] and found["counts"] == [2, 3, 1]
     assert [found["terms"][p] for p in found["places"]] == ["b", "a", "b"]
+
+
+def test_shares_of_a_topic_lie_side_by_side():
+    """Steps over a topic's shares are several times slower when those of other topics lie between them."""
+    weights = [{"k": 2, "place": 1, "weights": [3.0, 1.0]}, {"k": 2, "place": 0, "weights": [1.0, 1.0]}]
+    column = lambda values, kind: pa.array([values], pa.list_(kind))
+    block = pa.record_batch({
+        "ids": column([5, 6], pa.int64()), "sizes": column([2, 1], pa.int32()), "places": column([0, 1, 1], pa.int32()),
+        "counts": column([1, 2, 1], pa.int64()), "terms": column(["a", "b"], pa.string()),
+        "weights": column(weights, pa.struct({"k": pa.int32(), "place": pa.int32(), "weights": pa.list_(pa.float64())}))})
+    keep = lambda ids, terms, first, k, counts, places, shares, mixtures, likely: shares
+    shares, = TP._batches({2: np.array([4.0, 2.0])}, 2, keep)(iter([block]))
+    assert shares.flags.c_contiguous
+    assert shares == pytest.approx(np.array([[1.01, 3.01, 3.01], [1.01, 1.01, 1.01]]) / [[4.02], [2.02]])
