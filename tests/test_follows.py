@@ -161,6 +161,20 @@ def test_source_batches_do_not_change_results(spark):
     assert all(abs(c1[k] - c2.get(k, 0.0)) < 1e-12 for k in c1)
 
 
+def test_betweenness_stores_nothing_for_pairs(spark, monkeypatch):
+    """A made-up ring of 300 nodes: what is stored grows with nodes and links, not with pairs or rounds."""
+    sizes = []
+    monkeypatch.setattr(G, "cut_lineage", lambda df: sizes.append((kept := cut_lineage(df)).count()) or kept)
+    n = 300
+    edges = spark.createDataFrame([(f"n{i}", f"n{(i + j) % n}") for i in range(n) for j in (1, 20)], "src string, dst string")
+    reach = _bfs({i: [(i + 1) % n, (i + 20) % n] for i in range(n)}, 0)
+    # All nodes look alike, so each lies on as many paths as the nodes between the ends of all paths, shared out.
+    want = sum(d - 1 for d in reach.values() if d) / ((n - 1) * (n - 2))
+    got = {r["node"]: r["betweenness"] for r in G.betweenness(edges).collect()}
+    assert len(got) == n and all(abs(x - want) < 1e-12 for x in got.values())
+    assert max(sizes) <= 2 * n and len(sizes) < 10
+
+
 def test_undirected_betweenness_equals_both_directions(spark):
     # A made-up undirected graph with a triangle, a tail and a square.
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "e"), ("e", "f"),
