@@ -97,3 +97,20 @@ def test_shares_of_a_topic_lie_side_by_side():
     shares, = TP._batches({2: np.array([4.0, 2.0])}, 2, keep)(iter([block]))
     assert shares.flags.c_contiguous
     assert shares == pytest.approx(np.array([[1.01, 3.01, 3.01], [1.01, 1.01, 1.01]]) / [[4.02], [2.02]])
+
+
+def test_mixtures_do_not_depend_on_the_documents_beside_them():
+    """Made-up documents of many lengths are searched in few groups, and each finds the mixture that it finds alone."""
+    rng = np.random.default_rng(4)
+    sizes = np.append(rng.integers(1, 90, 300), 5000)
+    first = np.append(0, np.cumsum(sizes))
+    counts, shares = rng.integers(1, 4, first[-1]).astype(float), rng.random((3, first[-1]))
+    groups = TP.alike_documents(counts, first)
+    assert len(groups) < 40 and sum(places.size for _, places, _ in groups) < 1.15 * first[-1]
+    mixtures, likely = TP.document_mixtures(groups, shares, len(sizes))
+    for i, (a, b) in enumerate(zip(first, first[1:])):
+        own = np.full(3, 1 / 3)
+        for _ in range(TP.STEPS):
+            own = own * (shares[:, a:b] @ (counts[a:b] / (own @ shares[:, a:b]))) + TP.TOPIC_PRIOR
+            own /= own.sum()
+        assert mixtures[:, i] == pytest.approx(own) and likely[a:b] == pytest.approx(own @ shares[:, a:b])
